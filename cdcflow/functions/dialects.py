@@ -40,6 +40,8 @@ class Dialect:
     positions: tuple[tuple[str, Callable[[Column], Column], str], ...]
     # Columns that rank events of one key, most significant first; all descending, nulls lowest.
     order: tuple[str, ...]
+    # Data columns of the source table's own definition (the consumer view).
+    view_columns: tuple[str, ...] = ()
 
     @property
     def image_names(self) -> list[str]:
@@ -82,6 +84,7 @@ MYSQL_USERS = Dialect(
         ("binlog_pos", lambda src: as_long(src["pos"]), "bigint"),
     ),
     order=("ts_ms_cdc", "binlog_file", "binlog_pos", "offset"),
+    view_columns=("name", "email", "password", "created_on"),
 )
 
 POSTGRES_PRODUCT = Dialect(
@@ -97,6 +100,7 @@ POSTGRES_PRODUCT = Dialect(
     ),
     positions=(("lsn", lambda src: as_long(src["lsn"]), "bigint"),),
     order=("ts_ms_cdc", "lsn", "offset"),
+    view_columns=("name", "description", "created_on"),
 )
 
 DIALECTS = (MYSQL_USERS, POSTGRES_PRODUCT)

@@ -50,10 +50,19 @@ def flatten(landing: DataFrame, dialect: Dialect, keep_raw: bool = False) -> Dat
     <image columns but id>, meta_ok, content_ok, row_hash, reason`` and, with
     ``keep_raw``, the two JSON text columns.
     """
+    # The two documents are parsed inside a one-element ``inline``: a filter on
+    # parsed fields can then not be pushed below the parse, which would inline
+    # ``from_json`` into every predicate and parse each document several times.
     parsed = landing.select(
-        *RAW,
-        parse_json(F.col("record_metadata"), METADATA_SCHEMA).alias("_m"),
-        parse_json(F.col("record_content"), CONTENT_SCHEMA).alias("_c"),
+        F.inline(
+            F.array(
+                F.struct(
+                    *[F.col(c) for c in RAW],
+                    parse_json(F.col("record_metadata"), METADATA_SCHEMA).alias("_m"),
+                    parse_json(F.col("record_content"), CONTENT_SCHEMA).alias("_c"),
+                )
+            )
+        )
     )
     m, c = F.col("_m"), F.col("_c")
     p = c["payload"]

@@ -193,3 +193,120 @@ def neighbors(
     keep = [c for c in names]
     fixed = seq.select(*keep, *repl, "_part", "_edge")
     return inner.unionByName(fixed).drop("_part", "_edge")
+
+
+def running_within_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence,
+    value: str,
+    name: str,
+    how: str = "min",
+    inclusive: bool = False,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Running ``min`` or ``sum`` of ``value`` over the rows before each row within its key.
+
+    ``order`` holds ``"col"`` / ``"col desc"`` specs.  Rows that tie on the whole
+    sort key form one group: the result covers all rows of earlier groups, plus
+    the row's own group when ``inclusive``.  Nulls are ignored; a row with no
+    earlier values gets null for ``min`` and 0 for ``sum``.
+
+    Each partition of the range-sorted data is scanned with pandas; every
+    partition also reports its last key's aggregate, and the rows of a key that
+    began in earlier partitions receive the combined aggregate of those
+    partitions (a table of at most two rows per partition, broadcast back).
+    """
+    if how not in ("min", "sum"):
+        raise ValueError(how)
+    keys = list(keys)
+    sort_exprs = [F.col(k).asc_nulls_first() for k in keys] + [_sort_expr(o) for o in order]
+    order_names = [str(o).partition(" ")[0] for o in order]
+    n = _partitions(df, partitions)
+    ranged = df.repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs)
+    schema = ranged.schema
+    names = [f.name for f in schema.fields]
+    out_schema = T.StructType(
+        list(schema.fields)
+        + [
+            T.StructField(name, T.DoubleType() if how == "min" else T.DoubleType(), True),
+            T.StructField("_part", T.IntegerType(), False),
+            T.StructField("_kind", T.IntegerType(), False),  # 0 data row, 1 first key, 2 last key summary
+            T.StructField("_seg", T.DoubleType(), True),
+        ]
+    )
+    out_names = [f.name for f in out_schema.fields]
+
+    def changed(pdf: pd.DataFrame, cols: list[str]) -> pd.Series:
+        ch = pd.Series(False, index=pdf.index)
+        for c in cols:
+            col, prev = pdf[c], pdf[c].shift(1)
+            ch |= ~((col == prev) | (col.isna() & prev.isna()))
+        ch.iloc[0] = True
+        return ch
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        kid = changed(pdf, keys).cumsum() if keys else pd.Series(1, index=pdf.index)
+        tid = changed(pdf, keys + order_names).cumsum()
+        vals = pd.to_numeric(pdf[value], errors="coerce").astype("float64")
+        grp = vals.groupby(tid)
+        g = grp.min() if how == "min" else grp.sum(min_count=1)
+        gk = kid.groupby(tid).first()
+        if how == "min":
+            cum = g.groupby(gk).cummin()
+            cum = cum.groupby(gk).ffill()
+            excl = cum.groupby(gk).shift(1)
+        else:
+            cum = g.fillna(0.0).groupby(gk).cumsum()
+            excl = cum - g.fillna(0.0)
+        res = (cum if inclusive else excl).reindex(tid.values).to_numpy()
+        pdf[name] = res
+        pdf["_part"] = part
+        pdf["_kind"] = 0
+        pdf["_seg"] = None
+        yield pdf[out_names]
+        head = pdf.iloc[:1][names].copy()
+        tail = pdf.iloc[-1:][names].copy()
+        head[name], head["_part"], head["_kind"], head["_seg"] = None, part, 1, None
+        last_val = cum.iloc[-1]
+        tail[name], tail["_part"], tail["_kind"], tail["_seg"] = None, part, 2, last_val
+        yield pd.concat([head, tail], ignore_index=True)[out_names]
+
+    checkpoint_root(df.sparkSession)
+    scanned = ranged.mapInPandas(scan, out_schema).checkpoint(eager=True)
+    data = scanned.filter(F.col("_kind") == 0)
+    edges = scanned.filter(F.col("_kind") != 0).select(*keys, "_part", "_kind", "_seg")
+    # Per key, combine the last-key aggregates of all earlier partitions; the
+    # 'first key' row of partition p sorts before p's own summary row.
+    w = Window.partitionBy(*keys).orderBy("_part", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    agg = F.min if how == "min" else F.sum
+    carry = (
+        edges.withColumn("_carry", agg(F.when(F.col("_kind") == 2, F.col("_seg"))).over(w))
+        .filter(F.col("_kind") == 1)
+        .select(*keys, "_part", "_carry")
+    )
+    joined = data.join(F.broadcast(carry), [*keys, "_part"], "left")
+    if how == "min":
+        combined = F.least(F.col(name), F.col("_carry"))
+    else:
+        combined = F.coalesce(F.col(name), F.lit(0.0)) + F.coalesce(F.col("_carry"), F.lit(0.0))
+    out = joined.withColumn(name, combined)
+    return out.select(*names, name)
+
+
+def min_of_newer(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Smallest ``value`` among the strictly newer rows of each key.
+
+    ``order`` lists the newest-event columns (greater is newer, nulls oldest).
+    Result is null where no newer row has a value.
+    """
+    specs = [f"{c} desc" for c in order]
+    out = running_within_key(df, keys, specs, value, name, how="min", inclusive=False)
+    return out.withColumn(name, F.col(name).cast("bigint"))

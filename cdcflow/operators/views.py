@@ -22,7 +22,7 @@ __all__ = ["replica_view", "evolving_view", "with_position", "image_fields"]
 
 def replica_view(replica: DataFrame, dialect: Dialect) -> DataFrame:
     """Source-shaped rows: ``id`` is the row image's id, then the data columns."""
-    return live_rows(replica).select(F.col("after_id").alias("id"), *dialect.data_columns)
+    return live_rows(replica).select(F.col("after_id").alias("id"), *(dialect.view_columns or dialect.data_columns))
 
 
 def image_fields(replica: DataFrame) -> list[str]:

@@ -2,7 +2,7 @@
 
 Each ``sql/<name>.sql`` file states a job's result in DuckDB SQL over the
 tables registered as views under their own names.  Shared bases
-(``valid_users_events``, ``valid_product_events``) are written once and put in
+(``valid_*_events``, ``newest_*_events``) are written once and put in
 front of a statement as common table expressions when it refers to them.
 """
 
@@ -13,7 +13,7 @@ from functools import lru_cache
 from pathlib import Path
 
 _DIR = Path(__file__).with_name("sql")
-_BASES = ("valid_users_events", "valid_product_events")
+_BASES = ("valid_users_events", "valid_product_events", "newest_users_events", "newest_product_events")
 
 
 def _strip(text: str) -> str:
@@ -33,7 +33,15 @@ def names() -> list[str]:
 def statement(name: str) -> str:
     """The full statement for ``name`` with the shared bases it uses inlined."""
     body = raw(name)
-    used = [b for b in _BASES if re.search(rf"\b{b}\b", body)]
+    used: set[str] = set()
+    todo = [body]
+    while todo:
+        text = todo.pop()
+        for b in _BASES:
+            if b not in used and re.search(rf"\b{b}\b", text):
+                used.add(b)
+                todo.append(raw(b))
+    used = [b for b in _BASES if b in used]
     if not used:
         return body
     ctes = ",\n".join(f"{b} AS (\n{raw(b)}\n)" for b in used)

@@ -17,6 +17,7 @@ SELECT
       THEN make_timestamp(json_extract(c, '$.payload.after.created_on')::BIGINT)
     ELSE TRY_CAST(json_extract_string(c, '$.payload.after.created_on') AS TIMESTAMP)
   END AS created_on,
+  COALESCE(json_type(c, '$.payload.after'), 'NULL') <> 'NULL' AS has_after,
   md5(m || '|' || c) AS row_key
 FROM (SELECT record_metadata AS m, record_content AS c FROM cdc_postgres_inventory_product
       WHERE json_valid(record_metadata) AND json_valid(record_content))

@@ -42,35 +42,50 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def with_position(df: DataFrame, order: Sequence | str, name: str = "position", partitions: int | None = None) -> DataFrame:
-    """Add the 1-based position of each row in ``order`` (``"col"`` or ``"col desc"``).
+def with_position(
+    df: DataFrame,
+    order: Sequence | str,
+    name: str = "position",
+    partitions: int | None = None,
+    group: Sequence[str] = (),
+) -> DataFrame:
+    """Add the 1-based position of each row in ``order`` (``"col"`` or ``"col desc"``),
+    restarting at 1 in every ``group`` when one is given.
 
     Rows are range-partitioned and sorted, then numbered inside each partition
     by ``monotonically_increasing_id``; the per-partition counts (one row per
-    partition) give each partition's starting position.  The numbered rows are
-    checkpointed first so that the count and the numbering see the same
-    partitioning.  Rows that tie in ``order`` get consecutive positions.
+    partition and group) give each partition's starting position.  The
+    numbered rows are checkpointed first so that the count and the numbering
+    see the same partitioning.  Rows that tie in ``order`` get consecutive
+    positions.
     """
     if isinstance(order, (str, Column)):
         order = [order]
-    exprs = [_sort_expr(o) for o in order]
+    group = list(group)
+    exprs = [F.col(g).asc_nulls_first() for g in group] + [_sort_expr(o) for o in order]
     n = _partitions(df, partitions)
     checkpoint_root(df.sparkSession)
     numbered = (
         df.repartitionByRange(n, *exprs)
         .sortWithinPartitions(*exprs)
         .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright(F.col("_mid"), _INDEX_BITS))
         .checkpoint(eager=True)
     )
-    part = F.shiftright(F.col("_mid"), _INDEX_BITS)
-    idx = F.col("_mid") - F.shiftleft(part, _INDEX_BITS)
-    counts = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    starts = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_start"),
-    ).fillna(0, ["_start"])
-    out = numbered.join(F.broadcast(starts), part == F.col("_part"))
-    return out.withColumn(name, (F.col("_start") + idx + 1).cast("bigint")).drop("_mid", "_part", "_start")
+    # Rows of one group inside a partition are contiguous, so the first
+    # record index of the group there is its local starting point.
+    idx = F.col("_mid") - F.shiftleft(F.col("_part"), _INDEX_BITS)
+    counts = numbered.groupBy("_part", *group).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(idx).alias("_first")
+    )
+    w = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_part", *group, "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_start"))
+    # Without groups the table has one row per partition and is broadcast; with
+    # groups its size follows the group count, and the join is left to AQE's
+    # runtime size check.
+    out = numbered.join(starts if group else F.broadcast(starts), ["_part", *group])
+    pos = F.col("_start") + (idx - F.col("_first")) + 1
+    return out.withColumn(name, pos.cast("bigint")).drop("_mid", "_part", "_start", "_first")
 
 
 def neighbors(

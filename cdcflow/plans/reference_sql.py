@@ -45,6 +45,8 @@ def statement(name: str) -> str:
     if not used:
         return body
     ctes = ",\n".join(f"{b} AS (\n{raw(b)}\n)" for b in used)
+    if re.match(r"(?is)^\s*WITH\s+RECURSIVE\b", body):
+        return "WITH RECURSIVE " + ctes + ",\n" + re.sub(r"(?is)^\s*WITH\s+RECURSIVE\b", "", body, count=1)
     if re.match(r"(?is)^\s*WITH\b", body):
         return "WITH " + ctes + ",\n" + re.sub(r"(?is)^\s*WITH\b", "", body, count=1)
     return "WITH " + ctes + "\n" + body

@@ -30,6 +30,9 @@ def text_struct(*names: str) -> T.StructType:
 
 KEY_SCHEMA = T.StructType([T.StructField("payload", text_struct("id"))])
 
+# A record key parsed on its own (as it arrives on a topic).
+KEY_RECORD_SCHEMA = T.StructType([T.StructField("payload", text_struct("id")), T.StructField("_corrupt_record", T.StringType())])
+
 METADATA_SCHEMA = T.StructType(
     [
         T.StructField("CreateTime", _S),

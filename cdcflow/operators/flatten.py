@@ -53,11 +53,13 @@ def flatten(landing: DataFrame, dialect: Dialect, keep_raw: bool = False) -> Dat
     # The two documents are parsed inside a one-element ``inline``: a filter on
     # parsed fields can then not be pushed below the parse, which would inline
     # ``from_json`` into every predicate and parse each document several times.
+    passthrough = [c for c in landing.columns if c not in RAW]
     parsed = landing.select(
         F.inline(
             F.array(
                 F.struct(
                     *[F.col(c) for c in RAW],
+                    *[F.col(c) for c in passthrough],
                     parse_json(F.col("record_metadata"), METADATA_SCHEMA).alias("_m"),
                     parse_json(F.col("record_content"), CONTENT_SCHEMA).alias("_c"),
                 )
@@ -73,6 +75,7 @@ def flatten(landing: DataFrame, dialect: Dialect, keep_raw: bool = False) -> Dat
     op = p["op"]
     with_image = parsed.select(
         *RAW,
+        *passthrough,
         F.lit(dialect.landing_table).alias("table_name"),
         m["topic"].alias("topic"),
         as_int(m["partition"]).alias("partition"),
@@ -97,6 +100,7 @@ def flatten(landing: DataFrame, dialect: Dialect, keep_raw: bool = False) -> Dat
     keep = list(RAW) if keep_raw else []
     return with_image.select(
         *keep,
+        *[c for c in passthrough if c != "table_name"],
         "table_name",
         "topic",
         "partition",

@@ -76,9 +76,17 @@ _COMMENTS = {
 
 
 def to_replica_rows(
-    latest: DataFrame, dialect: Dialect, clock_ms: int | None = None, keep_markers: bool = False
+    latest: DataFrame,
+    dialect: Dialect,
+    clock_ms: int | None = None,
+    keep_markers: bool = False,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Replica rows from newest events; deletes are dropped or kept as markers."""
+    """Replica rows from newest events; deletes are dropped or kept as markers.
+
+    ``extra`` columns (for example an arrival sequence used for ordering) are
+    carried into the stored rows unchanged.
+    """
     rows = latest if keep_markers else latest.filter(F.col("op") != DELETE)
     cols: list[Column] = [F.col("id")]
     for c in dialect.data_columns:
@@ -95,6 +103,7 @@ def to_replica_rows(
         F.col("create_time_ms"),
         F.col("arrival_minute"),
         unix_millis_now(clock_ms).alias("ts_ms_replica"),
+        *[F.col(c) for c in extra],
     ]
     out = rows.select(*cols)
     return out.select(
@@ -179,8 +188,10 @@ def merge_guarded(
     state.  ``order`` may lead with ``arrival_minute`` to make later arrivals win.
     """
     order = list(order or dialect.order)
-    latest = newest_per_key(batch_events.select(*event_columns(dialect)), order)
-    incoming = to_replica_rows(latest, dialect, clock_ms, keep_markers=True).withColumn("_stored", F.lit(0))
+    base = event_columns(dialect)
+    extra = [c for c in order if c not in base]
+    latest = newest_per_key(batch_events.select(*base, *extra), order)
+    incoming = to_replica_rows(latest, dialect, clock_ms, keep_markers=True, extra=extra).withColumn("_stored", F.lit(0))
     touched = latest.select("id")
     stored = state.join(touched, "id", "left_semi").select(*incoming.columns[:-1]).withColumn("_stored", F.lit(1))
     winners = newest_per_key(stored.unionByName(incoming), [*order, "_stored"]).drop("_stored")
@@ -188,6 +199,17 @@ def merge_guarded(
     return untouched.select(*winners.columns).unionByName(winners)
 
 
+def newest_state(
+    events: DataFrame, dialect: Dialect, order: Sequence[str] | None = None, clock_ms: int | None = None
+) -> DataFrame:
+    """Stored rows (markers kept) for a first batch, when there is no earlier state."""
+    order = list(order or dialect.order)
+    base = event_columns(dialect)
+    extra = [c for c in order if c not in base]
+    latest = newest_per_key(events.select(*base, *extra), order)
+    return to_replica_rows(latest, dialect, clock_ms, keep_markers=True, extra=extra)
+
+
 def live_rows(state: DataFrame) -> DataFrame:
     """Hide delete markers."""
     return state.filter(F.col("cdc_operation") != DELETE)

@@ -80,3 +80,17 @@ def write_version(df: DataFrame, target: str, version: int) -> str:
     path = version_path(target, version)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) if missing, so a file stream can watch it."""
+    local = _local(path)
+    if local is not None:
+        os.makedirs(local, exist_ok=True)
+        return
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    return exists(spark, f"{path.rstrip('/')}/{COMPLETE}")

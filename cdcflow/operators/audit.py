@@ -192,3 +192,41 @@ def clock_regressions(events: DataFrame) -> DataFrame:
     return out.select(
         "partition", "offset", "binlog_file", "binlog_pos", "ts_ms_cdc", F.col("prev_ts_ms_cdc").alias("prev_ts_ms_cdc")
     )
+
+
+def embedded_schema_fields(landing: DataFrame, table_name: str) -> DataFrame:
+    """Row-image fields declared by the schemas embedded in landed envelopes.
+
+    Only the ``schema`` subtree is parsed here.  Per topic, field, type,
+    optional flag and logical type, the number of rows declaring it; the
+    distinct declarations are few, and the count combines map-side.
+    """
+    from cdcflow.functions.envelope import METADATA_SCHEMA, SCHEMA_SCHEMA, parse_json, parses
+
+    parsed = landing.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    parse_json(F.col("record_metadata"), METADATA_SCHEMA).alias("_m"),
+                    parse_json(F.col("record_content"), SCHEMA_SCHEMA).alias("_s"),
+                )
+            )
+        )
+    )
+    ok = parses(F.col("_s"))
+    after = F.filter(F.col("_s.schema.fields"), lambda f: f["field"] == "after")
+    fields = parsed.filter(ok).select(
+        F.when(parses(F.col("_m")), F.col("_m.topic")).alias("topic"),
+        F.explode(F.flatten(F.transform(after, lambda f: f["fields"]))).alias("_f"),
+    )
+    return count_by(
+        fields.select(
+            "topic",
+            F.col("_f.field").alias("field"),
+            F.col("_f.type").alias("type"),
+            F.col("_f.optional").alias("optional"),
+            F.col("_f.name").alias("logical"),
+        ),
+        ["topic", "field", "type", "optional", "logical"],
+        "records",
+    )

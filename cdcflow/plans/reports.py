@@ -213,3 +213,8 @@ def task_failure_summary(spark: SparkSession, root: str) -> DataFrame:
     from cdcflow.operators import runs
 
     return runs.failure_summary(tables.read_table(spark, root, tables.TASK_HISTORY))
+
+
+def decode_embedded_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Row fields and types declared by the embedded event schemas, per topic, with counts."""
+    return _stack([audit.embedded_schema_fields(tables.read_landing(spark, root, d), d.landing_table) for d in DIALECTS])

@@ -34,6 +34,10 @@ def _image_schema(dialect: Dialect):
     return text_struct(*dialect.image_names)
 
 
+def _parsed_or_null(column: str, schema, wanted: bool) -> Column:
+    return parse_json(F.col(column), schema) if wanted else F.lit(None).cast(schema)
+
+
 def reason_column(meta_ok: Column, content_ok: Column, key_id: Column, op: Column) -> Column:
     return (
         F.when(~(meta_ok & content_ok), F.lit("bad_json"))
@@ -42,13 +46,18 @@ def reason_column(meta_ok: Column, content_ok: Column, key_id: Column, op: Colum
     )
 
 
-def flatten(landing: DataFrame, dialect: Dialect, keep_raw: bool = False) -> DataFrame:
+def flatten(
+    landing: DataFrame, dialect: Dialect, keep_raw: bool = False, metadata: bool = True, content: bool = True
+) -> DataFrame:
     """All landing rows with typed event columns and a ``reason`` (null when valid).
 
     Columns: ``table_name, topic, partition, offset, create_time_ms, key_id, op,
     ts_ms_cdc, ts_ms_sourcedb, <positions>, before_id, after_id, after_json,
     <image columns but id>, meta_ok, content_ok, row_hash, reason`` and, with
-    ``keep_raw``, the two JSON text columns.
+    ``keep_raw``, the two JSON text columns.  A job that reads only one of the
+    documents can skip parsing the other (``metadata=False`` or
+    ``content=False``); its columns are then null and ``reason`` is not
+    meaningful.
     """
     # The two documents are parsed inside a one-element ``inline``: a filter on
     # parsed fields can then not be pushed below the parse, which would inline
@@ -60,8 +69,8 @@ def flatten(landing: DataFrame, dialect: Dialect, keep_raw: bool = False) -> Dat
                 F.struct(
                     *[F.col(c) for c in RAW],
                     *[F.col(c) for c in passthrough],
-                    parse_json(F.col("record_metadata"), METADATA_SCHEMA).alias("_m"),
-                    parse_json(F.col("record_content"), CONTENT_SCHEMA).alias("_c"),
+                    _parsed_or_null("record_metadata", METADATA_SCHEMA, metadata).alias("_m"),
+                    _parsed_or_null("record_content", CONTENT_SCHEMA, content).alias("_c"),
                 )
             )
         )

@@ -19,8 +19,8 @@ def _stack(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def _flat(spark: SparkSession, root: str, dialect: Dialect, keep_raw: bool = False) -> DataFrame:
-    return flatten.flatten(tables.read_landing(spark, root, dialect), dialect, keep_raw=keep_raw)
+def _flat(spark: SparkSession, root: str, dialect: Dialect, keep_raw: bool = False, **parts) -> DataFrame:
+    return flatten.flatten(tables.read_landing(spark, root, dialect), dialect, keep_raw=keep_raw, **parts)
 
 
 def _valid_both(spark: SparkSession, root: str) -> list[DataFrame]:
@@ -29,7 +29,7 @@ def _valid_both(spark: SparkSession, root: str) -> list[DataFrame]:
 
 def count_events_by_op(spark: SparkSession, root: str) -> DataFrame:
     """Landing rows per table and content operation, duplicates and unusable rows included."""
-    return _stack([audit.events_by_op(_flat(spark, root, d)) for d in DIALECTS])
+    return _stack([audit.events_by_op(_flat(spark, root, d, metadata=False)) for d in DIALECTS])
 
 
 def count_replica_by_op(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +45,9 @@ def count_events_by_source(spark: SparkSession, root: str) -> DataFrame:
 def operation_count_report(spark: SparkSession, root: str) -> DataFrame:
     """Event counts by operation per landing table beside live-row counts per replica."""
     landing = [
-        audit.events_by_op(_flat(spark, root, d)).select("table_name", F.col("op").alias("cdc_operation"), "events")
+        audit.events_by_op(_flat(spark, root, d, metadata=False)).select(
+            "table_name", F.col("op").alias("cdc_operation"), "events"
+        )
         for d in DIALECTS
     ]
     replicas = [
@@ -84,7 +86,7 @@ def top_changed_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Landing records delivered more than once, and whether the copies are identical."""
-    return _stack([audit.duplicate_deliveries(_flat(spark, root, d, keep_raw=True)) for d in DIALECTS])
+    return _stack([audit.duplicate_deliveries(_flat(spark, root, d, keep_raw=True, content=False)) for d in DIALECTS])
 
 
 def key_payload_mismatch(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +107,7 @@ def clock_regressions(spark: SparkSession, root: str) -> DataFrame:
 def extract_record_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Broker metadata of every landing row whose metadata parses, as typed columns."""
     frames = [
-        _flat(spark, root, d)
+        _flat(spark, root, d, content=False)
         .filter(F.col("meta_ok"))
         .select(
             "table_name",

@@ -94,3 +94,14 @@ def ensure_dir(spark: SparkSession, path: str) -> None:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/{COMPLETE}")
+
+
+def write_keyed_log(records: DataFrame, path: str, partition_col: str = "partition", offset_col: str = "offset") -> str:
+    """Write a keyed log: one folder per log partition, records in offset order.
+
+    Each log partition is written by its own task(s) after a shuffle on the
+    partition column, sorted by offset inside the task.
+    """
+    ordered = records.repartition(partition_col).sortWithinPartitions(partition_col, offset_col)
+    ordered.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    return path

@@ -47,3 +47,13 @@ def landing_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def topic_record_stream(spark: SparkSession, root: str, name: str = "topic_records") -> DataFrame:
     return read_table_stream(spark, root, name, TOPIC_RECORD_SCHEMA)
+
+
+def read_change_topics(records: DataFrame, topics: list[str]) -> DataFrame:
+    """Records of the given topics from the beginning of the log (batch or stream).
+
+    The topic list is a literal ``IN`` filter, pushed into the scan.
+    """
+    from pyspark.sql import functions as F
+
+    return records.filter(F.col("topic").isin(list(topics)))

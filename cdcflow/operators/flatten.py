@@ -34,6 +34,13 @@ def _image_schema(dialect: Dialect):
     return text_struct(*dialect.image_names)
 
 
+def image_columns(after_json: Column, dialect: Dialect) -> list[tuple[str, Column]]:
+    """``(name, column)`` pairs of the typed row image (``after_id`` and the data columns),
+    decoded from the image's JSON text."""
+    a = parse_json(after_json, _image_schema(dialect))
+    return [("after_id" if f.name == "id" else f.name, f.decode(a[f.name]).cast(f.type)) for f in dialect.image]
+
+
 def _parsed_or_null(column: str, schema, wanted: bool) -> Column:
     return parse_json(F.col(column), schema) if wanted else F.lit(None).cast(schema)
 

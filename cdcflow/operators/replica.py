@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cdcflow.functions.dialects import Dialect
 from cdcflow.functions.times import unix_millis_now
+from cdcflow.operators.flatten import image_columns
 
 DELETE = "d"
 
@@ -88,15 +89,18 @@ def to_replica_rows(
     carried into the stored rows unchanged.
     """
     rows = latest if keep_markers else latest.filter(F.col("op") != DELETE)
+    # Row images travel through the shuffle as their JSON text only and are
+    # decoded here, once per surviving key.
+    decoded = dict(image_columns(F.col("after_json"), dialect))
     cols: list[Column] = [F.col("id")]
     for c in dialect.data_columns:
-        cols.append(F.when(F.col("op") != DELETE, F.col(c)).alias(c))
+        cols.append(F.when(F.col("op") != DELETE, decoded[c]).alias(c))
     cols += [F.col(c) for c in dialect.position_names]
     cols += [
         F.col("op").alias("cdc_operation"),
         F.col("ts_ms_sourcedb"),
         F.col("ts_ms_cdc"),
-        F.when(F.col("op") != DELETE, F.col("after_id")).alias("after_id"),
+        F.when(F.col("op") != DELETE, decoded["after_id"]).alias("after_id"),
         F.when(F.col("op") != DELETE, F.col("after_json")).alias("payload"),
         F.col("offset"),
         F.col("partition"),
@@ -123,8 +127,6 @@ def event_columns(dialect: Dialect) -> list[str]:
         "partition",
         "create_time_ms",
         "arrival_minute",
-        "after_id",
-        *dialect.data_columns,
         "after_json",
     ]
 

@@ -42,3 +42,16 @@ def unix_millis_now(clock_ms: int | None = None) -> Column:
     if clock_ms is not None:
         return F.lit(int(clock_ms)).cast("bigint")
     return F.unix_millis(F.current_timestamp())
+
+
+DAY_MS = 86_400_000
+
+
+def utc_date(ms: Column) -> Column:
+    """The UTC calendar day of an epoch-millisecond value (independent of the session time zone)."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(ms / DAY_MS).cast("int"))
+
+
+def utc_date_of(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp."""
+    return utc_date(F.unix_millis(ts))

@@ -12,6 +12,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cdcflow.functions import times
 from cdcflow.functions.dialects import Dialect
 from cdcflow.operators import sequence
 from cdcflow.operators.flatten import distinct_events
@@ -114,7 +115,7 @@ def approx_lag_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
 def approx_changed_keys(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct changed keys per table and UTC day of capture time (HyperLogLog++)."""
     ev = distinct_events(events).filter((F.col("op") != "r") & F.col("ts_ms_cdc").isNotNull())
-    day = F.to_date(F.timestamp_millis("ts_ms_cdc"))
+    day = times.utc_date(F.col("ts_ms_cdc"))
     return ev.groupBy("table_name", day.alias("day")).agg(F.approx_count_distinct("id", rsd).alias("keys"))
 
 

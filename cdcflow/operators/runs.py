@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cdcflow.functions.times import utc_date_of
 from cdcflow.operators.sequence import with_position
 
 STATES = ("SUCCEEDED", "FAILED", "SKIPPED", "CANCELLED")
@@ -22,7 +23,7 @@ def run_history(history: DataFrame) -> DataFrame:
 
 def failure_summary(history: DataFrame) -> DataFrame:
     """Per task and UTC day of the schedule: runs by state, commonest failure code, longest run."""
-    runs = history.distinct().withColumn("day", F.to_date("scheduled_time"))
+    runs = history.distinct().withColumn("day", utc_date_of(F.col("scheduled_time")))
     duration = (F.unix_micros("completed_time") - F.unix_micros("query_start_time")) / 1e6
     per_state = [F.sum(F.when(F.col("state") == s, 1).otherwise(0)).cast("bigint").alias(s.lower()) for s in STATES]
     summary = runs.groupBy("name", "day").agg(

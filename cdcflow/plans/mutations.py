@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcflow.functions.dialects import MYSQL_USERS
+from cdcflow.functions.times import micros_to_ntz
 from cdcflow.operators import mutations
 from cdcflow.plans.replicas import valid_events
 from cdcflow.sources import tables
@@ -100,5 +101,5 @@ def inline_values(spark: SparkSession, root: str) -> DataFrame:
         "name",
         F.concat(F.lit("Description for "), F.col("name")).alias("description"),
     )
-    created = F.timestamp_millis(F.lit(INSERT_CREATED_ON_MS)).cast("timestamp_ntz")
+    created = micros_to_ntz(F.lit(INSERT_CREATED_ON_MS * 1000))
     return mutations.insert_rows(table, staged, "id", ["_seq"], {"created_on": created})

@@ -36,6 +36,18 @@ def _sort_expr(spec) -> Column:
     return c.desc_nulls_last() if direction.lower() == "desc" else c.asc_nulls_first()
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write the (narrow) input once to the shared checkpoint folder.
+
+    A range exchange samples its input in a separate job before shuffling it,
+    which would otherwise evaluate the input plan - JSON parsing included -
+    twice.  The checkpoint also cuts the lineage, so a lost executor only
+    re-reads these files.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -64,9 +76,9 @@ def with_position(
     group = list(group)
     exprs = [F.col(g).asc_nulls_first() for g in group] + [_sort_expr(o) for o in order]
     n = _partitions(df, partitions)
-    checkpoint_root(df.sparkSession)
     numbered = (
-        df.repartitionByRange(n, *exprs)
+        _materialized(df)
+        .repartitionByRange(n, *exprs)
         .sortWithinPartitions(*exprs)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _INDEX_BITS))
@@ -109,7 +121,7 @@ def neighbors(
     keys, order, columns = list(keys), list(order), list(columns)
     sort_cols = [F.col(c).asc_nulls_first() for c in keys + order]
     n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    ranged = _materialized(df).repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
 
     schema = ranged.schema
     new_fields = []
@@ -238,7 +250,7 @@ def running_within_key(
     sort_exprs = [F.col(k).asc_nulls_first() for k in keys] + [_sort_expr(o) for o in order]
     order_names = [str(o).partition(" ")[0] for o in order]
     n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs)
+    ranged = _materialized(df).repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs)
     schema = ranged.schema
     names = [f.name for f in schema.fields]
     out_schema = T.StructType(

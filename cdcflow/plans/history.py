@@ -63,3 +63,16 @@ def recreated_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys deleted and later inserted again, in both landing tables."""
     frames = [history.recreated_keys(valid_events(spark, root, d), d) for d in DIALECTS]
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def product_changes_between(spark: SparkSession, root: str) -> DataFrame:
+    """Net product changes between two capture times, from two point-in-time states."""
+    a = product_state_as_of(spark, root, CHANGES_FROM_MS)
+    b = product_state_as_of(spark, root, CHANGES_TO_MS)
+    diff = history.changes_between(a, b, ["id"], ["name", "description", "created_on"])
+    return diff.select(
+        "id",
+        "op",
+        F.col("_a.description").alias("before_description"),
+        F.col("_b.description").alias("after_description"),
+    )

@@ -98,18 +98,28 @@ def sorted_product_view(spark: SparkSession, root: str) -> DataFrame:
     return views.with_position(product_view(spark, root), "id", "row_no")
 
 
-def _split_at_cutoff(spark: SparkSession, root: str, cutoff_ms: int):
-    ev = valid_events(spark, root, MYSQL_USERS)
+def _split_at_cutoff(spark: SparkSession, root: str, cutoff_ms: int, dialect: Dialect = MYSQL_USERS):
+    ev = valid_events(spark, root, dialect)
     before = ev.filter(F.col("create_time_ms") < cutoff_ms)
     batch = ev.filter(F.col("create_time_ms") >= cutoff_ms)
-    return replica.build_replica(before, MYSQL_USERS), batch
+    return replica.build_replica(before, dialect), batch
+
+
+def classify_changes(spark: SparkSession, root: str, dialect: Dialect, cutoff_ms: int = CLASSIFY_CUTOFF_MS) -> DataFrame:
+    """What merging events landed from ``cutoff_ms`` into the replica built from earlier ones would do."""
+    earlier, batch = _split_at_cutoff(spark, root, cutoff_ms, dialect)
+    latest = replica.newest_per_key(batch.select(*replica.event_columns(dialect)), dialect.order)
+    return replica.classify_changes(earlier, latest).select("id", "op", "action")
 
 
 def classify_users_changes(spark: SparkSession, root: str) -> DataFrame:
     """What merging the late-March users events into the earlier replica would do."""
-    earlier, batch = _split_at_cutoff(spark, root, CLASSIFY_CUTOFF_MS)
-    latest = replica.newest_per_key(batch.select(*replica.event_columns(MYSQL_USERS)), MYSQL_USERS.order)
-    return replica.classify_changes(earlier, latest).select("id", "op", "action")
+    return classify_changes(spark, root, MYSQL_USERS)
+
+
+def classify_product_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What merging the late-March product events into the earlier product replica would do."""
+    return classify_changes(spark, root, POSTGRES_PRODUCT)
 
 
 def discarded_users_deletes(spark: SparkSession, root: str) -> DataFrame:

@@ -168,7 +168,7 @@ def late_arrivals(events: DataFrame, dialect: Dialect) -> DataFrame:
     """
     cols = ["table_name", "id", *dialect.order, "create_time_ms", "ts_ms_cdc"]
     ev = distinct_events(events).select(*dict.fromkeys(cols))
-    scanned = sequence.min_of_newer(ev, ["id"], list(dialect.order), "create_time_ms", "_newer_min")
+    scanned = sequence.min_of_newer(ev, ["id"], list(dialect.order), "create_time_ms", "_newer_min", materialize=False)
     late = scanned.filter(F.col("_newer_min") < F.col("create_time_ms"))
     # A global aggregate yields one row even when nothing is late.
     return late.agg(
@@ -187,7 +187,7 @@ def clock_regressions(events: DataFrame) -> DataFrame:
     ev = distinct_events(events).filter((F.col("op") != "r") & F.col("ts_ms_cdc").isNotNull())
     ev = ev.select("partition", "offset", "binlog_file", "binlog_pos", "ts_ms_cdc")
     scanned = sequence.neighbors(
-        ev, [], ["binlog_file", "binlog_pos", "partition", "offset"], ["ts_ms_cdc"], want_next=False
+        ev, [], ["binlog_file", "binlog_pos", "partition", "offset"], ["ts_ms_cdc"], want_next=False, materialize=False
     )
     out = scanned.filter(F.col("ts_ms_cdc") < F.col("prev_ts_ms_cdc"))
     return out.select(

@@ -148,11 +148,11 @@ def distinct_events(events: DataFrame) -> DataFrame:
     """Identical landing rows counted once.
 
     Rows are identical when both JSON columns are equal; the pair is
-    represented by ``(partition, offset, row_hash)`` so that the shuffle moves a
+    represented by ``(table_name, partition, offset, row_hash)`` so that the shuffle moves a
     few fixed-width columns instead of the documents.  The aggregate combines
     map-side, so a heavily repeated record costs one row per task.
     """
-    return events.dropDuplicates(["partition", "offset", "row_hash"])
+    return events.dropDuplicates(["table_name", "partition", "offset", "row_hash"])
 
 
 def rejects(landing: DataFrame, dialect: Dialect) -> DataFrame:

@@ -29,7 +29,7 @@ def row_history(events: DataFrame, dialect: Dialect) -> DataFrame:
     """
     cols = list(dict.fromkeys(["id", "op", *dialect.order, *dialect.data_columns]))
     ev = distinct_events(events).select(*cols)
-    scanned = sequence.neighbors(ev, ["id"], list(dialect.order), ["ts_ms_cdc"], want_prev=False)
+    scanned = sequence.neighbors(ev, ["id"], list(dialect.order), ["ts_ms_cdc"], want_prev=False, materialize=False)
     versions = scanned.filter(F.col("op") != DELETE)
     return versions.select(
         "id",

@@ -42,7 +42,8 @@ def _materialized(df: DataFrame) -> DataFrame:
     A range exchange samples its input in a separate job before shuffling it,
     which would otherwise evaluate the input plan - JSON parsing included -
     twice.  The checkpoint also cuts the lineage, so a lost executor only
-    re-reads these files.
+    re-reads these files.  Callers whose input comes straight out of a
+    shuffle skip it: the sampling job then re-reads the shuffle output.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -110,6 +111,7 @@ def neighbors(
     want_prev: bool = True,
     want_next: bool = True,
     partitions: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add previous- and next-row values of ``columns`` within each key.
 
@@ -121,7 +123,8 @@ def neighbors(
     keys, order, columns = list(keys), list(order), list(columns)
     sort_cols = [F.col(c).asc_nulls_first() for c in keys + order]
     n = _partitions(df, partitions)
-    ranged = _materialized(df).repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    source = _materialized(df) if materialize else df
+    ranged = source.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
 
     schema = ranged.schema
     new_fields = []
@@ -231,6 +234,7 @@ def running_within_key(
     how: str = "min",
     inclusive: bool = False,
     partitions: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Running ``min`` or ``sum`` of ``value`` over the rows before each row within its key.
 
@@ -250,7 +254,8 @@ def running_within_key(
     sort_exprs = [F.col(k).asc_nulls_first() for k in keys] + [_sort_expr(o) for o in order]
     order_names = [str(o).partition(" ")[0] for o in order]
     n = _partitions(df, partitions)
-    ranged = _materialized(df).repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs)
+    source = _materialized(df) if materialize else df
+    ranged = source.repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs)
     schema = ranged.schema
     names = [f.name for f in schema.fields]
     out_schema = T.StructType(
@@ -299,12 +304,12 @@ def running_within_key(
         pdf["_kind"] = 0
         pdf["_seg"] = None
         yield pdf[out_names]
-        head = pdf.iloc[:1][names].copy()
-        tail = pdf.iloc[-1:][names].copy()
-        head[name], head["_part"], head["_kind"], head["_seg"] = None, part, 1, None
-        last_val = cum.iloc[-1]
-        tail[name], tail["_part"], tail["_kind"], tail["_seg"] = None, part, 2, last_val
-        yield pd.concat([head, tail], ignore_index=True)[out_names]
+        edges = pdf.iloc[[0, len(pdf) - 1]][names].reset_index(drop=True)
+        edges[name] = None
+        edges["_part"] = part
+        edges["_kind"] = pd.Series([1, 2], dtype="int32")
+        edges["_seg"] = pd.Series([None, cum.iloc[-1]], dtype="float64")
+        yield edges[out_names]
 
     checkpoint_root(df.sparkSession)
     scanned = ranged.mapInPandas(scan, out_schema).checkpoint(eager=True)
@@ -328,12 +333,14 @@ def running_within_key(
     return out.select(*names, name)
 
 
-def min_of_newer(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+def min_of_newer(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, materialize: bool = True
+) -> DataFrame:
     """Smallest ``value`` among the strictly newer rows of each key.
 
     ``order`` lists the newest-event columns (greater is newer, nulls oldest).
     Result is null where no newer row has a value.
     """
     specs = [f"{c} desc" for c in order]
-    out = running_within_key(df, keys, specs, value, name, how="min", inclusive=False)
+    out = running_within_key(df, keys, specs, value, name, how="min", inclusive=False, materialize=materialize)
     return out.withColumn(name, F.col(name).cast("bigint"))

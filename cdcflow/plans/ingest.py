@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cdcflow.functions.dialects import DIALECTS
 from cdcflow.operators import ingest
-from cdcflow.sources import tables
+from cdcflow.session import work_path
+from cdcflow.sources import sinks, tables
 
 CAPTURE_INCLUDE = r"inventory\..*"  # tables captured: everything in the inventory database
 CAPTURE_EXCLUDE = r"inventory\.sess.*,.*\.audit"  # except session and audit tables
@@ -31,10 +33,21 @@ def route_topics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_topic_records(spark: SparkSession, root: str) -> DataFrame:
-    """Retained records landed into their tables, without tombstones or records already landed."""
+    """Retained records landed into their tables, without tombstones or records already landed.
+
+    The new rows are appended under one folder per landing table, and the read
+    positions (newest offset per topic partition) are committed beside them.
+    Returns the appended rows.
+    """
     records = tables.read_table(spark, root, tables.TOPIC_RECORDS)
     routes = tables.read_table(spark, root, tables.TOPIC_ROUTES)
-    return ingest.land_new_records(records, routes, _landings(spark, root))
+    new = ingest.land_new_records(records, routes, _landings(spark, root))
+    base = work_path(spark, "landed")
+    sinks.write_table(new, f"{base}/rows", partition_by=["table_name"])
+    landed = spark.read.parquet(f"{base}/rows")
+    positions = records.groupBy("topic", "partition").agg(F.max("offset").alias("committed_offset"))
+    sinks.write_table(positions, f"{base}/positions")
+    return landed.select(*new.columns)
 
 
 def consumer_lag(spark: SparkSession, root: str) -> DataFrame:

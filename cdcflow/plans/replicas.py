@@ -26,7 +26,10 @@ def backfill_replica(spark: SparkSession, root: str, dialect: Dialect, target: s
     built = replica.build_replica(valid_events(spark, root, dialect), dialect)
     target = target or work_path(spark, f"replica_{dialect.name}")
     sinks.write_table(built, target)
-    return spark.read.parquet(target)
+    written = spark.read.parquet(target)
+    # The source-shaped view of the new replica, under the source table's name.
+    views.replica_view(written, dialect).createOrReplaceTempView(dialect.name)
+    return written
 
 
 def backfill_users_replica(spark: SparkSession, root: str) -> DataFrame:

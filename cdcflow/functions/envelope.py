@@ -65,6 +65,23 @@ CONTENT_SCHEMA = T.StructType(
     ]
 )
 
+# The envelope without row images, for jobs that only need keys, positions and times.
+CONTENT_SCHEMA_NO_IMAGES = T.StructType(
+    [
+        T.StructField(
+            "payload",
+            T.StructType(
+                [
+                    T.StructField("source", text_struct(*SOURCE_FIELDS)),
+                    T.StructField("op", _S),
+                    T.StructField("ts_ms", _S),
+                ]
+            ),
+        ),
+        T.StructField(CORRUPT, _S),
+    ]
+)
+
 _FIELD_DESCRIPTOR = T.StructType(
     [
         T.StructField("field", _S),

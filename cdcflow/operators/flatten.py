@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cdcflow.functions.dialects import Dialect
 from cdcflow.functions.envelope import (
     CONTENT_SCHEMA,
+    CONTENT_SCHEMA_NO_IMAGES,
     METADATA_SCHEMA,
     text_struct,
     as_int,
@@ -41,6 +42,20 @@ def image_columns(after_json: Column, dialect: Dialect) -> list[tuple[str, Colum
     return [("after_id" if f.name == "id" else f.name, f.decode(a[f.name]).cast(f.type)) for f in dialect.image]
 
 
+def _image_parts(payload: Column, dialect: Dialect, images: bool) -> list[Column]:
+    if not images:
+        return [
+            F.lit(None).cast("bigint").alias("before_id"),
+            F.lit(None).cast("string").alias("after_json"),
+            F.lit(None).cast(_image_schema(dialect)).alias("_a"),
+        ]
+    return [
+        as_long(parse_json(payload["before"], text_struct("id"))["id"]).alias("before_id"),
+        payload["after"].alias("after_json"),
+        parse_json(payload["after"], _image_schema(dialect)).alias("_a"),
+    ]
+
+
 def _parsed_or_null(column: str, schema, wanted: bool) -> Column:
     return parse_json(F.col(column), schema) if wanted else F.lit(None).cast(schema)
 
@@ -54,7 +69,12 @@ def reason_column(meta_ok: Column, content_ok: Column, key_id: Column, op: Colum
 
 
 def flatten(
-    landing: DataFrame, dialect: Dialect, keep_raw: bool = False, metadata: bool = True, content: bool = True
+    landing: DataFrame,
+    dialect: Dialect,
+    keep_raw: bool = False,
+    metadata: bool = True,
+    content: bool = True,
+    images: bool = True,
 ) -> DataFrame:
     """All landing rows with typed event columns and a ``reason`` (null when valid).
 
@@ -64,8 +84,10 @@ def flatten(
     ``keep_raw``, the two JSON text columns.  A job that reads only one of the
     documents can skip parsing the other (``metadata=False`` or
     ``content=False``); its columns are then null and ``reason`` is not
-    meaningful.
+    meaningful.  ``images=False`` skips the row images (``before``/``after``),
+    whose columns are then null; validity is unaffected.
     """
+    content_schema = CONTENT_SCHEMA if images else CONTENT_SCHEMA_NO_IMAGES
     # The two documents are parsed inside a one-element ``inline``: a filter on
     # parsed fields can then not be pushed below the parse, which would inline
     # ``from_json`` into every predicate and parse each document several times.
@@ -77,7 +99,7 @@ def flatten(
                     *[F.col(c) for c in RAW],
                     *[F.col(c) for c in passthrough],
                     _parsed_or_null("record_metadata", METADATA_SCHEMA, metadata).alias("_m"),
-                    _parsed_or_null("record_content", CONTENT_SCHEMA, content).alias("_c"),
+                    _parsed_or_null("record_content", content_schema, content).alias("_c"),
                 )
             )
         )
@@ -103,9 +125,7 @@ def flatten(
         as_long(p["ts_ms"]).alias("ts_ms_cdc"),
         as_long(src["ts_ms"]).alias("ts_ms_sourcedb"),
         *[fn(src).cast(t).alias(name) for name, fn, t in dialect.positions],
-        as_long(parse_json(p["before"], text_struct("id"))["id"]).alias("before_id"),
-        p["after"].alias("after_json"),
-        parse_json(p["after"], _image_schema(dialect)).alias("_a"),
+        *_image_parts(p, dialect, images),
         meta_ok.alias("meta_ok"),
         content_ok.alias("content_ok"),
         F.xxhash64(*RAW).alias("row_hash"),
@@ -138,9 +158,9 @@ def flatten(
     )
 
 
-def valid_events(landing: DataFrame, dialect: Dialect) -> DataFrame:
+def valid_events(landing: DataFrame, dialect: Dialect, images: bool = True) -> DataFrame:
     """Valid rows only, duplicates kept, with the record key as ``id``."""
-    ev = flatten(landing, dialect)
+    ev = flatten(landing, dialect, images=images)
     return ev.filter(F.col("reason").isNull()).withColumnRenamed("key_id", "id")
 
 

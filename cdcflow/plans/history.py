@@ -55,13 +55,13 @@ def users_changes_between(spark: SparkSession, root: str) -> DataFrame:
 
 def live_users_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Live users rows at the end of each capture day."""
-    ev = valid_events(spark, root, MYSQL_USERS)
+    ev = valid_events(spark, root, MYSQL_USERS, images=False)
     return history.live_rows_by_day(ev, MYSQL_USERS, CAPTURE_FIRST_DAY, CAPTURE_LAST_DAY)
 
 
 def recreated_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys deleted and later inserted again, in both landing tables."""
-    frames = [history.recreated_keys(valid_events(spark, root, d), d) for d in DIALECTS]
+    frames = [history.recreated_keys(valid_events(spark, root, d, images=False), d) for d in DIALECTS]
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 

@@ -70,7 +70,7 @@ def delete_users_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def deleted_but_present(spark: SparkSession, root: str) -> DataFrame:
     """Users rows of the latest dump whose key has a delete event in the landing history."""
-    deleted = valid_events(spark, root, MYSQL_USERS).filter(F.col("op") == "d").select("id").distinct()
+    deleted = valid_events(spark, root, MYSQL_USERS, images=False).filter(F.col("op") == "d").select("id").distinct()
     return latest_users(spark, root).join(deleted, "id", "left_semi").select("id", "name", "email")
 
 

@@ -13,8 +13,9 @@ from cdcflow.sources import sinks, tables
 CLASSIFY_CUTOFF_MS = 1773964800000  # 2026-03-20T00:00:00Z: events landed from here on form the batch
 
 
-def valid_events(spark: SparkSession, root: str, dialect: Dialect) -> DataFrame:
-    return flatten.valid_events(tables.read_landing(spark, root, dialect), dialect)
+def valid_events(spark: SparkSession, root: str, dialect: Dialect, images: bool = True) -> DataFrame:
+    """Valid landing events; ``images=False`` when the job needs no row images."""
+    return flatten.valid_events(tables.read_landing(spark, root, dialect), dialect, images=images)
 
 
 def backfill_replica(spark: SparkSession, root: str, dialect: Dialect, target: str | None = None) -> DataFrame:
@@ -63,7 +64,7 @@ def guarded_product_replica(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_events(spark: SparkSession, root: str, dialect: Dialect) -> DataFrame:
-    ev = valid_events(spark, root, dialect)
+    ev = valid_events(spark, root, dialect, images=False)
     cols = ["id", "op", *dialect.position_names, "offset", "partition", "ts_ms_cdc"]
     newest = replica.newest_per_key(ev.select(*cols), dialect.order)
     return newest

@@ -23,8 +23,8 @@ def _flat(spark: SparkSession, root: str, dialect: Dialect, keep_raw: bool = Fal
     return flatten.flatten(tables.read_landing(spark, root, dialect), dialect, keep_raw=keep_raw, **parts)
 
 
-def _valid_both(spark: SparkSession, root: str) -> list[DataFrame]:
-    return [valid_events(spark, root, d) for d in DIALECTS]
+def _valid_both(spark: SparkSession, root: str, images: bool = False) -> list[DataFrame]:
+    return [valid_events(spark, root, d, images=images) for d in DIALECTS]
 
 
 def count_events_by_op(spark: SparkSession, root: str) -> DataFrame:
@@ -91,17 +91,17 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def key_payload_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Events whose record key differs from the id inside the row image."""
-    return audit.key_payload_mismatch(_stack(_valid_both(spark, root)))
+    return audit.key_payload_mismatch(_stack(_valid_both(spark, root, images=True)))
 
 
 def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
     """Events that reached the warehouse after a newer event of the same key."""
-    return _stack([audit.late_arrivals(valid_events(spark, root, d), d) for d in DIALECTS])
+    return _stack([audit.late_arrivals(valid_events(spark, root, d, images=False), d) for d in DIALECTS])
 
 
 def clock_regressions(spark: SparkSession, root: str) -> DataFrame:
     """Users events captured earlier than the event before them in binlog order."""
-    return audit.clock_regressions(valid_events(spark, root, MYSQL_USERS))
+    return audit.clock_regressions(valid_events(spark, root, MYSQL_USERS, images=False))
 
 
 def extract_record_metadata(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +138,7 @@ def flatten_product_events(spark: SparkSession, root: str) -> DataFrame:
 
 def split_by_operation(spark: SparkSession, root: str) -> DataFrame:
     """Flattened users events labelled as upserts (any op but 'd') or deletes."""
-    ev = valid_events(spark, root, MYSQL_USERS)
+    ev = valid_events(spark, root, MYSQL_USERS, images=False)
     side = F.when(F.col("op") == "d", "delete").otherwise("upsert")
     return ev.select("offset", "id", "op", side.alias("side"))
 

@@ -133,8 +133,3 @@ def as_long(text: Column) -> Column:
 
 def as_int(text: Column) -> Column:
     return text.try_cast("int")
-
-
-def key_json(key_text_struct: Column) -> Column:
-    """The record key payload id as bigint."""
-    return as_long(key_text_struct["payload"]["id"])

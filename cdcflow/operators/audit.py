@@ -36,6 +36,12 @@ def total_rows(df: DataFrame, label: str, column: str = "table_name", name: str
     return df.agg(F.count(F.lit(1)).alias(name)).select(F.lit(label).alias(column), name)
 
 
+def exact_avg(column: str):
+    """Mean of an integer column: an exact integer sum divided once in double precision."""
+    c = F.col(column)
+    return F.sum(c).cast("double") / F.count(c).cast("double")
+
+
 def lag_columns(events: DataFrame) -> DataFrame:
     """Source-to-capture and capture-to-landing delays in ms.
 
@@ -61,10 +67,10 @@ def latency_summary(events: DataFrame) -> DataFrame:
     basic = lags.groupBy("table_name", "op").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("source_lag").alias("source_lag_min"),
-        F.avg("source_lag").alias("source_lag_avg"),
+        exact_avg("source_lag").alias("source_lag_avg"),
         F.max("source_lag").alias("source_lag_max"),
         F.min("landing_lag").alias("landing_lag_min"),
-        F.avg("landing_lag").alias("landing_lag_avg"),
+        exact_avg("landing_lag").alias("landing_lag_avg"),
         F.max("landing_lag").alias("landing_lag_max"),
     )
     long = lags.select(

@@ -49,10 +49,12 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+def _range(df: DataFrame, exprs: list, partitions: int | None) -> DataFrame:
+    """Range-partition by ``exprs``; without an explicit count, adaptive execution
+    sizes (and coalesces) the ranges from the data."""
     if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        return df.repartitionByRange(partitions, *exprs)
+    return df.repartitionByRange(*exprs)
 
 
 def with_position(
@@ -76,10 +78,8 @@ def with_position(
         order = [order]
     group = list(group)
     exprs = [F.col(g).asc_nulls_first() for g in group] + [_sort_expr(o) for o in order]
-    n = _partitions(df, partitions)
     numbered = (
-        _materialized(df)
-        .repartitionByRange(n, *exprs)
+        _range(_materialized(df), exprs, partitions)
         .sortWithinPartitions(*exprs)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _INDEX_BITS))
@@ -122,9 +122,8 @@ def neighbors(
     """
     keys, order, columns = list(keys), list(order), list(columns)
     sort_cols = [F.col(c).asc_nulls_first() for c in keys + order]
-    n = _partitions(df, partitions)
     source = _materialized(df) if materialize else df
-    ranged = source.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    ranged = _range(source, sort_cols, partitions).sortWithinPartitions(*sort_cols)
 
     schema = ranged.schema
     new_fields = []
@@ -253,9 +252,8 @@ def running_within_key(
     keys = list(keys)
     sort_exprs = [F.col(k).asc_nulls_first() for k in keys] + [_sort_expr(o) for o in order]
     order_names = [str(o).partition(" ")[0] for o in order]
-    n = _partitions(df, partitions)
     source = _materialized(df) if materialize else df
-    ranged = source.repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs)
+    ranged = _range(source, sort_exprs, partitions).sortWithinPartitions(*sort_exprs)
     schema = ranged.schema
     names = [f.name for f in schema.fields]
     out_schema = T.StructType(

@@ -91,18 +91,20 @@ def flatten(
     # The two documents are parsed inside a one-element ``inline``: a filter on
     # parsed fields can then not be pushed below the parse, which would inline
     # ``from_json`` into every predicate and parse each document several times.
+    # The text columns stay outside the generated struct, so jobs that do not
+    # read them drop them from the generator's output.
     passthrough = [c for c in landing.columns if c not in RAW]
     parsed = landing.select(
+        *RAW,
+        *passthrough,
         F.inline(
             F.array(
                 F.struct(
-                    *[F.col(c) for c in RAW],
-                    *[F.col(c) for c in passthrough],
                     _parsed_or_null("record_metadata", METADATA_SCHEMA, metadata).alias("_m"),
                     _parsed_or_null("record_content", content_schema, content).alias("_c"),
                 )
             )
-        )
+        ),
     )
     m, c = F.col("_m"), F.col("_c")
     p = c["payload"]

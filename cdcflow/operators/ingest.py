@@ -13,7 +13,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcflow.functions.envelope import KEY_RECORD_SCHEMA, as_long, parse_json, parses
+from cdcflow.functions.envelope import KEY_RECORD_SCHEMA, METADATA_SCHEMA, as_int, as_long, parse_json, parses
 
 ROUTE_PREFIX = "CDC_"  # naming rule for topics without an explicit route
 
@@ -119,8 +119,6 @@ def to_landing_rows(records: DataFrame, routes: DataFrame) -> DataFrame:
 
 def landed_positions(landings: Sequence[DataFrame]) -> DataFrame:
     """``(topic, partition, offset)`` of every landing row whose metadata parses."""
-    from cdcflow.functions.envelope import METADATA_SCHEMA, as_int
-
     frames = []
     for landing in landings:
         m = parse_json(F.col("record_metadata"), METADATA_SCHEMA)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcflow.functions.dialects import DIALECTS, MYSQL_USERS, POSTGRES_PRODUCT, Dialect
-from cdcflow.operators import audit, flatten, reconcile
+from cdcflow.operators import audit, flatten, reconcile, runs
+from cdcflow.operators.replica import build_replica
 from cdcflow.plans.replicas import replica_frame, valid_events
 from cdcflow.session import work_path
 from cdcflow.sources import sinks, tables
@@ -191,29 +192,19 @@ def row_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_users_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot-read users events against the first dump."""
     ev = valid_events(spark, root, MYSQL_USERS).filter(F.col("op") == "r")
-    snap = replica_frame_from(ev, MYSQL_USERS)
+    snap = build_replica(flatten.distinct_events(ev), MYSQL_USERS)
     dump = tables.earliest_dump(tables.read_table(spark, root, tables.SOURCE_USERS))
     diff = reconcile.compare(dump, snap, ["id"], ["name", "email", "password", "created_on"])
     return diff.select("id", "status")
 
 
-def replica_frame_from(events: DataFrame, dialect: Dialect) -> DataFrame:
-    from cdcflow.operators.replica import build_replica
-
-    return build_replica(flatten.distinct_events(events), dialect)
-
-
 def run_history(spark: SparkSession, root: str) -> DataFrame:
     """Replication runs, newest first, with state and error."""
-    from cdcflow.operators import runs
-
     return runs.run_history(tables.read_table(spark, root, tables.TASK_HISTORY))
 
 
 def task_failure_summary(spark: SparkSession, root: str) -> DataFrame:
     """Runs per task and day: how many ran, failed, were skipped, and the commonest error."""
-    from cdcflow.operators import runs
-
     return runs.failure_summary(tables.read_table(spark, root, tables.TASK_HISTORY))
 
 

@@ -10,9 +10,11 @@ after earlier ones.
 
 from __future__ import annotations
 
+import os
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,8 +46,6 @@ def landed_so_far(spark: SparkSession, out: str) -> DataFrame | None:
 
 
 def _batch_dirs(spark: SparkSession, out: str) -> list[str]:
-    import os
-
     local = sinks._local(out)
     if local is not None:
         return [os.path.join(out, n) for n in sorted(os.listdir(local)) if n.startswith("land_seq=")]
@@ -96,8 +96,6 @@ def ingest_stream(
 
 def landed_stream(spark: SparkSession, out: str, table_name: str) -> DataFrame:
     """Rows landed by ``ingest_stream`` for one table, read as a stream."""
-    from pyspark.sql import functions as F
-
     sinks.ensure_dir(spark, out)
     s = spark.readStream.schema(LANDED_SCHEMA).option("basePath", out).parquet(out)
     return s.filter(F.col("table_name") == table_name).select("record_metadata", "record_content", "land_seq")

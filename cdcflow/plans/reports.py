@@ -30,7 +30,7 @@ def _valid_both(spark: SparkSession, root: str, images: bool = False) -> list[Da
 
 def count_events_by_op(spark: SparkSession, root: str) -> DataFrame:
     """Landing rows per table and content operation, duplicates and unusable rows included."""
-    return _stack([audit.events_by_op(_flat(spark, root, d, metadata=False)) for d in DIALECTS])
+    return _stack([audit.events_by_op(_flat(spark, root, d, metadata=False, images=False)) for d in DIALECTS])
 
 
 def count_replica_by_op(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +46,7 @@ def count_events_by_source(spark: SparkSession, root: str) -> DataFrame:
 def operation_count_report(spark: SparkSession, root: str) -> DataFrame:
     """Event counts by operation per landing table beside live-row counts per replica."""
     landing = [
-        audit.events_by_op(_flat(spark, root, d, metadata=False)).select(
+        audit.events_by_op(_flat(spark, root, d, metadata=False, images=False)).select(
             "table_name", F.col("op").alias("cdc_operation"), "events"
         )
         for d in DIALECTS

@@ -69,9 +69,10 @@ def merge_batch(
     version = batch_id + 1
     if version in sinks.list_versions(spark, target):
         return False  # replay of a batch whose version is complete
-    events = events.persist()  # parsed once, used by the emptiness check and the merge
+    events = events.persist()  # parsed once, used by the row count and the merge
     try:
-        if events.isEmpty():
+        rows_in = events.count()
+        if rows_in == 0:
             return False
         started = time.time()
         state = current_state(spark, target)
@@ -81,18 +82,21 @@ def merge_batch(
             new = replica.merge_guarded(state, events, dialect, order)
         sinks.write_version(new, target, version)
         if runs:
-            record_run(spark, runs, dialect, batch_id, started)
+            record_run(spark, runs, dialect, batch_id, started, rows_in)
         return True
     finally:
         events.unpersist()
 
 
-def record_run(spark: SparkSession, runs: str, dialect: Dialect, batch_id: int, started: float) -> None:
-    """Append one audit row per applied micro-batch (name, state, times, batch id)."""
-    row = [(f"{dialect.replica_label}_stream", "SUCCEEDED", None, None, started, time.time(), batch_id)]
+def record_run(
+    spark: SparkSession, runs: str, dialect: Dialect, batch_id: int, started: float, rows_in: int
+) -> None:
+    """Write one audit row per applied micro-batch (name, state, times, batch id, events read)."""
+    row = [(f"{dialect.replica_label}_stream", "SUCCEEDED", None, None, started, time.time(), batch_id, rows_in)]
     df = spark.createDataFrame(
         row,
-        "name string, state string, error_code string, error_message string, start double, end double, batch_id bigint",
+        "name string, state string, error_code string, error_message string, start double, end double, "
+        "batch_id bigint, rows_in bigint",
     )
     df = df.select(
         "name",
@@ -102,6 +106,7 @@ def record_run(spark: SparkSession, runs: str, dialect: Dialect, batch_id: int,
         F.timestamp_seconds("start").alias("scheduled_time"),
         F.timestamp_seconds("end").alias("completed_time"),
         "batch_id",
+        "rows_in",
     )
     df.write.mode("overwrite").parquet(f"{runs.rstrip('/')}/batch_id={batch_id}")
 

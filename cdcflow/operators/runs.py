@@ -37,3 +37,10 @@ def failure_summary(history: DataFrame) -> DataFrame:
     return out.select(
         "name", "day", "runs", "succeeded", "failed", "skipped", "cancelled", "top_error_code", "max_duration_s"
     )
+
+
+def run_records(records: DataFrame) -> DataFrame:
+    """Run records written by the replication streams, ranked newest first by start time."""
+    cols = ["name", "state", "error_code", "error_message", "scheduled_time", "completed_time", "batch_id", "rows_in"]
+    ranked = with_position(records.select(*cols), ["scheduled_time desc", "name", "batch_id"], "rank")
+    return ranked.select(*cols, "rank")

@@ -18,6 +18,7 @@ from cdcflow.functions.dialects import DIALECTS, MYSQL_USERS, POSTGRES_PRODUCT,
 from cdcflow.operators import ingest as ingest_ops
 from cdcflow.operators import replica as replica_ops
 from cdcflow.operators.flatten import valid_events
+from cdcflow.operators.runs import run_records
 from cdcflow.session import work_path
 from cdcflow.sources import sinks, streams, tables
 from cdcflow.streaming import ingest, replicate, volume
@@ -138,3 +139,20 @@ def end_to_end_replication(spark: SparkSession, root: str) -> DataFrame:
     )
     sinks.write_table(run_df, f"{base}/runs")
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def stream_run_history(spark: SparkSession, root: str) -> DataFrame:
+    """Runs recorded by the replication streams of both tables, newest first.
+
+    Both replica streams run over the landing tables; every applied micro-batch
+    leaves one run record (name, state, start and end, batch id, events read),
+    and the records are ranked like the warehouse task history.
+    """
+    base = work_path(spark, "stream_runs")
+    runs = []
+    for d in DIALECTS:
+        source = streams.landing_stream(spark, root, d.landing_table)
+        target, folder = f"{base}/replica_{d.name}", f"{base}/runs_{d.name}"
+        _run(replicate.replicate_stream(source, d, target, f"{base}/checkpoint_{d.name}", ONCE, runs=folder))
+        runs.append(spark.read.parquet(folder))
+    return run_records(reduce(lambda a, b: a.unionByName(b), runs))

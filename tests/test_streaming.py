@@ -49,11 +49,11 @@ def test_replica_stream_batches_restart_replay_and_idle(spark, sf0001):
     slices = _split_landing(spark, sf0001, 4)
     for i, s in enumerate(slices[:3]):
         s.coalesce(1).write.mode("overwrite").parquet(os.path.join(table_dir, f"part={i}"))
-    target, ck = os.path.join(base, "replica"), os.path.join(base, "ck")
+    target, ck, runs = os.path.join(base, "replica"), os.path.join(base, "ck"), os.path.join(base, "runs")
 
     def run():
         src = streams.read_table_stream(spark, folder, U.landing_table, streams.LANDING_SCHEMA, max_files=1)
-        q = replicate.replicate_stream(src, U, target, ck, ONCE)
+        q = replicate.replicate_stream(src, U, target, ck, ONCE, runs=runs)
         q.awaitTermination()
         assert q.exception() is None
 
@@ -67,6 +67,9 @@ def test_replica_stream_batches_restart_replay_and_idle(spark, sf0001):
     assert _same(got, _expected(spark, sf0001))
     run()  # nothing new: no version is written
     assert sinks.list_versions(spark, target) == versions
+    records = spark.read.parquet(runs)
+    assert records.count() == 4  # one run record per applied batch
+    assert records.agg(F.sum("rows_in")).first()[0] > 0
 
 
 def test_ingest_stream_restart_lands_each_record_once(spark, sf0001):

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from typing import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -242,7 +243,8 @@ def running_within_key(
     the row's own group when ``inclusive``.  Nulls are ignored; a row with no
     earlier values gets null for ``min`` and 0 for ``sum``.
 
-    Each partition of the range-sorted data is scanned with pandas; every
+    Each partition of the range-sorted data is scanned with pandas one Arrow
+    batch at a time (only the trailing tie group of a batch is held back); every
     partition also reports its last key's aggregate, and the rows of a key that
     began in earlier partitions receive the combined aggregate of those
     partitions (a table of at most two rows per partition, broadcast back).
@@ -275,38 +277,69 @@ def running_within_key(
         ch.iloc[0] = True
         return ch
 
+    def same_key(a: tuple, b: tuple) -> bool:
+        return all((x == y) or (pd.isna(x) and pd.isna(y)) for x, y in zip(a, b))
+
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Streams the sorted partition batch by batch.  The rows of the last
+        # tie group of each batch are held back (its group may continue), and
+        # the aggregate of the current key's earlier groups is carried along.
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        frames = [b for b in batches if len(b)]
-        if not frames:
+        held = None
+        acc_key, acc_before, last_cum = None, np.nan, np.nan
+        first_row = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            frame = batch[names] if held is None else pd.concat([held[names], batch[names]], ignore_index=True)
+            frame = frame.reset_index(drop=True)
+            if first_row is None:
+                first_row = frame.iloc[[0]][names].reset_index(drop=True)
+            kid = changed(frame, keys).cumsum() if keys else pd.Series(1, index=frame.index)
+            tid = changed(frame, keys + order_names).cumsum()
+            vals = pd.to_numeric(frame[value], errors="coerce").astype("float64")
+            grp = vals.groupby(tid)
+            gk = kid.groupby(tid).first()
+            if how == "min":
+                g = grp.min()
+                cum = g.groupby(gk).cummin().groupby(gk).ffill()
+                excl = cum.groupby(gk).shift(1)
+            else:
+                g = grp.sum(min_count=1).fillna(0.0)
+                cum = g.groupby(gk).cumsum()
+                excl = cum - g
+            first_key = tuple(frame.loc[0, k] for k in keys)
+            if acc_key is not None and same_key(first_key, acc_key):
+                cont = gk == 1
+                if how == "min":
+                    cum[cont] = np.fmin(cum[cont], acc_before)
+                    excl[cont] = np.fmin(excl[cont], acc_before)
+                else:
+                    cum[cont] = cum[cont] + acc_before
+                    excl[cont] = excl[cont] + acc_before
+            frame[name] = (cum if inclusive else excl).reindex(tid.values).to_numpy()
+            last = tid == tid.iloc[-1]
+            done = frame[~last]
+            if len(done):
+                out = done.copy()
+                out["_part"], out["_kind"], out["_seg"] = part, 0, np.nan
+                yield out[out_names]
+            held = frame[last].reset_index(drop=True)
+            acc_key = tuple(held.loc[0, k] for k in keys)
+            acc_before = excl.iloc[-1] if how == "min" else float(excl.iloc[-1])
+            last_cum = cum.iloc[-1]
+        if held is None:
             return
-        pdf = pd.concat(frames, ignore_index=True)
-        kid = changed(pdf, keys).cumsum() if keys else pd.Series(1, index=pdf.index)
-        tid = changed(pdf, keys + order_names).cumsum()
-        vals = pd.to_numeric(pdf[value], errors="coerce").astype("float64")
-        grp = vals.groupby(tid)
-        g = grp.min() if how == "min" else grp.sum(min_count=1)
-        gk = kid.groupby(tid).first()
-        if how == "min":
-            cum = g.groupby(gk).cummin()
-            cum = cum.groupby(gk).ffill()
-            excl = cum.groupby(gk).shift(1)
-        else:
-            cum = g.fillna(0.0).groupby(gk).cumsum()
-            excl = cum - g.fillna(0.0)
-        res = (cum if inclusive else excl).reindex(tid.values).to_numpy()
-        pdf[name] = res
-        pdf["_part"] = part
-        pdf["_kind"] = 0
-        pdf["_seg"] = None
-        yield pdf[out_names]
-        edges = pdf.iloc[[0, len(pdf) - 1]][names].reset_index(drop=True)
-        edges[name] = None
+        out = held.copy()
+        out["_part"], out["_kind"], out["_seg"] = part, 0, np.nan
+        yield out[out_names]
+        edges = pd.concat([first_row, held.iloc[[-1]][names].reset_index(drop=True)], ignore_index=True)
+        edges[name] = np.nan
         edges["_part"] = part
         edges["_kind"] = pd.Series([1, 2], dtype="int32")
-        edges["_seg"] = pd.Series([None, cum.iloc[-1]], dtype="float64")
+        edges["_seg"] = pd.Series([np.nan, last_cum], dtype="float64")
         yield edges[out_names]
 
     checkpoint_root(df.sparkSession)

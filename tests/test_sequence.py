@@ -80,3 +80,37 @@ def test_with_position_global_and_grouped(spark):
     grouped = sequence.with_position(df, ["seq"], "p", partitions=5, group=["k"]).toPandas()
     for _, g in grouped.groupby("k"):
         assert g.sort_values("seq")["p"].tolist() == list(range(1, len(g) + 1))
+
+
+def test_running_scan_across_many_small_batches(spark):
+    # Small Arrow batches force tie groups and keys to straddle batch boundaries.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        pdf = _rows(seed=21, n=300)
+        pdf["ts"] = (pdf["ts"] // 10) * 10  # many ties
+        df = _to_spark(spark, pdf)
+        out = sequence.running_within_key(df, ["k"], ["ts desc"], "v", "m", partitions=3).toPandas()
+        got = out.groupby("seq")["m"].first()
+        for _, r in pdf.iterrows():
+            ts, other = r.ts, pdf.ts
+            newer = other.notna() if pd.isna(ts) else (other > ts)
+            cand = pdf[(pdf.k == r.k) & newer]["v"]
+            want = cand.min() if len(cand) else None
+            g = got.loc[r.seq]
+            assert (pd.isna(g) and want is None) or g == want
+        summed = sequence.running_within_key(df, ["k"], ["seq"], "v", "s", how="sum", inclusive=True, partitions=3)
+        s = summed.toPandas().set_index("seq")["s"]
+        for _, r in pdf.iterrows():
+            assert s.loc[r.seq] == pdf[(pdf.k == r.k) & (pdf.seq <= r.seq)]["v"].sum()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_neighbors_across_many_small_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        test_neighbors_match_lag_and_lead(spark)
+        test_neighbors_global_order(spark)
+        test_with_position_global_and_grouped(spark)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

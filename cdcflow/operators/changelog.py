@@ -186,10 +186,13 @@ def encode_change_events(changes: DataFrame, topic: str, image_columns: Sequence
 def keyed_log(events: DataFrame, key: str, order: Sequence[str], partitions: int) -> DataFrame:
     """Publish events into ``partitions`` log partitions: a key always maps to one
     partition (hash of the key) and offsets count 0, 1, 2, ... per partition in
-    the given order.  Numbering uses a range-partitioned sort with per-task
-    offsets, not a window per log partition.
+    the given order.  Records without a key are spread by a hash of the whole
+    record.  Numbering uses a range-partitioned sort with per-task offsets, not
+    a window per log partition.
     """
-    part = F.pmod(F.xxhash64(F.col(key)), F.lit(partitions)).cast("int")
+    spread = F.xxhash64(*[F.col(c) for c in events.columns])
+    hashed = F.when(F.col(key).isNull(), spread).otherwise(F.xxhash64(F.col(key)))
+    part = F.pmod(hashed, F.lit(partitions)).cast("int")
     tagged = events.withColumn("partition", part)
     numbered = sequence.with_position(tagged, list(order), "_pos", group=["partition"])
     return numbered.withColumn("offset", F.col("_pos") - 1).drop("_pos")

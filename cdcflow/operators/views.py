@@ -9,12 +9,15 @@ union of the fields found in the stored row images, found with a distributed
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.functions.dialects import Dialect, MYSQL_USERS
 from cdcflow.functions.envelope import parse_json, text_struct
 from cdcflow.operators.replica import live_rows
+from cdcflow.operators.schemas import decode_declared
 from cdcflow.operators.sequence import with_position
 
 __all__ = ["replica_view", "evolving_view", "with_position", "image_fields"]
@@ -36,19 +39,32 @@ def image_fields(replica: DataFrame) -> list[str]:
     return [r.field for r in keys if r.field is not None]
 
 
-def evolving_view(replica: DataFrame, dialect: Dialect = MYSQL_USERS) -> DataFrame:
+def evolving_view(
+    replica: DataFrame,
+    dialect: Dialect = MYSQL_USERS,
+    declared: Callable[[], dict[str, tuple[str, str | None]]] | None = None,
+) -> DataFrame:
     """One row per live key (``id`` = record key) with every field any live image has.
 
-    Known fields are typed by the dialect; fields it does not know stay text.
-    A field missing from a row's image is null.
+    Known fields are typed by the dialect; other fields take the type their
+    embedded schemas declare (``declared`` returns them, see
+    ``schemas.declared_fields``; it is only called when such fields exist), or
+    stay text.  A field missing from a row's image is null.
     """
     found = set(image_fields(replica))
     known = {f.name: f for f in dialect.image}
+    declared = declared() if declared and any(n not in known for n in found) else None
     names = [n for n in dialect.image_names if n in found and n != "id"]
     names += sorted(n for n in found if n not in known)
     parsed = live_rows(replica).select("id", parse_json(F.col("payload"), text_struct(*names)).alias("_p"))
     cols = []
     for n in names:
         raw = F.col("_p")[n]
-        cols.append((known[n].decode(raw).cast(known[n].type) if n in known else raw).alias(n))
+        if n in known:
+            col = known[n].decode(raw).cast(known[n].type)
+        elif declared and n in declared:
+            col = decode_declared(raw, *declared[n])
+        else:
+            col = raw
+        cols.append(col.alias(n))
     return parsed.select("id", *cols)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcflow.functions.dialects import MYSQL_USERS, POSTGRES_PRODUCT, Dialect
-from cdcflow.operators import flatten, replica, views
+from cdcflow.operators import audit, flatten, replica, schemas, views
 from cdcflow.session import work_path
 from cdcflow.sources import sinks, tables
 
@@ -93,8 +93,16 @@ def product_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evolving_users_view(spark: SparkSession, root: str) -> DataFrame:
-    """Users rows written before and after a column was added, read as one table."""
-    return views.evolving_view(replica_frame(spark, root, MYSQL_USERS))
+    """Users rows written before and after a column was added, read as one table.
+
+    Fields the users dialect does not know are typed by their embedded schemas.
+    """
+    landing = tables.read_landing(spark, root, MYSQL_USERS)
+
+    def declared():
+        return schemas.declared_fields(audit.embedded_schema_fields(landing, MYSQL_USERS.landing_table))
+
+    return views.evolving_view(replica_frame(spark, root, MYSQL_USERS), MYSQL_USERS, declared)
 
 
 def sorted_product_view(spark: SparkSession, root: str) -> DataFrame:

@@ -56,3 +56,18 @@ def read_change_topics(records: DataFrame, topics: list[str]) -> DataFrame:
     The topic list is a literal ``IN`` filter, pushed into the scan.
     """
     return records.filter(F.col("topic").isin(list(topics)))
+
+
+def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str]) -> DataFrame:
+    """Topic records from a Kafka cluster, from the earliest retained offset.
+
+    Needs Spark's Kafka connector on the classpath; the columns are those the
+    Parquet readers above produce, so every job accepts either source.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", ",".join(topics))
+        .option("startingOffsets", "earliest")
+    )
+    return reader.load().select(*[f.name for f in TOPIC_RECORD_SCHEMA.fields])

@@ -39,3 +39,19 @@ def test_replica_view_hides_markers_and_uses_image_id(spark):
     state = replica.build_replica(valid_events(df, U), U, keep_markers=True)
     assert state.count() == 2
     assert [r.id for r in views.replica_view(state, U).collect()] == [1]
+
+
+def test_unknown_fields_take_their_declared_types(spark):
+    from pyspark.sql import functions as F
+
+    from cdcflow.operators.schemas import decode_declared
+
+    df = spark.createDataFrame([("42", "1700000000000", "2026-01-01T00:00:00Z")], "a string, b string, c string")
+    out = df.select(
+        decode_declared(F.col("a"), "int32", None).alias("a"),
+        decode_declared(F.col("b"), "int64", "org.capture.time.Timestamp").alias("b"),
+        decode_declared(F.col("c"), "string", "org.capture.time.ZonedTimestamp").alias("c"),
+    )
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["int", "timestamp_ntz", "timestamp"]
+    row = out.first()
+    assert row.a == 42 and row.b.year == 2023

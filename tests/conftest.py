@@ -31,4 +31,7 @@ def sf0001():
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows folder next to the scale folders")
+    return path

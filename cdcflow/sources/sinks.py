@@ -24,7 +24,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
-def _local(path: str) -> str | None:
+def local_path(path: str) -> str | None:
     if path.startswith("file:"):
         return path[len("file:") :]
     if "://" in path:
@@ -32,30 +32,30 @@ def _local(path: str) -> str | None:
     return path
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    local = _local(path)
+    local = local_path(path)
     if local is not None:
         return os.path.exists(local)
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return fs.exists(jpath)
 
 
 def list_versions(spark: SparkSession, target: str) -> list[int]:
     """Numbers of the complete versions under ``target``, ascending."""
-    local = _local(target)
+    local = local_path(target)
     if local is not None:
         if not os.path.isdir(local):
             return []
         names = os.listdir(local)
         done = [n for n in names if n.startswith("v=") and os.path.exists(os.path.join(local, n, COMPLETE))]
     else:
-        fs, jpath = _fs(spark, target)
+        fs, jpath = filesystem(spark, target)
         if not fs.exists(jpath):
             return []
         done = []
@@ -84,11 +84,11 @@ def write_version(df: DataFrame, target: str, version: int) -> str:
 
 def ensure_dir(spark: SparkSession, path: str) -> None:
     """Create ``path`` (and parents) if missing, so a file stream can watch it."""
-    local = _local(path)
+    local = local_path(path)
     if local is not None:
         os.makedirs(local, exist_ok=True)
         return
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     fs.mkdirs(jpath)
 
 

@@ -46,10 +46,10 @@ def landed_so_far(spark: SparkSession, out: str) -> DataFrame | None:
 
 
 def _batch_dirs(spark: SparkSession, out: str) -> list[str]:
-    local = sinks._local(out)
+    local = sinks.local_path(out)
     if local is not None:
         return [os.path.join(out, n) for n in sorted(os.listdir(local)) if n.startswith("land_seq=")]
-    fs, jpath = sinks._fs(spark, out)
+    fs, jpath = sinks.filesystem(spark, out)
     return [st.getPath().toString() for st in fs.listStatus(jpath) if st.getPath().getName().startswith("land_seq=")]
 
 

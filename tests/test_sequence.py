@@ -114,3 +114,13 @@ def test_neighbors_across_many_small_batches(spark):
         test_with_position_global_and_grouped(spark)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_range_partitioning_splits_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    pdf = _rows(seed=2, n=2000)  # key 1 holds about 60% of the rows
+    df = _to_spark(spark, pdf)
+    ranged = sequence._range(df, [F.col("k"), F.col("ts"), F.col("seq")], 8)
+    parts = ranged.filter(F.col("k") == 1).select(F.spark_partition_id().alias("p")).distinct().count()
+    assert parts > 1

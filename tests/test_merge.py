@@ -132,3 +132,10 @@ def test_keyed_log_laws(spark, sf0001):
         g = g.sort_values("offset")
         assert g["offset"].tolist() == list(range(len(g)))
         assert g["id"].is_monotonic_increasing
+
+
+def test_unknown_operation_codes_are_upserts(spark):
+    # 'x' is an invented operation code.
+    row = _one(spark, [(1, "x", 10, 0, {"name": "kept"})])
+    assert row.cdc_operation == "x" and row.name == "kept"
+    assert _one(spark, [(1, "c", 10, 0), (1, "x", 20, 1), (1, "d", 30, 2)]) is None

@@ -6,8 +6,10 @@ Two sets of s and t shingles that reach the threshold differ in at most
 document is indexed by the content of each of its segments and, for a few
 segments, by the content with any one shingle left out.  To find its partners
 it needs to look up only as many of these as the bound asks for, and takes
-those that cost least: well-filled segments, which few documents share by
-chance.  Every pair found this way is then compared exactly.
+those that cost least: segments with several shingles that are not common in
+the corpus, which few documents share by chance.  What is common is estimated
+from a sample; it changes the cost, never the result.  Every pair found this
+way is then compared exactly.
 
 Within one index entry each document is compared with a single member first.
 Only members that are still in different groups are compared with each other
@@ -16,10 +18,11 @@ afterwards, so a family of many near copies costs one comparison per copy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +38,10 @@ SEGMENTS = BANDS // 4
 HELD = 1 << 18
 #: Segments that are also indexed with one shingle left out.
 OPENED = 3
+#: Shingles in at least COMMON of about SAMPLED documents are common; so many are kept at most.
+SAMPLED, COMMON, MOST_COMMON = 10_000, 4, 200_000
+#: Bits of the filter that keeps most documents without a candidate out of the comparison.
+FILTER_BITS = 1 << 23
 
 _MEMBER = pa.schema([("entry", pa.int64()), ("id", pa.int64()), ("seeks", pa.bool_())])
 _SHARED = "entry bigint, id bigint, seeks boolean, hub bigint"
@@ -52,7 +59,27 @@ def set_marks(text):
     return marks(text)
 
 
-def entries(ids: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, band: np.ndarray, indexed: bool) -> pa.RecordBatch:
+def common_shingles(docs: DataFrame) -> Broadcast:
+    """The hashes of shingles that many documents share, sorted."""
+
+    @F.arrow_udf("array<bigint>")
+    def hashes(texts: pa.Array) -> pa.Array:
+        return pa.array([found.view(np.int64) for found in shingle_sets(texts)], pa.list_(pa.int64()))
+
+    share = min(1.0, SAMPLED / max(1, docs.count()))
+    counted = docs.sample(share, seed=5).select(F.explode(hashes("text")).alias("shingle")).groupBy("shingle").count()
+    found = counted.where(F.col("count") >= COMMON).orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).toArrow()["shingle"]
+    return docs.sparkSession.sparkContext.broadcast(np.sort(found.to_numpy().view(np.uint64)))
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values stand in a sorted array."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def entries(ids: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, band: np.ndarray, indexed: bool, common: np.ndarray) -> pa.RecordBatch:
     """The index entries of some sets (sorted, one after the other) within the given bands.
 
     ``indexed`` sets can be found under all their segments; others only look
@@ -77,7 +104,8 @@ def entries(ids: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, band: np.n
 
     opened = np.flatnonzero((number < OPENED) & (filled > 0))
     unit_owner = np.concatenate([owner_of, owner_of[opened]])
-    worth = np.concatenate([2 * filled, 2 * filled[opened] - 3])
+    rare = np.bincount(at[~_among(shingles, common)], minlength=len(filled))
+    worth = np.concatenate([2 * rare, 2 * rare[opened] - 3])
     order = np.lexsort((-worth, unit_owner))
     begin = np.searchsorted(unit_owner[order], np.arange(len(sizes)))
     chosen = np.zeros(len(order), bool)
@@ -93,21 +121,27 @@ def entries(ids: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, band: np.n
     return pa.RecordBatch.from_arrays([pa.array(entry.view(np.int64)), pa.array(ids[who]), pa.array(seeking)], schema=_MEMBER)
 
 
-def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index(common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The entries of each document; sets of three shingles or fewer have no partner but equal ones."""
-    for batch in batches:
-        ids, at, some, held = batch.column(0).to_numpy(), 0, [], 0
-        for k, found in enumerate(shingle_sets(batch.column(1))):
-            some.append(found)
-            held += len(found)
-            if held > HELD or k == len(ids) - 1:
-                sizes = np.array([len(s) for s in some], np.int64)
-                own, flat = ids[at : at + len(some)], np.concatenate(some)
-                at, some, held = at + len(some), [], 0
-                band = np.searchsorted(BANDS, sizes)
-                for fit, shift in ((sizes > 3, 0), ((sizes > 3) & (sizes * 5 // 4 > BANDS[band]), 1)):
-                    if fit.any():
-                        yield entries(own[fit], sizes[fit], flat[np.repeat(fit, sizes)], band[fit] + shift, not shift)
+
+    def together(ids: np.ndarray, some: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        sizes, flat = np.array([len(s) for s in some], np.int64), np.concatenate(some)
+        band = np.searchsorted(BANDS, sizes)
+        for fit, shift in ((sizes > 3, 0), ((sizes > 3) & (sizes * 5 // 4 > BANDS[band]), 1)):
+            if fit.any():
+                yield entries(ids[fit], sizes[fit], flat[np.repeat(fit, sizes)], band[fit] + shift, not shift, common.value)
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, at, some, held = batch.column(0).to_numpy(), 0, [], 0
+            for found in shingle_sets(batch.column(1)):
+                some.append(found)
+                held += len(found)
+                if held > HELD or at + len(some) == len(ids):
+                    yield from together(ids[at : at + len(some)], some)
+                    at, some, held = at + len(some), [], 0
+
+    return index
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,10 +186,24 @@ def overlap(left, right):
     return enough(left, right)
 
 
+def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with one of the ids.
+
+    A bit table of fixed size drops most other documents before any text is
+    shuffled; the join that follows is exact.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bits = ids.select(F.floor(bit / 64).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {FILTER_BITS}) % 64 as int))").alias("bit"))
+    bits = bits.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    passed = docs.join(F.broadcast(bits), F.floor(bit / 64) == F.col("word"))
+    passed = passed.where(f"getbit(bits, cast(pmod(xxhash64(id), {FILTER_BITS}) % 64 as int)) = 1")
+    return passed.select(docs.columns).join(ids, "id", "left_semi")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of ids whose texts overlap enough."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    texts = stored(docs.join(ids, "id", "left_semi"), "texts")
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ids")
+    texts = stored(_only(docs, ids), "texts")
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
     return both.where(overlap("left", "right")).select("a", "b")
 
@@ -172,29 +220,29 @@ def link_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").alias("id"), "text")
     known = docs.where("id is not null")
     marks = stored(docs.select("id", set_marks("text").alias("m")).select("id", "m.*"), "shingle-sets")
-    same = marks.where("n > 0 and id is not null").groupBy("n", "mark", "check").agg(F.min("id").alias("first"))
-    firsts = stored(marks.where("n > 0 and id is not null").join(same, ["n", "mark", "check"]).select("id", "n", "first").distinct(), "equal-sets")
+    worded = marks.where("n > 0 and id is not null")
+    same = worded.groupBy("n", "mark", "check").agg(F.min("id").alias("first"))
+    firsts = stored(worded.join(same, ["n", "mark", "check"]).select("id", "n", "first"), "equal-sets")
 
-    index = known.mapInArrow(_index, "entry bigint, id bigint, seeks boolean")
+    index = known.mapInArrow(_index(common_shingles(known)), "entry bigint, id bigint, seeks boolean")
     index = index.repartition("entry").sortWithinPartitions("entry", F.desc("seeks"), "id")
-    shared = index.mapInArrow(_shared, _SHARED)
-    shared = shared.join(firsts, "id").select("entry", "seeks", "hub", "n", F.col("first").alias("a"))
-    hubs = firsts.select(F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("first").alias("b"))
-    shared = stored(shared.join(hubs, "hub").select("entry", "seeks", "n", "a", "hub_n", "b"), "shared-entries")
+    shared = stored(index.mapInArrow(_shared, _SHARED), "shared-entries")
 
-    close = "a <> b and 5 * least(n, hub_n) >= 4 * greatest(n, hub_n)"
+    close = "a <> b and 5 * least(n, other_n) >= 4 * greatest(n, other_n)"
     in_order = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    tried = stored(shared.where(close).select(*in_order).distinct(), "pairs")
+    pairs = shared.where("id <> hub").select("id", "hub").distinct()
+    pairs = pairs.join(firsts.toDF("id", "n", "a"), "id").join(firsts.toDF("hub", "other_n", "b"), "hub")
+    tried = stored(pairs.where(close).select(*in_order).distinct(), "pairs")
     links = stored(_verified(tried, known), "links")
-    groups = stored(components(links), "groups")
 
-    members = shared.select("entry", "seeks", "n", F.col("a").alias("id")).distinct().join(groups, "id", "left")
-    members = members.withColumn("component", F.coalesce("component", "id"))
+    groups = firsts.join(components(links).toDF("first", "component"), "first", "left")
+    groups = groups.select("id", "n", "first", F.coalesce("component", "first").alias("component"))
+    members = shared.select("entry", "id", "seeks").join(groups, "id").drop("id")
     split = members.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = stored(members.join(split, "entry", "left_semi"), "open-entries")
-    others = members.select("entry", F.col("id").alias("b"), F.col("n").alias("hub_n"), F.col("component").alias("other"))
+    members = stored(members.join(split.select("entry"), "entry", "left_semi").distinct(), "open-entries")
+    others = members.select("entry", F.col("first").alias("b"), F.col("n").alias("other_n"), F.col("component").alias("other"))
     apart = (F.col("component") != F.col("other")) & F.expr(close)
-    pairs = members.where("seeks").withColumnRenamed("id", "a").join(others, "entry").where(apart).select(*in_order).distinct()
+    pairs = members.where("seeks").withColumnRenamed("first", "a").join(others, "entry").where(apart).select(*in_order).distinct()
     more = _verified(stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs"), known)
 
     equal = firsts.select(F.col("id").alias("a"), F.col("first").alias("b")).where("a <> b")

@@ -9,7 +9,8 @@ distance has become a Hamming distance.
 
 A fingerprint samples the walk at fixed steps, as many in each doubling of the
 length, so texts of any length are read to their end and compared evenly.
-Each sampled character becomes one hexadecimal digit.  Near copies are found
+Each sampled character becomes one hexadecimal digit, or a dot where the text
+has ended.  Near copies are found
 by bands of digits and then verified by the likeness of whole fingerprints.
 """
 
@@ -53,6 +54,8 @@ def _moves() -> np.ndarray:
 
 
 _MOVES = _moves()
+_DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)[(mix(np.arange(_CODES, dtype=np.uint64) + np.uint64(7)) & np.uint64(15)).astype(np.int64)]
+_DIGITS = np.where(np.arange(_CODES) == 0, ord("."), _DIGITS).astype(np.uint8)
 
 
 def _walk(texts: list[str]) -> list[str]:
@@ -76,9 +79,7 @@ def _walk(texts: list[str]) -> list[str]:
                 step += 1
             if k < SAMPLES:
                 seen[k] = codes.take(now)
-        marks = (mix(seen.T.astype(np.uint64) + np.uint64(7)) & np.uint64(15)).astype(np.uint8)
-        marks = np.frombuffer(b"0123456789abcdef", np.uint8)[marks]
-        for k, row in enumerate(marks):
+        for k, row in enumerate(_DIGITS[seen.T]):
             digits[k].append(row.tobytes())
         level += 1
         going = np.flatnonzero(now < ends[:active])
@@ -108,26 +109,26 @@ def fingerprint(text: Column | str) -> Column:
 def likeness(left: Column | str, right: Column | str) -> Column:
     """The share of the walk on which two fingerprints agree, from 0 to 1.
 
-    Each doubling counts by its length.  Two empty fingerprints are alike.
+    Each doubling counts by its length, and only up to the end of the longer
+    text.  Two empty fingerprints are alike.
     """
 
     @F.arrow_udf("double")
     def share(a: pa.Array, b: pa.Array) -> pa.Array:
-        found = []
-        for x, y in zip(a.to_pylist(), b.to_pylist()):
-            x, y = (np.frombuffer((s or "").encode(), np.uint8) for s in (x, y))
-            levels, both = max(len(x), len(y)) // SAMPLES, min(len(x), len(y))
-            if not levels:
-                found.append(1.0)
-                continue
-            weight = np.maximum(1.0, 2.0 ** np.arange(-1, levels - 1))
-            agree = (x[:both] == y[:both]).reshape(-1, SAMPLES).mean(axis=1)
-            found.append(float(weight[: len(agree)] @ agree / weight.sum()))
-        return pa.array(found, pa.float64())
+        return pa.array([alike(x or "", y or "") for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
 
     return share(left, right)
 
 
+def alike(left: str, right: str) -> float:
+    if left == right:
+        return 1.0
+    size = max(len(left), len(right))
+    x, y = (np.frombuffer(side.ljust(size, ".").encode(), np.uint8) for side in (left, right))
+    weight = np.repeat(np.maximum(1.0, 2.0 ** np.arange(-1, size // SAMPLES - 1)), SAMPLES) * ((x != 46) | (y != 46))
+    return float(weight[x == y].sum() / weight.sum())
+
+
 def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
     """Group documents by fingerprints that are alike.
 

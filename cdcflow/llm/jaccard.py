@@ -9,7 +9,9 @@ it needs to look up only as many of these as the bound asks for, and takes
 those that cost least: segments with several shingles that are not common in
 the corpus, which few documents share by chance.  What is common is estimated
 from a sample; it changes the cost, never the result.  Every pair found this
-way is then compared exactly.
+way is then compared exactly, unless sketches of both sets already tell them
+apart: bit k of a sketch says whether an odd number of shingles falls on it, so
+two sets differ in at least as many shingles as their sketches in bits.
 
 Within one index entry each document is compared with a single member first.
 Only members that are still in different groups are compared with each other
@@ -38,6 +40,8 @@ SEGMENTS = BANDS // 4
 HELD = 1 << 18
 #: Segments that are also indexed with one shingle left out.
 OPENED = 3
+#: Bits of a set's sketch.
+SKETCH = 512
 #: Shingles in at least COMMON of about SAMPLED documents are common; so many are kept at most.
 SAMPLED, COMMON, MOST_COMMON = 10_000, 4, 200_000
 #: Bits of the filter that keeps most documents without a candidate out of the comparison.
@@ -48,17 +52,26 @@ _SHARED = "entry bigint, id bigint, seeks boolean, hub bigint"
 
 
 def set_marks(text):
-    """A struct with the number of shingles of a text and two hashes of their set."""
+    """A struct with the number of shingles of a text, two hashes of their set, and its sketch."""
 
-    @F.arrow_udf("n bigint, mark bigint, check bigint")
+    @F.arrow_udf("n bigint, mark bigint, check bigint, sketch array<bigint>")
     def marks(column: pa.Array) -> pa.Array:
-        rows = [(len(s), int(mix(s).sum(dtype=np.uint64).view(np.int64)), int(mix(~s).sum(dtype=np.uint64).view(np.int64))) for s in shingle_sets(column)]
-        n, mark, check = np.array(rows, np.int64).reshape(-1, 3).T
-        return pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(x)) for x in (n, mark, check)], ["n", "mark", "check"])
+        rows, sketches = [], [np.zeros(0, np.uint8)]
+        for found in shingle_sets(column):
+            rows.append((len(found), int(mix(found).sum(dtype=np.uint64).view(np.int64)), int(mix(~found).sum(dtype=np.uint64).view(np.int64))))
+            odd = np.bincount((found & np.uint64(SKETCH - 1)).astype(np.int64), minlength=SKETCH) & 1
+            sketches.append(np.packbits(odd.astype(np.uint8)))
+        columns = [pa.array(np.ascontiguousarray(x)) for x in np.array(rows, np.int64).reshape(-1, 3).T]
+        sketch = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(sketches).view(np.int64)), SKETCH // 64).cast(pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays([*columns, sketch], ["n", "mark", "check", "sketch"])
 
     return marks(text)
 
 
+#: Whether two different sets may overlap enough, by their sizes and sketches.
+CLOSE = f"a <> b and 5 * least(n, other_n) >= 4 * greatest(n, other_n) and 9 * ({' + '.join(f'bit_count(sketch[{k}] ^ other_sketch[{k}])' for k in range(SKETCH // 64))}) <= n + other_n"
+
+
 def common_shingles(docs: DataFrame) -> Broadcast:
     """The hashes of shingles that many documents share, sorted."""
 
@@ -222,26 +235,27 @@ def link_documents(docs: DataFrame) -> DataFrame:
     marks = stored(docs.select("id", set_marks("text").alias("m")).select("id", "m.*"), "shingle-sets")
     worded = marks.where("n > 0 and id is not null")
     same = worded.groupBy("n", "mark", "check").agg(F.min("id").alias("first"))
-    firsts = stored(worded.join(same, ["n", "mark", "check"]).select("id", "n", "first"), "equal-sets")
+    firsts = stored(worded.join(same, ["n", "mark", "check"]).select("id", "n", "first", "sketch"), "equal-sets")
 
     index = known.mapInArrow(_index(common_shingles(known)), "entry bigint, id bigint, seeks boolean")
     index = index.repartition("entry").sortWithinPartitions("entry", F.desc("seeks"), "id")
     shared = stored(index.mapInArrow(_shared, _SHARED), "shared-entries")
 
-    close = "a <> b and 5 * least(n, other_n) >= 4 * greatest(n, other_n)"
     in_order = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     pairs = shared.where("id <> hub").select("id", "hub").distinct()
-    pairs = pairs.join(firsts.toDF("id", "n", "a"), "id").join(firsts.toDF("hub", "other_n", "b"), "hub")
-    tried = stored(pairs.where(close).select(*in_order).distinct(), "pairs")
+    pairs = pairs.join(firsts.toDF("id", "n", "a", "sketch"), "id").join(firsts.toDF("hub", "other_n", "b", "other_sketch"), "hub")
+    tried = stored(pairs.where(CLOSE).select(*in_order).distinct(), "pairs")
     links = stored(_verified(tried, known), "links")
 
     groups = firsts.join(components(links).toDF("first", "component"), "first", "left")
-    groups = groups.select("id", "n", "first", F.coalesce("component", "first").alias("component"))
-    members = shared.select("entry", "id", "seeks").join(groups, "id").drop("id")
+    groups = stored(groups.select("id", "n", "first", "sketch", F.coalesce("component", "first").alias("component")), "groups")
+    members = shared.select("entry", "id", "seeks").join(groups.select("id", "first", "component"), "id").drop("id").distinct()
     split = members.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = stored(members.join(split.select("entry"), "entry", "left_semi").distinct(), "open-entries")
-    others = members.select("entry", F.col("first").alias("b"), F.col("n").alias("other_n"), F.col("component").alias("other"))
-    apart = (F.col("component") != F.col("other")) & F.expr(close)
+    members = members.join(split.select("entry"), "entry", "left_semi")
+    members = members.join(groups.where("id = first").select("first", "n", "sketch"), "first")
+    members = stored(members.select("entry", "seeks", "first", "component", "n", "sketch"), "open-entries")
+    others = members.drop("seeks").toDF("entry", "b", "other", "other_n", "other_sketch")
+    apart = (F.col("component") != F.col("other")) & F.expr(CLOSE)
     pairs = members.where("seeks").withColumnRenamed("first", "a").join(others, "entry").where(apart).select(*in_order).distinct()
     more = _verified(stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs"), known)
 

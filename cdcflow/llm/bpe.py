@@ -16,42 +16,43 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-COMMON, SAMPLED = 300_000, 20_000
+COMMON, SAMPLED = 600_000, 20_000
 
 #: Texts in which white space follows white space or ends the text are cut by the second pattern.
 _UNEVEN, _BEFORE_WORD = re.compile(r"\s\s|\s\Z"), re.compile(r"(?= \S)")
-_STOP = re.compile(r"(?<=[A-Za-z])([,.]) ")
 
 
 def split_words(text: str) -> list[str]:
     """Cut a text into words that a byte-level BPE encodes one by one.
 
-    A word stands for itself and the space before it.  Other pieces are marked
-    by their first character: a space for the first piece of a text, a line
-    feed for a word that starts a line, a unit separator for a comma or full
-    stop after a letter.  ``spelled`` gives the characters of a piece.
+    A piece stands for itself and the space before it, unless it begins with a
+    line feed, or with a space, as the first piece of a text does, which has
+    none before it.  ``spelled`` gives the characters of a piece.
     """
     if _UNEVEN.search(text):
         first, *rest = _BEFORE_WORD.split(text)
         return [" " + first, *(word[1:] for word in rest)]
-    pieces = _STOP.sub(" \x1f\\1 ", text.replace("\n", " \n")).split(" ")
+    pieces = text.replace("\n", " \n").split(" ")
     pieces[0] = " " + pieces[0]
     return pieces
 
 
 def spelled(piece: str) -> str:
-    return piece if piece[0] == "\n" else piece[1:] if piece[0] in " \x1f" else " " + piece
+    return piece if piece[0] == "\n" else piece[1:] if piece[0] == " " else " " + piece
 
 
 @lru_cache(2)
@@ -92,18 +93,29 @@ def _encode(definition: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return encode
 
 
-def common_words(docs: DataFrame, definition: Broadcast, most: int = COMMON, sampled: int = SAMPLED) -> Broadcast:
-    """The ids of the words that are most frequent in about ``sampled`` documents."""
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in a batch of texts."""
+    for batch in batches:
+        found = Counter(chain.from_iterable(map(split_words, batch.column("text").to_pylist())))
+        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "times"])
 
-    @F.arrow_udf("array<string>")
-    def pieces(texts: pa.Array) -> pa.Array:
-        return pa.array([split_words(text) for text in texts.to_pylist()], pa.list_(pa.string()))
 
+class Words(dict):
+    """The ids of common words; ``rare`` has those of the other words of the text at hand."""
+
+    rare: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        return self.rare[word]
+
+
+def common_words(docs: DataFrame, definition: Broadcast, most: int = COMMON, sampled: int = SAMPLED) -> Broadcast:
+    """The ids of the words that are most frequent in about ``sampled`` documents."""
     share = min(1.0, sampled / max(1, docs.count()))
-    words = docs.sample(share, seed=7).select(F.explode(pieces("text")).alias("word"))
-    words = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).select("word")
-    table = words.mapInArrow(_encode(definition), "word string, code binary").toArrow()
-    return docs.sparkSession.sparkContext.broadcast(dict(zip(table["word"].to_pylist(), table["code"].to_pylist())))
+    words = docs.sample(share, seed=7).select("text").mapInArrow(_counted, "word string, times bigint")
+    words = words.groupBy("word").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "word").limit(most).select("word")
+    table = words.repartition("word").mapInArrow(_encode(definition), "word string, code binary").toArrow()
+    return docs.sparkSession.sparkContext.broadcast(Words(zip(table["word"].to_pylist(), table["code"].to_pylist())))
 
 
 def encode(docs: DataFrame, path: str) -> DataFrame:
@@ -120,7 +132,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     @F.arrow_udf("array<string>")
     def rare_words(texts: pa.Array) -> pa.Array:
         known = common.value
-        return pa.array([list({piece for piece in split_words(text) if piece not in known}) for text in texts.to_pylist()], pa.list_(pa.string()))
+        return pa.array([[piece for piece in set(split_words(text)) if piece not in known] for text in texts.to_pylist()], pa.list_(pa.string()))
 
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
@@ -132,9 +144,8 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
         unpack, known = zstandard.ZstdDecompressor(), common.value
         ids, ends = [], [0]
         for text, *found in zip(packed.to_pylist(), words.to_pylist(), codes.to_pylist()):
-            rare = dict(zip(*found)) if found[0] else {}
-            pieces = split_words(unpack.decompress(text).decode())
-            ids.append(b"".join([known[piece] if piece in known else rare[piece] for piece in pieces]))
+            known.rare = dict(zip(*found)) if found[0] else {}
+            ids.append(b"".join(map(known.__getitem__, split_words(unpack.decompress(text).decode()))))
             ends.append(ends[-1] + len(ids[-1]) // 4)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
@@ -151,14 +162,20 @@ def decoded(ids: Column | str, definition: Broadcast) -> Column:
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        pieces = vocabulary(definition.value)
-        return pa.array([b"".join([pieces[i] for i in row]).decode("utf-8", "replace") for row in column.to_pylist()], pa.string())
+        pieces = vocabulary(definition.value).take(column.flatten())
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(column.value_lengths(), 0).to_numpy())])
+        ends = np.frombuffer(pieces.buffers()[1], np.int64)[: len(pieces) + 1][ends] if len(pieces) else np.zeros(len(ends), np.int64)
+        whole = pa.Array.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(ends), pieces.buffers()[2]])
+        try:
+            return whole.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode("utf-8", "replace") for text in whole.to_pylist()], pa.string())
 
     return decode(ids)
 
 
 @lru_cache(2)
-def vocabulary(definition: str) -> list[bytes]:
+def vocabulary(definition: str) -> pa.Array:
     """The bytes of each token id of a byte-level tokenizer.
 
     Its vocabulary spells bytes as characters: printable Latin-1 characters
@@ -169,4 +186,5 @@ def vocabulary(definition: str) -> list[bytes]:
     byte_of = {chr(byte): byte for byte in plain} | {chr(256 + k): byte for k, byte in enumerate(others)}
     made = tokenizer(definition)
     spelling = (made.id_to_token(i) or "" for i in range(max(made.get_vocab().values(), default=-1) + 1))
-    return [bytes(byte_of[c] for c in piece) if all(c in byte_of for c in piece) else piece.encode() for piece in spelling]
+    pieces = [bytes(byte_of[c] for c in piece) if all(c in byte_of for c in piece) else piece.encode() for piece in spelling]
+    return pa.array(pieces, pa.large_binary())

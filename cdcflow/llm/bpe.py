@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cdcflow.llm.store import in_small_batches
+
 COMMON, SAMPLED = 600_000, 20_000
 
 #: Texts in which white space follows white space or ends the text are cut by the second pattern.
@@ -125,7 +127,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     empty text has no ids.  Rows that share an id, or have none, each keep
     their own row.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = in_small_batches(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     definition = share_definition(docs, path)
     common = common_words(docs, definition)
 

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cdcflow.llm.store import in_small_batches
 from cdcflow.llm.words import mix, runs
 
 BINS, META_BINS = 256, 64
@@ -139,7 +140,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 6_000, max_unl
         rows = content_features(text).astype(np.float32)
         return pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1]).cast(pa.list_(pa.float32()))
 
-    rows = docs.join(F.broadcast(picked), "doc_id").select("label", "source", "lang", F.col("n_chars").cast("bigint").alias("n_chars"), content("text").alias("content")).toArrow().combine_chunks()
+    rows = in_small_batches(docs).join(F.broadcast(picked), "doc_id").select("label", "source", "lang", F.col("n_chars").cast("bigint").alias("n_chars"), content("text").alias("content")).toArrow().combine_chunks()
     column = lambda name: rows[name].combine_chunks() if rows[name].num_chunks != 1 else rows[name].chunk(0)
     seen = column("content").flatten().to_numpy().reshape(len(rows), -1) if len(rows) else np.zeros((0, BINS + 4))
     return co_train((seen.astype(float), page_features(column("source"), column("lang"), column("n_chars"))), rows["label"].to_numpy())

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.llm.components import components
-from cdcflow.llm.store import stored
+from cdcflow.llm.store import in_small_batches, stored
 from cdcflow.llm.words import mix, shingle_sets
 
 #: Largest set size of each band; a set's partners lie in its own and the two bands beside it.
@@ -37,7 +37,7 @@ BANDS = np.unique(np.cumprod(np.full(48, 1.6)).astype(np.int64) * 5)
 #: Segments of each band: about four shingles in each for the largest sets.
 SEGMENTS = BANDS // 4
 #: Documents are indexed together until they have this many shingles, which bounds memory.
-HELD = 1 << 18
+HELD = 1 << 16
 #: Segments that are also indexed with one shingle left out.
 OPENED = 3
 #: Bits of a set's sketch.
@@ -230,7 +230,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     without an id takes no part and gets a null component; rows that share an
     id count as one document with several texts.
     """
-    docs = docs.select(F.col("doc_id").alias("id"), "text")
+    docs = in_small_batches(docs).select(F.col("doc_id").alias("id"), "text")
     known = docs.where("id is not null")
     marks = stored(docs.select("id", set_marks("text").alias("m")).select("id", "m.*"), "shingle-sets")
     worded = marks.where("n > 0 and id is not null")

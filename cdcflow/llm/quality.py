@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.llm import trees
+from cdcflow.llm.store import in_small_batches
 from cdcflow.llm.words import WINDOW, Run, runs, windows, words
 
 #: What is counted in each text; the first five are the published statistics.
@@ -139,6 +140,6 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> trees.T
     """
     known = labels.select("doc_id", F.col("quality").cast("int").alias("label")).dropna()
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("label", statistics("text").alias("found"))
+    rows = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(known), "doc_id").select("label", statistics("text").alias("found"))
     rows = rows.where("not found.base_failed").select("label", *(f"found.{name}" for name in COUNTS)).toPandas()
     return trees.fit(features(rows[list(COUNTS)].to_numpy()), rows["label"].to_numpy(), np.array([*FEATURES.values()]))

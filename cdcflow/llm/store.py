@@ -16,3 +16,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Let the session hand Python workers at most 8 MB of texts at a time, which bounds their memory."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    return docs

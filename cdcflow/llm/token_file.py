@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdcflow.llm.bpe import share_definition, tokenizer
+from cdcflow.llm.store import in_small_batches
 
 #: Ids in a sequence; sequences in a record batch.
 LENGTH, BATCH = 2048, 256
@@ -107,7 +108,7 @@ def write_tokens(docs: DataFrame, path: str, folder: str, end: int, length: int
     """
     definition = share_definition(docs, path)
     kind = "uint16" if max([end, *tokenizer(definition.value).get_vocab().values()]) < 1 << 16 else "uint32"
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = in_small_batches(docs).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ids = ordered.select("doc_id", token_ids("text", definition, end).alias("ids"))
     index = ids.mapInArrow(_writer(folder, kind, length), "doc_id bigint, part int, file string, offset bigint, n_tokens bigint")
     index.write.parquet(f"{folder}/index")

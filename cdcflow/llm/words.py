@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in runs of about this many bytes, which bounds memory.
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 19
 
 WINDOW = 5
 

@@ -22,7 +22,7 @@ def key_change_edges(events: DataFrame, dialect: Dialect) -> DataFrame:
     return newest_per_key(edges, dialect.order).select("id", "next_id")
 
 
-def resolve_key_chains(events: DataFrame, dialect: Dialect, max_steps: int = 1_000_000) -> DataFrame:
+def resolve_key_chains(events: DataFrame, dialect: Dialect) -> DataFrame:
     """``id, final_id, hops`` for every key with an outgoing edge.
 
     Chains are extended one edge per step with a join of the unfinished chains
@@ -39,7 +39,7 @@ def resolve_key_chains(events: DataFrame, dialect: Dialect, max_steps: int = 1_0
         F.array(F.col("id"), F.col("next_id")).alias("path"),
     )
     done = None
-    for _ in range(max_steps):
+    while True:
         step = frontier.join(edges.withColumnRenamed("id", "cur"), "cur", "left")
         extend = F.col("next_id").isNotNull() & ~F.array_contains(F.col("path"), F.col("next_id"))
         step = step.withColumn("_go", extend).checkpoint(eager=True)

@@ -18,11 +18,6 @@ from cdcflow.functions.envelope import KEY_RECORD_SCHEMA, METADATA_SCHEMA, as_in
 ROUTE_PREFIX = "CDC_"  # naming rule for topics without an explicit route
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger tables join normally."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def qualified_name(topic: Column) -> Column:
     """The topic without its first dot-separated part; null when it has no dot."""
     return F.when(F.instr(topic, ".") > 0, F.expr("substring(topic, instr(topic, '.') + 1)"))
@@ -56,12 +51,11 @@ def naming_rule(topic: Column) -> Column:
 def route_topics(records: DataFrame, routes: DataFrame) -> DataFrame:
     """Each topic with its landing table (explicit map first, naming rule otherwise) and record count.
 
-    Counting happens before the join, so the join sees one row per topic; the
-    route map is broadcast after its size is checked.
+    Counting happens before the join, so the join sees one row per topic.
     """
     counts = records.groupBy("topic").agg(F.count(F.lit(1)).alias("records"))
     mapped = routes.select("topic", F.col("table_name").alias("_mapped"), F.lit(True).alias("_listed"))
-    j = counts.join(broadcast_if_small(mapped), "topic", "left")
+    j = counts.join(mapped, "topic", "left")
     table = F.when(F.col("_listed"), F.col("_mapped")).otherwise(naming_rule(F.col("topic")))
     return j.select("topic", table.alias("table_name"), "records")
 
@@ -98,7 +92,7 @@ def to_landing_rows(records: DataFrame, routes: DataFrame) -> DataFrame:
     """Routed, non-tombstone records in landing shape, with typed metadata columns."""
     listed = routes.filter(F.col("table_name").isNotNull()).select("topic", "table_name")
     live = records.filter(F.col("value").isNotNull())
-    routed = live.join(broadcast_if_small(listed), "topic")
+    routed = live.join(listed, "topic")
     key_text = F.col("key").cast("string")
     parsed_key = parse_json(key_text, KEY_RECORD_SCHEMA)
     key_ok = key_text.isNotNull() & parses(parsed_key)
@@ -140,12 +134,12 @@ def land_new_records(records: DataFrame, routes: DataFrame, landings: Sequence[D
 
     Landed positions are first narrowed to offsets at or above the smallest
     retained offset of their topic partition (a table with one row per topic
-    partition, broadcast after a size check), then anti-joined on
+    partition), then anti-joined on
     ``(topic, partition, offset)``.
     """
     rows = to_landing_rows(records, routes)
     floor = records.groupBy("topic", "partition").agg(F.min("offset").alias("_min_offset"))
-    landed = landed_positions(landings).join(broadcast_if_small(floor), ["topic", "partition"])
+    landed = landed_positions(landings).join(floor, ["topic", "partition"])
     landed = landed.filter(F.col("offset") >= F.col("_min_offset")).select("topic", "partition", "offset").distinct()
     return rows.join(landed, ["topic", "partition", "offset"], "left_anti").select(*rows.columns)
 
@@ -153,7 +147,7 @@ def land_new_records(records: DataFrame, routes: DataFrame, landings: Sequence[D
 def consumer_lag(records: DataFrame, routes: DataFrame, landings: Sequence[DataFrame]) -> DataFrame:
     """Per landed topic partition: newest retained offset, newest landed offset, records pending."""
     listed = routes.filter(F.col("table_name").isNotNull()).select("topic")
-    recs = records.join(broadcast_if_small(listed), "topic", "left_semi")
+    recs = records.join(listed, "topic", "left_semi")
     latest = recs.groupBy("topic", "partition").agg(F.max("offset").alias("latest_offset"))
     landed = landed_positions(landings).groupBy("topic", "partition").agg(F.max("offset").alias("landed_offset"))
     marks = latest.join(landed, ["topic", "partition"], "left")

@@ -23,7 +23,6 @@ def exact_rank_value(
     value: str,
     rank: str = "lower_median",
     buckets: int = 4096,
-    max_passes: int = 16,
 ) -> DataFrame:
     """Per group, the value of rank k among the non-null integer values of ``value``.
 
@@ -41,9 +40,7 @@ def exact_rank_value(
     else:
         raise ValueError(rank)
     state = stats.select(*groups, "_lo", "_hi", k.cast("bigint").alias("_k")).checkpoint(eager=True)
-    for _ in range(max_passes):
-        if state.filter(F.col("_lo") < F.col("_hi")).isEmpty():
-            break
+    while not state.filter(F.col("_lo") < F.col("_hi")).isEmpty():
         span = (F.col("_hi") - F.col("_lo")).cast("decimal(20,0)") + 1
         width = F.ceil(span / buckets).cast("decimal(20,0)")
         st = state.withColumn("_w", width)

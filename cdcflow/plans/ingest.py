@@ -44,7 +44,7 @@ def land_topic_records(spark: SparkSession, root: str) -> DataFrame:
     new = ingest.land_new_records(records, routes, _landings(spark, root))
     base = work_path(spark, "landed")
     sinks.write_table(new, f"{base}/rows", partition_by=["table_name"])
-    landed = spark.read.parquet(f"{base}/rows")
+    landed = spark.read.schema(new.schema).parquet(f"{base}/rows")
     positions = records.groupBy("topic", "partition").agg(F.max("offset").alias("committed_offset"))
     sinks.write_table(positions, f"{base}/positions")
     return landed.select(*new.columns)

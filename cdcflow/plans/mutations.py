@@ -18,14 +18,11 @@ SIGNUP_YEAR_FROM_MS = 1767225600000  # 2026-01-01T00:00:00Z
 SIGNUP_YEAR_TO_MS = 1798761600000  # 2027-01-01T00:00:00Z
 TOP_USERS_K = 2
 
-# Product names inserted through a literal relation, as in the demo workload.
-DEMO_PRODUCT_NAMES = [
-    "Harley Davidson Ultimate Chopper",
-    "1996 Moto Guzzi 1100i",
-    "1985 Toyota Supra",
-    "1957 Ford Thunderbird",
-    "1938 Cadillac V-16 Presidential Limousine",
-    "1982 Lamborghini Diablo",
+# Invented products that staff add by hand, with their descriptions.
+HAND_ENTERED_PRODUCTS = [
+    ("shelf bracket, 20 cm", "steel, white, two screws"),
+    ("desk lamp", "warm light, folds flat"),
+    ("linen notebook", "160 dotted pages"),
 ]
 
 
@@ -93,13 +90,9 @@ def distinct_user_emails(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inline_values(spark: SparkSession, root: str) -> DataFrame:
-    """Products inserted from a literal relation: description derived from the name, new keys."""
-    names = mutations.inline_values(spark, [(n,) for n in DEMO_PRODUCT_NAMES], ["name"])
+    """Products inserted from a literal relation: names and descriptions as given, new keys."""
+    rows = mutations.inline_values(spark, HAND_ENTERED_PRODUCTS, ["name", "description"])
     table = latest_product(spark, root)
-    staged = names.select(
-        F.monotonically_increasing_id().alias("_seq"),
-        "name",
-        F.concat(F.lit("Description for "), F.col("name")).alias("description"),
-    )
+    staged = rows.select(F.monotonically_increasing_id().alias("_seq"), "name", "description")
     created = micros_to_ntz(F.lit(INSERT_CREATED_ON_MS * 1000))
     return mutations.insert_rows(table, staged, "id", ["_seq"], {"created_on": created})

@@ -78,10 +78,7 @@ def ingest_topic_stream(spark: SparkSession, root: str) -> DataFrame:
     """Topic records landed continuously; the rows the stream appended."""
     base = work_path(spark, "ingest")
     out = run_ingest(spark, root, base)
-    landed = ingest.landed_so_far(spark, out)
-    if landed is None:
-        return spark.createDataFrame([], ingest.LANDED_SCHEMA).select(*LANDED_COLUMNS)
-    return landed.select(*LANDED_COLUMNS)
+    return ingest.landed_so_far(spark, out).select(*LANDED_COLUMNS)
 
 
 def stream_topics_to_replicas(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +116,7 @@ def end_to_end_replication(spark: SparkSession, root: str) -> DataFrame:
     new_rows = ingest_ops.land_new_records(records, routes, landings)
     landed = f"{base}/landed"
     sinks.write_table(new_rows, landed, partition_by=["table_name"])
-    appended = spark.read.parquet(landed)
+    appended = spark.read.schema(new_rows.schema).parquet(landed)
     frames, runs = [], []
     for d, landing in zip(DIALECTS, landings):
         started = time.time()

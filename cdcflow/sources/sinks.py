@@ -2,14 +2,14 @@
 
 Every job writes to a location it was given; nothing here deletes data.  A
 replica that is updated by many runs is kept as numbered versions
-(``<target>/v=<n>``): a run reads the newest complete version and writes the
+(``<target>/v=<n>-<batch>``): a run reads the newest complete version and writes the
 next one, so a job never overwrites the files it is reading, and a failed run
 leaves the previous version intact.
 """
 
 from __future__ import annotations
 
-import os
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,76 +24,77 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
-def local_path(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    if "://" in path:
-        return None
-    return path
-
-
 def filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    """The file system that Spark itself uses for a path, and the path on it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    local = local_path(path)
-    if local is not None:
-        return os.path.exists(local)
     fs, jpath = filesystem(spark, path)
     return fs.exists(jpath)
 
 
-def list_versions(spark: SparkSession, target: str) -> list[int]:
-    """Numbers of the complete versions under ``target``, ascending."""
-    local = local_path(target)
-    if local is not None:
-        if not os.path.isdir(local):
-            return []
-        names = os.listdir(local)
-        done = [n for n in names if n.startswith("v=") and os.path.exists(os.path.join(local, n, COMPLETE))]
-    else:
-        fs, jpath = filesystem(spark, target)
-        if not fs.exists(jpath):
-            return []
-        done = []
-        for st in fs.listStatus(jpath):
-            n = st.getPath().getName()
-            if n.startswith("v=") and fs.exists(st.getPath().suffix("/" + COMPLETE)):
-                done.append(n)
-    return sorted(int(n[2:]) for n in done)
-
-
-def version_path(target: str, version: int) -> str:
-    return f"{target.rstrip('/')}/v={version}"
-
-
-def latest_version(spark: SparkSession, target: str) -> int | None:
-    v = list_versions(spark, target)
-    return v[-1] if v else None
-
-
-def write_version(df: DataFrame, target: str, version: int) -> str:
-    """Write one version; Spark's committer marks it complete only on success."""
-    path = version_path(target, version)
-    df.write.mode("overwrite").parquet(path)
-    return path
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = filesystem(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    return exists(spark, f"{path.rstrip('/')}/{COMPLETE}")
+
+
+def complete_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the completely written folders under a path that begin with a prefix."""
+    if not exists(spark, path):
+        return []
+    fs, jpath = filesystem(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    return sorted(name for name in names if name.startswith(prefix) and is_complete(spark, f"{path.rstrip('/')}/{name}"))
 
 
 def ensure_dir(spark: SparkSession, path: str) -> None:
     """Create ``path`` (and parents) if missing, so a file stream can watch it."""
-    local = local_path(path)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)
-        return
     fs, jpath = filesystem(spark, path)
     fs.mkdirs(jpath)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    return exists(spark, f"{path.rstrip('/')}/{COMPLETE}")
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave to the stream of a checkpoint; a new checkpoint has a new one."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"].replace("-", "")
+
+
+def _versions(spark: SparkSession, target: str) -> list[tuple[int, str]]:
+    return sorted((int(name[2:].split("-")[0]), name) for name in complete_folders(spark, target, "v="))
+
+
+def list_versions(spark: SparkSession, target: str) -> list[int]:
+    """Numbers of the complete versions under ``target``, ascending."""
+    return [number for number, _ in _versions(spark, target)]
+
+
+def has_batch(spark: SparkSession, target: str, batch: str) -> bool:
+    """Whether a complete version holds this batch of this stream."""
+    return any(name.endswith(f"-{batch}") for _, name in _versions(spark, target))
+
+
+def read_latest(spark: SparkSession, target: str) -> DataFrame | None:
+    """The newest complete version, or None before the first."""
+    found = _versions(spark, target)
+    return spark.read.parquet(f"{target.rstrip('/')}/{found[-1][1]}") if found else None
+
+
+def write_next(df: DataFrame, target: str, batch: str) -> str:
+    """Write the version after the newest, named for the batch (stream id and number) that made it.
+
+    Spark's committer marks it complete only on success, so a failed attempt
+    is written again, and a repeated batch is recognised by its name whatever
+    other streams have written since.
+    """
+    number = max(list_versions(df.sparkSession, target), default=0) + 1
+    path = f"{target.rstrip('/')}/v={number}-{batch}"
+    df.write.mode("overwrite").parquet(path)
+    return path
 
 
 def write_keyed_log(records: DataFrame, path: str, partition_col: str = "partition", offset_col: str = "offset") -> str:

@@ -8,12 +8,13 @@ given up front, as a file stream requires.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cdcflow.sources.sinks import is_folder
+from cdcflow.sources.tables import table_path
+
 LANDING_SCHEMA = T.StructType(
     [T.StructField("record_metadata", T.StringType()), T.StructField("record_content", T.StringType())]
 )
@@ -36,10 +37,10 @@ def read_table_stream(
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    single = os.path.join(root, f"{name}.parquet")
-    if os.path.isfile(single):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    return reader.parquet(single if os.path.isdir(single) else os.path.join(root, name))
+    table = table_path(root, name)
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def landing_stream(spark: SparkSession, root: str, table: str) -> DataFrame:

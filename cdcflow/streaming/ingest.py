@@ -2,15 +2,14 @@
 
 Each micro-batch drops tombstones, routes records to their landing tables,
 skips records already landed (in the existing landing tables or an earlier
-batch) and appends the rest under ``<out>/land_seq=<batch + 1>/table_name=<t>``.
-A replayed batch finds its folder complete and writes nothing; an idle batch
-writes nothing.  ``land_seq`` lets downstream streams apply later landings
+batch) and appends the rest under ``<out>/land_seq=<n>/table_name=<t>``.
+A replayed batch finds its mark and writes nothing; an idle batch writes
+nothing.  ``land_seq`` lets downstream streams apply later landings
 after earlier ones.
 """
 
 from __future__ import annotations
 
-import os
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,42 +35,39 @@ LANDED_SCHEMA = T.StructType(
 )
 
 
-def landed_so_far(spark: SparkSession, out: str) -> DataFrame | None:
-    if not sinks.exists(spark, out):
-        return None
-    complete = [p for p in _batch_dirs(spark, out) if sinks.is_complete(spark, p)]
+def landed_so_far(spark: SparkSession, out: str) -> DataFrame:
+    """All rows that complete batches have landed."""
+    complete = [f"{out.rstrip('/')}/{name}" for name in sinks.complete_folders(spark, out, "land_seq=")]
     if not complete:
-        return None
+        return spark.createDataFrame([], LANDED_SCHEMA)
     return spark.read.schema(LANDED_SCHEMA).option("basePath", out).parquet(*complete)
 
 
-def _batch_dirs(spark: SparkSession, out: str) -> list[str]:
-    local = sinks.local_path(out)
-    if local is not None:
-        return [os.path.join(out, n) for n in sorted(os.listdir(local)) if n.startswith("land_seq=")]
-    fs, jpath = sinks.filesystem(spark, out)
-    return [st.getPath().toString() for st in fs.listStatus(jpath) if st.getPath().getName().startswith("land_seq=")]
-
-
 def land_batch(
     spark: SparkSession,
     batch: DataFrame,
     batch_id: int,
+    stream: str,
     routes: DataFrame,
     landings: Sequence[DataFrame],
     out: str,
 ) -> bool:
-    """Land one micro-batch of topic records; returns False when nothing was written."""
-    target = f"{out.rstrip('/')}/land_seq={batch_id + 1}"
-    if sinks.is_complete(spark, target):
-        return False
-    earlier = landed_so_far(spark, out)
-    known = list(landings) + ([earlier.select("record_metadata")] if earlier is not None else [])
-    new = ingest.land_new_records(batch, routes, known)
-    if new.isEmpty():
+    """Land one micro-batch of topic records; returns False when nothing was written.
+
+    A repeated batch finds its mark and does nothing; if the mark was lost, its
+    records are found among those landed.  So are those of a stream with a new
+    checkpoint that reads the topics again.
+    """
+    done = [int(name.split("=")[1]) for name in sinks.complete_folders(spark, out, "land_seq=")]
+    mark = f"{out.rstrip('/')}/_batches/{stream}-{batch_id}"
+    if sinks.exists(spark, mark):
         return False
-    new.write.mode("overwrite").partitionBy("table_name").parquet(target)
-    return True
+    new = ingest.land_new_records(batch, routes, [*landings, landed_so_far(spark, out).select("record_metadata")])
+    written = not new.isEmpty()
+    if written:
+        new.write.mode("overwrite").partitionBy("table_name").parquet(f"{out.rstrip('/')}/land_seq={max(done, default=0) + 1}")
+    sinks.ensure_dir(spark, mark)
+    return written
 
 
 def ingest_stream(
@@ -87,7 +83,7 @@ def ingest_stream(
     sinks.ensure_dir(spark, out)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        land_batch(spark, batch, batch_id, routes, landings, out)
+        land_batch(spark, batch, batch_id, sinks.stream_id(spark, checkpoint), routes, landings, out)
 
     writer = records_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "1 minute"}))

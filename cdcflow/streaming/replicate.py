@@ -1,9 +1,10 @@
 """Continuous replication: landing rows read as a stream, one merge per micro-batch.
 
 The replica is the only state.  It is stored as numbered versions
-(``<target>/v=<n>``); micro-batch ``b`` reads the newest complete version and
-writes version ``b + 1``.  A replayed batch finds its version complete and
-does nothing, a failed batch leaves the previous version intact, and the
+(``<target>/v=<n>-<stream>-<batch>``); a micro-batch reads the newest complete
+version and writes the next.  A replayed batch finds its version complete and
+does nothing, while a stream with a new checkpoint goes on from the replica as
+it stands; a failed batch leaves the previous version intact, and the
 stream's checkpoint advances only after the version is written.  A batch with
 no valid rows writes nothing.
 
@@ -43,16 +44,12 @@ def stream_events(landing_stream: DataFrame, dialect: Dialect) -> DataFrame:
     return ev.filter(F.col("reason").isNull()).withColumnRenamed("key_id", "id")
 
 
-def current_state(spark: SparkSession, target: str) -> DataFrame | None:
-    v = sinks.latest_version(spark, target)
-    return None if v is None else spark.read.parquet(sinks.version_path(target, v))
-
-
 def live_replica(spark: SparkSession, target: str, dialect: Dialect) -> DataFrame:
-    """The replica's live rows (markers hidden)."""
-    state = current_state(spark, target)
+    """The replica's live rows (markers hidden); none before the first version."""
+    state = sinks.read_latest(spark, target)
     if state is None:
-        raise ValueError(f"no replica version under {target}")
+        empty = spark.createDataFrame([], "record_metadata string, record_content string")
+        state = replica.newest_state(stream_events(empty, dialect), dialect, arrival_order(dialect))
     return replica.live_rows(state)
 
 
@@ -60,55 +57,69 @@ def merge_batch(
     spark: SparkSession,
     events: DataFrame,
     batch_id: int,
+    stream: str,
     target: str,
     dialect: Dialect,
     order: Sequence[str],
     runs: str | None = None,
 ) -> bool:
-    """Apply one micro-batch of valid events; returns False when nothing was written."""
-    version = batch_id + 1
-    if version in sinks.list_versions(spark, target):
-        return False  # replay of a batch whose version is complete
+    """Apply one micro-batch of valid events; returns False when nothing was written.
+
+    Every attempt leaves a run record: a failed one with its error, a replay
+    of an applied batch only if the first record was lost.
+    """
+    started, batch = time.time(), f"{stream}-{batch_id}"
+    if sinks.has_batch(spark, target, batch):
+        if runs and not sinks.is_complete(spark, run_path(runs, batch, "SUCCEEDED")):
+            record_run(spark, runs, dialect, batch_id, batch, started, events.count())
+        return False
     events = events.persist()  # parsed once, used by the row count and the merge
     try:
         rows_in = events.count()
         if rows_in == 0:
             return False
-        started = time.time()
-        state = current_state(spark, target)
+        state = sinks.read_latest(spark, target)
         if state is None:
             new = replica.newest_state(events, dialect, order)
         else:
             new = replica.merge_guarded(state, events, dialect, order)
-        sinks.write_version(new, target, version)
+        sinks.write_next(new, target, batch)
         if runs:
-            record_run(spark, runs, dialect, batch_id, started, rows_in)
+            record_run(spark, runs, dialect, batch_id, batch, started, rows_in)
         return True
+    except Exception as error:
+        if runs:
+            record_run(spark, runs, dialect, batch_id, batch, started, None, error)
+        raise
     finally:
         events.unpersist()
 
 
+def run_path(runs: str, batch: str, state: str) -> str:
+    return f"{runs.rstrip('/')}/run={batch}-{state.lower()}"
+
+
 def record_run(
-    spark: SparkSession, runs: str, dialect: Dialect, batch_id: int, started: float, rows_in: int
+    spark: SparkSession,
+    runs: str,
+    dialect: Dialect,
+    batch_id: int,
+    batch: str,
+    started: float,
+    rows_in: int | None,
+    error: Exception | None = None,
 ) -> None:
-    """Write one audit row per applied micro-batch (name, state, times, batch id, events read)."""
-    row = [(f"{dialect.replica_label}_stream", "SUCCEEDED", None, None, started, time.time(), batch_id, rows_in)]
+    """Write one audit row for a micro-batch (name, state, error, times, batch id, events read)."""
+    state = "FAILED" if error else "SUCCEEDED"
+    code, message = (type(error).__name__, str(error)[:2000]) if error else (None, None)
     df = spark.createDataFrame(
-        row,
+        [(f"{dialect.replica_label}_stream", state, code, message, started, time.time(), batch_id, rows_in)],
         "name string, state string, error_code string, error_message string, start double, end double, "
         "batch_id bigint, rows_in bigint",
     )
-    df = df.select(
-        "name",
-        "state",
-        "error_code",
-        "error_message",
-        F.timestamp_seconds("start").alias("scheduled_time"),
-        F.timestamp_seconds("end").alias("completed_time"),
-        "batch_id",
-        "rows_in",
-    )
-    df.write.mode("overwrite").parquet(f"{runs.rstrip('/')}/batch_id={batch_id}")
+    times = F.timestamp_seconds("start").alias("scheduled_time"), F.timestamp_seconds("end").alias("completed_time")
+    df = df.select("name", "state", "error_code", "error_message", *times, "batch_id", "rows_in")
+    df.write.mode("overwrite").parquet(run_path(runs, batch, state))
 
 
 def replicate_stream(
@@ -129,7 +140,7 @@ def replicate_stream(
     order = arrival_order(dialect)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, batch_id, target, dialect, order, runs)
+        merge_batch(spark, batch, batch_id, sinks.stream_id(spark, checkpoint), target, dialect, order, runs)
 
     writer = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "1 minute"}))

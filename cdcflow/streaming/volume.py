@@ -62,23 +62,19 @@ def volume_stream(
     spark = rows.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in sinks.list_versions(spark, target) or batch.isEmpty():
+        name = f"{sinks.stream_id(spark, checkpoint)}-{batch_id}"
+        if sinks.has_batch(spark, target, name) or batch.isEmpty():
             return
-        prev = sinks.latest_version(spark, target)
-        if prev is None:
-            new = batch
-        else:
-            old = spark.read.parquet(sinks.version_path(target, prev))
-            new = old.join(batch.select(*KEYS), KEYS, "left_anti").unionByName(batch)
-        sinks.write_version(new, target, version)
+        old = sinks.read_latest(spark, target)
+        new = batch if old is None else old.join(batch.select(*KEYS), KEYS, "left_anti").unionByName(batch)
+        sinks.write_next(new, target, name)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
 
 
 def current_volume(spark, target: str) -> DataFrame:
-    v = sinks.latest_version(spark, target)
-    if v is None:
-        raise ValueError(f"no volume version under {target}")
-    return spark.read.parquet(sinks.version_path(target, v))
+    found = sinks.read_latest(spark, target)
+    if found is None:
+        return spark.createDataFrame([], "table_name string, window_start timestamp, records bigint, max_delay_ms bigint")
+    return found

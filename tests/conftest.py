@@ -1,9 +1,8 @@
 import os
-import tempfile
 
 import pytest
 
-from cdcflow.session import local_session
+from cdcflow.session import checkpoint_root, local_session
 
 
 def data_root(sf: str) -> str:
@@ -13,9 +12,7 @@ def data_root(sf: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores=8, shuffle_partitions=8, app="cdcflow-tests")
-    if not s.sparkContext.getCheckpointDir():
-        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cdcflow-test-ck-"))
-        s.conf.set("spark.checkpoint.dir", s.sparkContext.getCheckpointDir())
+    checkpoint_root(s)
     yield s
 
 

@@ -5,7 +5,8 @@ other calls, written ``"$id"``, whose results they use.  Calls and results are
 joined by identifier within their conversation.  In the output every result
 follows its call, and every call follows the calls that it uses.  Arguments are
 checked against the tools' parameters.  Each message becomes one line of JSON
-with sorted keys and no spaces, so equal messages are equal text.
+with sorted keys and no spaces, and so do the arguments within it, which chat
+formats hold as text; equal messages are equal lines.
 
 Everything is built from Spark's own functions, and no conversation is ever
 gathered in one place: the output has one row per message and columns to sort by.

@@ -86,7 +86,8 @@ def _walk(texts: list[str]) -> list[str]:
         active = int(going[-1]) + 1 if len(going) else 0
     found = [""] * len(texts)
     for k, parts in zip(order.tolist(), digits):
-        found[k] = b"".join(parts).decode()
+        whole = b"".join(parts).decode()
+        found[k] = whole[: -(-len(whole.rstrip(".")) // SAMPLES) * SAMPLES]
     return found
 
 

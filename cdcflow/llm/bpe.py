@@ -16,10 +16,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,27 +32,32 @@ from cdcflow.llm.store import in_small_batches
 
 COMMON, SAMPLED = 600_000, 20_000
 
-#: Texts in which white space follows white space or ends the text are cut by the second pattern.
-_UNEVEN, _BEFORE_WORD = re.compile(r"\s\s|\s\Z"), re.compile(r"(?= \S)")
+_SPACES = r"[\t-\r\x1c-\x1f\x{85}\p{Z}]"
+#: White space that follows white space or ends a text.
+_UNEVEN, _BEFORE_WORD = f"{_SPACES}{_SPACES}|{_SPACES}\\z", re.compile(r"(?= \S)")
 
 
-def split_words(text: str) -> list[str]:
-    """Cut a text into words that a byte-level BPE encodes one by one.
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """Cut texts into words that a byte-level BPE encodes one by one.
 
     A piece stands for itself and the space before it, unless it begins with a
-    line feed, or with a space, as the first piece of a text does, which has
-    none before it.  ``spelled`` gives the characters of a piece.
+    line feed, or with a unit separator, as the first piece of a text does,
+    which has no space before it.  ``spelled`` gives the characters of a piece.
     """
-    if _UNEVEN.search(text):
-        first, *rest = _BEFORE_WORD.split(text)
-        return [" " + first, *(word[1:] for word in rest)]
-    pieces = text.replace("\n", " \n").split(" ")
-    pieces[0] = " " + pieces[0]
-    return pieces
+    marked = pc.binary_join_element_wise("\x1f", pc.replace_substring(texts, "\n", " \n"), "")
+    pieces = pc.split_pattern(marked, " ")
+    uneven = np.flatnonzero(pc.match_substring_regex(texts, _UNEVEN).to_numpy(zero_copy_only=False))
+    if not len(uneven):
+        return pieces
+    others = [_BEFORE_WORD.split(text) for text in texts.take(pa.array(uneven)).to_pylist()]
+    others = pa.array([["\x1f" + first, *(word[1:] for word in rest)] for first, *rest in others], pieces.type)
+    place = np.arange(len(texts))
+    place[uneven] = len(texts) + np.arange(len(uneven))
+    return pa.concat_arrays([pieces, others]).take(pa.array(place))
 
 
 def spelled(piece: str) -> str:
-    return piece if piece[0] == "\n" else piece[1:] if piece[0] == " " else " " + piece
+    return piece if piece[0] == "\n" else piece[1:] if piece[0] == "\x1f" else " " + piece
 
 
 @lru_cache(2)
@@ -67,16 +70,32 @@ def tokenizer(definition: str) -> Tokenizer:
     return made
 
 
+@lru_cache(2)
+def id_type(definition: str) -> np.dtype:
+    """The smallest integers that hold all ids of a tokenizer."""
+    return np.dtype("<u2" if max(tokenizer(definition).get_vocab().values(), default=0) < 1 << 16 else "<u4")
+
+
+def put_together(pieces: pa.ListArray, codes: pa.Array, kind: np.dtype) -> pa.ListArray:
+    """The ids of each text: those of its words, one after the other."""
+    whole = codes.cast(pa.large_binary())
+    _, ends, data = whole.buffers()
+    starts = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
+    ends = np.frombuffer(ends, np.int64)[starts + whole.offset] // kind.itemsize if len(whole) else np.zeros(len(starts), np.int64)
+    ids = np.frombuffer(data or b"", np.uint8)[: int(ends[-1]) * kind.itemsize].view(kind).astype(np.int32)
+    return pa.ListArray.from_arrays(ends.astype(np.int32), ids)
+
+
 def share_definition(docs: DataFrame, path: str) -> Broadcast:
     """Send the definition in a tokenizer's file, which only the driver needs to see, to the executors."""
     with open(path, encoding="utf-8") as file:
         return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encoded_words(definition: str, pieces: list[str]) -> list[bytes]:
-    """The ids of each piece as 32-bit little-endian integers."""
-    found = tokenizer(definition).encode_batch([spelled(piece) for piece in pieces], add_special_tokens=False)
-    return [np.array(x.ids, "<u4").tobytes() for x in found]
+def encoded_words(definition: str, words: list[str]) -> list[bytes]:
+    """The ids of each word as little-endian integers."""
+    found = tokenizer(definition).encode_batch(words, add_special_tokens=False)
+    return [np.array(x.ids, id_type(definition)).tobytes() for x in found]
 
 
 def _encode(definition: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -88,7 +107,7 @@ def _encode(definition: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Itera
             words = batch.column("word").dictionary_encode()
             pieces = words.dictionary.to_pylist()
             new = [piece for piece in pieces if piece not in last]
-            last = {piece: last[piece] for piece in pieces if piece in last} | dict(zip(new, encoded_words(definition.value, new)))
+            last = {piece: last[piece] for piece in pieces if piece in last} | dict(zip(new, encoded_words(definition.value, [spelled(piece) for piece in new])))
             codes = pa.array([last[piece] for piece in pieces], pa.binary()).take(words.indices)
             yield batch.append_column("code", codes)
 
@@ -98,17 +117,8 @@ def _encode(definition: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Itera
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word occurs in a batch of texts."""
     for batch in batches:
-        found = Counter(chain.from_iterable(map(split_words, batch.column("text").to_pylist())))
-        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "times"])
-
-
-class Words(dict):
-    """The ids of common words; ``rare`` has those of the other words of the text at hand."""
-
-    rare: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        return self.rare[word]
+        found = pc.value_counts(split_words(batch.column("text")).flatten())
+        yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "times"])
 
 
 def common_words(docs: DataFrame, definition: Broadcast, most: int = COMMON, sampled: int = SAMPLED) -> Broadcast:
@@ -117,7 +127,7 @@ def common_words(docs: DataFrame, definition: Broadcast, most: int = COMMON, sam
     words = docs.sample(share, seed=7).select("text").mapInArrow(_counted, "word string, times bigint")
     words = words.groupBy("word").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "word").limit(most).select("word")
     table = words.repartition("word").mapInArrow(_encode(definition), "word string, code binary").toArrow()
-    return docs.sparkSession.sparkContext.broadcast(Words(zip(table["word"].to_pylist(), table["code"].to_pylist())))
+    return docs.sparkSession.sparkContext.broadcast(dict(zip(table["word"].to_pylist(), table["code"].to_pylist())))
 
 
 def encode(docs: DataFrame, path: str) -> DataFrame:
@@ -133,23 +143,28 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
 
     @F.arrow_udf("array<string>")
     def rare_words(texts: pa.Array) -> pa.Array:
-        known = common.value
-        return pa.array([[piece for piece in set(split_words(text)) if piece not in known] for text in texts.to_pylist()], pa.list_(pa.string()))
+        pieces = split_words(texts)
+        words = pieces.flatten().dictionary_encode()
+        rare = np.array([piece not in common.value for piece in words.dictionary.to_pylist()], bool)
+        text = np.repeat(np.arange(len(texts)), pieces.value_lengths())
+        kinds = words.indices.to_numpy()
+        found = np.unique(text[rare[kinds]] * len(rare) + kinds[rare[kinds]]) if len(rare) else np.zeros(0, np.int64)
+        text, kinds = np.divmod(found, max(1, len(rare)))
+        return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32), words.dictionary.take(pa.array(kinds)))
 
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
-        packer = zstandard.ZstdCompressor(level=1)
+        packer = zstandard.ZstdCompressor(level=3)
         return pa.array([packer.compress(text.encode()) for text in texts.to_pylist()], pa.binary())
 
     @F.arrow_udf("array<int>")
     def assemble(packed: pa.Array, words: pa.Array, codes: pa.Array) -> pa.Array:
-        unpack, known = zstandard.ZstdDecompressor(), common.value
-        ids, ends = [], [0]
-        for text, *found in zip(packed.to_pylist(), words.to_pylist(), codes.to_pylist()):
-            known.rare = dict(zip(*found)) if found[0] else {}
-            ids.append(b"".join(map(known.__getitem__, split_words(unpack.decompress(text).decode()))))
-            ends.append(ends[-1] + len(ids[-1]) // 4)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        unpack = zstandard.ZstdDecompressor()
+        rare = dict(zip(words.flatten().to_pylist(), codes.flatten().to_pylist()))
+        pieces = split_words(pa.array([unpack.decompress(text).decode() for text in packed.to_pylist()], pa.string()))
+        words = pieces.flatten().dictionary_encode()
+        found = [common.value.get(piece) or rare.get(piece, b"") for piece in words.dictionary.to_pylist()]
+        return put_together(pieces, pa.array(found, pa.large_binary()).take(words.indices), id_type(definition.value))
 
     rare = docs.select("doc_id", F.explode(rare_words("text")).alias("word"))
     rare = rare.repartition("word").sortWithinPartitions("word").mapInArrow(_encode(definition), "doc_id bigint, word string, code binary")

@@ -14,18 +14,18 @@ kept, so a lost executor leaves no gap and nothing twice.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdcflow.llm.bpe import share_definition, tokenizer
+from cdcflow.llm.bpe import encoded_words, id_type, put_together, share_definition, tokenizer
 from cdcflow.llm.store import in_small_batches
 
 #: Ids in a sequence; sequences in a record batch.
@@ -33,7 +33,10 @@ LENGTH, BATCH = 2048, 256
 #: Words whose ids a worker keeps at most; beyond that it starts anew.
 KEPT_WORDS = 1_500_000
 
-_STOP = re.compile(r"(?<=[A-Za-z])([,.])(?= |\Z)")
+#: A comma or full stop between a letter and a space is a word of its own.
+_STOP = r"([A-Za-z])([,.] )"
+#: Stands for the end id; no text holds this word, since texts are cut at spaces.
+_END = "\n"
 _kept: dict[str, dict[str, bytes]] = {}
 
 
@@ -48,16 +51,16 @@ def token_ids(text: Column | str, definition: Broadcast, end: int) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         known = _kept.setdefault(definition.value[:64], {})
-        last = np.array([end], "<i4").tobytes()
-        rows = [_STOP.sub(r" \1", (text or "").replace("\n", " ")).split(" ") for text in texts.to_pylist()]
         if len(known) > KEPT_WORDS:
             known.clear()
-        new = list(set().union(*rows) - known.keys())
-        found = tokenizer(definition.value).encode_batch(new, add_special_tokens=False)
-        known.update((word, np.array(x.ids, "<i4").tobytes()) for word, x in zip(new, found))
-        ids = [b"".join([known[word] for word in row]) + last for row in rows]
-        ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        parted = pc.replace_substring_regex(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), _STOP, r"\1 \2")
+        pieces = pc.split_pattern(pc.binary_join_element_wise(parted, _END, " "), " ")
+        words = pieces.flatten().dictionary_encode()
+        kinds = words.dictionary.to_pylist()
+        new = [word for word in kinds if word not in known]
+        known.update(zip(new, encoded_words(definition.value, new)))
+        codes = [known[word] if word != _END else np.array([end], id_type(definition.value)).tobytes() for word in kinds]
+        return put_together(pieces, pa.array(codes, pa.large_binary()).take(words.indices), id_type(definition.value))
 
     return encode(text)
 

@@ -1,5 +1,6 @@
 import os
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -19,9 +20,9 @@ def plain():
 
 
 def test_pieces_spell_the_text():
-    for text in TEXTS:
-        pieces = bpe.split_words(text or "")
-        assert "".join(map(bpe.spelled, pieces)) == (text or "")
+    texts = [text or "" for text in TEXTS]
+    for text, pieces in zip(texts, bpe.split_words(pa.array(texts)).to_pylist()):
+        assert "".join(map(bpe.spelled, pieces)) == text
 
 
 @pytest.mark.parametrize("common", [bpe.COMMON, 5])

@@ -49,8 +49,16 @@ def replica_frame(spark: SparkSession, root: str, dialect: Dialect, keep_markers
 
 
 def guarded_replica(spark: SparkSession, root: str, dialect: Dialect) -> DataFrame:
-    """Newest event of every key over all rows, delete markers kept."""
-    return replica_frame(spark, root, dialect, keep_markers=True).select(*replica.replica_columns(dialect))
+    """Write the newest event of every key, delete markers and offsets included, and read it back.
+
+    The view ``<table>_live`` shows the written replica without its markers.
+    """
+    built = replica_frame(spark, root, dialect, keep_markers=True)
+    target = work_path(spark, f"guarded_{dialect.name}")
+    sinks.write_table(built, target)
+    written = spark.read.schema(built.schema).parquet(target)
+    views.replica_view(replica.live_rows(written), dialect).createOrReplaceTempView(f"{dialect.name}_live")
+    return written.select(*replica.replica_columns(dialect))
 
 
 def guarded_users_replica(spark: SparkSession, root: str) -> DataFrame:

@@ -139,24 +139,21 @@ def build_replica(
     return to_replica_rows(latest, dialect, clock_ms, keep_markers)
 
 
-def classify_changes(replica: DataFrame, latest: DataFrame) -> DataFrame:
-    """Label what merging ``latest`` (one event per key) would do to ``replica``.
+def merge_preview(events: DataFrame, dialect: Dialect, cutoff_ms: int) -> DataFrame:
+    """What merging the events landed from a time on would do to the replica built from earlier ones.
 
-    ``insert`` (no row, not 'd'), ``update`` (row, not 'd'), ``delete`` (row, 'd'),
-    ``discard`` (no row, 'd').  The replica side is reduced to its keys, and the
-    join is planned by Catalyst/AQE (broadcast when the runtime size allows).
+    One row per key with a later event, with that event's ``op``, ``ts_ms_cdc``
+    and ``offset``, and the ``action``: ``insert`` (no row, not 'd'), ``update``
+    (row, not 'd'), ``delete`` (row, 'd') or ``discard`` (no row, 'd').  Both
+    newest events of a key come from one aggregate over the events.
     """
-    hits = replica.select("id").withColumn("_hit", F.lit(True))
-    j = latest.join(hits, "id", "left")
-    is_del = F.col("op") == DELETE
-    has_row = F.col("_hit").isNotNull()
-    action = (
-        F.when(~is_del & ~has_row, "insert")
-        .when(~is_del & has_row, "update")
-        .when(is_del & has_row, "delete")
-        .otherwise("discard")
-    )
-    return j.withColumn("action", action).drop("_hit")
+    event = F.struct(*dialect.order, "op")
+    newest = lambda landed: F.max(F.when(landed, event))
+    landed = F.col("create_time_ms")
+    keys = events.groupBy("id").agg(newest(landed < cutoff_ms).alias("earlier"), newest(landed >= cutoff_ms).alias("later"))
+    has_row = F.coalesce(F.col("earlier.op") != DELETE, F.lit(False))
+    action = F.when(F.col("later.op") != DELETE, F.when(has_row, "update").otherwise("insert")).otherwise(F.when(has_row, "delete").otherwise("discard"))
+    return keys.where("later is not null").select("id", "later.op", "later.ts_ms_cdc", "later.offset", action.alias("action"))
 
 
 def apply_changes(

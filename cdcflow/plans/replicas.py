@@ -43,9 +43,14 @@ def backfill_product_replica(spark: SparkSession, root: str) -> DataFrame:
     return backfill_replica(spark, root, POSTGRES_PRODUCT).select(*replica.replica_columns(POSTGRES_PRODUCT))
 
 
-def replica_frame(spark: SparkSession, root: str, dialect: Dialect, keep_markers: bool = False) -> DataFrame:
-    """The replica as a lazy DataFrame (not written), for jobs that build on it."""
-    return replica.build_replica(valid_events(spark, root, dialect), dialect, keep_markers=keep_markers)
+def replica_frame(
+    spark: SparkSession, root: str, dialect: Dialect, keep_markers: bool = False, images: bool = True
+) -> DataFrame:
+    """The replica as a lazy DataFrame (not written), for jobs that build on it.
+
+    ``images=False`` leaves the data columns null, for jobs that only count rows.
+    """
+    return replica.build_replica(valid_events(spark, root, dialect, images), dialect, keep_markers=keep_markers)
 
 
 def guarded_replica(spark: SparkSession, root: str, dialect: Dialect) -> DataFrame:
@@ -118,33 +123,22 @@ def sorted_product_view(spark: SparkSession, root: str) -> DataFrame:
     return views.with_position(product_view(spark, root), "id", "row_no")
 
 
-def _split_at_cutoff(spark: SparkSession, root: str, cutoff_ms: int, dialect: Dialect = MYSQL_USERS):
-    ev = valid_events(spark, root, dialect)
-    before = ev.filter(F.col("create_time_ms") < cutoff_ms)
-    batch = ev.filter(F.col("create_time_ms") >= cutoff_ms)
-    return replica.build_replica(before, dialect), batch
-
-
 def classify_changes(spark: SparkSession, root: str, dialect: Dialect, cutoff_ms: int = CLASSIFY_CUTOFF_MS) -> DataFrame:
     """What merging events landed from ``cutoff_ms`` into the replica built from earlier ones would do."""
-    earlier, batch = _split_at_cutoff(spark, root, cutoff_ms, dialect)
-    latest = replica.newest_per_key(batch.select(*replica.event_columns(dialect)), dialect.order)
-    return replica.classify_changes(earlier, latest).select("id", "op", "action")
+    return replica.merge_preview(valid_events(spark, root, dialect, images=False), dialect, cutoff_ms)
 
 
 def classify_users_changes(spark: SparkSession, root: str) -> DataFrame:
     """What merging the late-March users events into the earlier replica would do."""
-    return classify_changes(spark, root, MYSQL_USERS)
+    return classify_changes(spark, root, MYSQL_USERS).select("id", "op", "action")
 
 
 def classify_product_changes(spark: SparkSession, root: str) -> DataFrame:
     """What merging the late-March product events into the earlier product replica would do."""
-    return classify_changes(spark, root, POSTGRES_PRODUCT)
+    return classify_changes(spark, root, POSTGRES_PRODUCT).select("id", "op", "action")
 
 
 def discarded_users_deletes(spark: SparkSession, root: str) -> DataFrame:
     """Batch deletes of keys that have no row in the earlier replica (the merge drops them)."""
-    earlier, batch = _split_at_cutoff(spark, root, CLASSIFY_CUTOFF_MS)
-    latest = replica.newest_per_key(batch.select(*replica.event_columns(MYSQL_USERS)), MYSQL_USERS.order)
-    labelled = replica.classify_changes(earlier, latest)
+    labelled = classify_changes(spark, root, MYSQL_USERS)
     return labelled.filter(F.col("action") == "discard").select("id", "ts_ms_cdc", "offset")

@@ -35,7 +35,7 @@ def count_events_by_op(spark: SparkSession, root: str) -> DataFrame:
 
 def count_replica_by_op(spark: SparkSession, root: str) -> DataFrame:
     """Live replica rows per last operation, for both replicas."""
-    return _stack([audit.replica_by_op(replica_frame(spark, root, d), d.name) for d in DIALECTS])
+    return _stack([audit.replica_by_op(replica_frame(spark, root, d, images=False), d.name) for d in DIALECTS])
 
 
 def count_events_by_source(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +52,7 @@ def operation_count_report(spark: SparkSession, root: str) -> DataFrame:
         for d in DIALECTS
     ]
     replicas = [
-        audit.count_by(replica_frame(spark, root, d), ["cdc_operation"], "events").select(
+        audit.count_by(replica_frame(spark, root, d, images=False), ["cdc_operation"], "events").select(
             F.lit(d.replica_label).alias("table_name"), "cdc_operation", "events"
         )
         for d in DIALECTS
@@ -183,7 +183,7 @@ def row_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     frames = []
     for d, dump in ((MYSQL_USERS, tables.SOURCE_USERS), (POSTGRES_PRODUCT, tables.SOURCE_PRODUCT)):
         src = audit.total_rows(tables.latest_dump(tables.read_table(spark, root, dump)), d.name, "table", "source_rows")
-        rep = audit.total_rows(replica_frame(spark, root, d), d.name, "table", "replica_rows")
+        rep = audit.total_rows(replica_frame(spark, root, d, images=False), d.name, "table", "replica_rows")
         frames.append(src.join(rep, "table"))
     out = _stack(frames)
     return out.withColumn("difference", F.col("source_rows") - F.col("replica_rows"))

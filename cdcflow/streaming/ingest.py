@@ -91,7 +91,12 @@ def ingest_stream(
 
 
 def landed_stream(spark: SparkSession, out: str, table_name: str) -> DataFrame:
-    """Rows landed by ``ingest_stream`` for one table, read as a stream."""
+    """Rows landed by ``ingest_stream`` for one table, read as a stream.
+
+    All have ``land_seq`` 1: they rank after the rows of the landing table
+    itself and, among each other, by the minute in which they arrived, however
+    the records fell into batches.
+    """
     sinks.ensure_dir(spark, out)
     s = spark.readStream.schema(LANDED_SCHEMA).option("basePath", out).parquet(out)
-    return s.filter(F.col("table_name") == table_name).select("record_metadata", "record_content", "land_seq")
+    return s.filter(F.col("table_name") == table_name).select("record_metadata", "record_content", F.lit(1).cast("bigint").alias("land_seq"))

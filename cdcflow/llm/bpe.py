@@ -14,6 +14,7 @@ up the piece of each id in the tokenizer's vocabulary, a table of fixed size.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -22,6 +23,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -36,6 +38,10 @@ _SPACES = r"[\t-\r\x1c-\x1f\x{85}\p{Z}]"
 #: White space that follows white space or ends a text.
 _UNEVEN, _BEFORE_WORD = f"{_SPACES}{_SPACES}|{_SPACES}\\z", re.compile(r"(?= \S)")
 
+#: How a byte-level BPE parts a text before it merges bytes.
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PLAIN = re.compile(r"[ \n]?[A-Za-z0-9À-ÖØ-öø-ÿ!-/:;=?@_]+")
+
 
 def split_words(texts: pa.Array) -> pa.ListArray:
     """Cut texts into words that a byte-level BPE encodes one by one.
@@ -59,6 +65,9 @@ def split_words(texts: pa.Array) -> pa.ListArray:
 def spelled(piece: str) -> str:
     return piece if piece[0] == "\n" else piece[1:] if piece[0] == "\x1f" else " " + piece
 
+#: Parts a word from its ids; no UTF-8 text has this byte.
+_MARK = b"\xff"
+
 
 @lru_cache(2)
 def tokenizer(definition: str) -> Tokenizer:
@@ -98,6 +107,30 @@ def encoded_words(definition: str, words: list[str]) -> list[bytes]:
     return [np.array(x.ids, id_type(definition)).tobytes() for x in found]
 
 
+@lru_cache(2)
+def _by_rank(definition: str) -> tiktoken.Encoding | None:
+    """The same tokenizer in a library that is several times as fast on single words.
+
+    It merges by id, so it serves only tokenizers whose merges are in the order
+    of their ids.
+    """
+    model = json.loads(definition)["model"]
+    merged = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    pieces = vocabulary(definition).to_pylist()
+    ranks = {pieces[i]: i for i in model["vocab"].values()}
+    return tiktoken.Encoding("byte-level", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def _encoded_pieces(definition: str, pieces: list[str]) -> list[bytes]:
+    """The ids of pieces; the faster library takes those of plain Latin letters, digits and marks."""
+    words, fast, kind = [spelled(piece) for piece in pieces], _by_rank(definition), id_type(definition)
+    slow = [word for word in words if not (fast and _PLAIN.fullmatch(word))]
+    known = dict(zip(slow, encoded_words(definition, slow)))
+    return [known[word] if word in known else np.array(fast.encode_ordinary(word), kind).tobytes() for word in words]
+
+
 def _encode(definition: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Add ``code`` to rows that are sorted by ``word``, encoding each distinct word once."""
 
@@ -107,7 +140,7 @@ def _encode(definition: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Itera
             words = batch.column("word").dictionary_encode()
             pieces = words.dictionary.to_pylist()
             new = [piece for piece in pieces if piece not in last]
-            last = {piece: last[piece] for piece in pieces if piece in last} | dict(zip(new, encoded_words(definition.value, [spelled(piece) for piece in new])))
+            last = {piece: last[piece] for piece in pieces if piece in last} | dict(zip(new, _encoded_pieces(definition.value, new)))
             codes = pa.array([last[piece] for piece in pieces], pa.binary()).take(words.indices)
             yield batch.append_column("code", codes)
 
@@ -158,9 +191,10 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
         return pa.array([packer.compress(text.encode()) for text in texts.to_pylist()], pa.binary())
 
     @F.arrow_udf("array<int>")
-    def assemble(packed: pa.Array, words: pa.Array, codes: pa.Array) -> pa.Array:
+    def assemble(packed: pa.Array, entries: pa.Array) -> pa.Array:
         unpack = zstandard.ZstdDecompressor()
-        rare = dict(zip(words.flatten().to_pylist(), codes.flatten().to_pylist()))
+        parts = (entry.partition(_MARK) for entry in entries.flatten().to_pylist())
+        rare = {word.decode(): code for word, _, code in parts}
         pieces = split_words(pa.array([unpack.decompress(text).decode() for text in packed.to_pylist()], pa.string()))
         words = pieces.flatten().dictionary_encode()
         found = [common.value.get(piece) or rare.get(piece, b"") for piece in words.dictionary.to_pylist()]
@@ -168,10 +202,11 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
 
     rare = docs.select("doc_id", F.explode(rare_words("text")).alias("word"))
     rare = rare.repartition("word").sortWithinPartitions("word").mapInArrow(_encode(definition), "doc_id bigint, word string, code binary")
-    rare = rare.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(F.struct("word", "code")).alias("rare"))
+    entry = F.concat(F.col("word").cast("binary"), F.lit(_MARK), "code")
+    rare = rare.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(entry).alias("rare"))
     packed = docs.select("doc_id", pack("text").alias("packed"))
     both = packed.join(rare, F.col("doc_id").eqNullSafe(F.col("key")), "left")
-    return both.select("doc_id", assemble("packed", F.col("rare.word"), F.col("rare.code")).alias("ids"))
+    return both.select("doc_id", assemble("packed", "rare").alias("ids"))
 
 
 def decoded(ids: Column | str, definition: Broadcast) -> Column:

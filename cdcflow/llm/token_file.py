@@ -59,7 +59,8 @@ def token_ids(text: Column | str, definition: Broadcast, end: int) -> Column:
         kinds = words.dictionary.to_pylist()
         new = [word for word in kinds if word not in known]
         known.update(zip(new, encoded_words(definition.value, new)))
-        codes = [known[word] if word != _END else np.array([end], id_type(definition.value)).tobytes() for word in kinds]
+        known[_END] = np.array([end], id_type(definition.value)).tobytes()
+        codes = list(map(known.__getitem__, kinds))
         return put_together(pieces, pa.array(codes, pa.large_binary()).take(words.indices), id_type(definition.value))
 
     return encode(text)

@@ -54,9 +54,9 @@ def turns(parts: DataFrame) -> DataFrame:
 
 def as_parts(weights: DataFrame, period: int = PERIOD) -> DataFrame:
     """Turn weights into whole places in a period; every source gets one at least."""
-    total = weights.agg(F.sum("weight").alias("total"))
-    share = F.coalesce(F.round(F.try_divide(F.col("weight") * period, F.col("total"))), F.lit(0))
-    return weights.join(F.broadcast(total)).select("source", F.greatest(F.lit(1), share).cast("bigint").alias("parts"))
+    total = F.sum("weight").over(Window.partitionBy(F.lit(0)))
+    share = F.coalesce(F.round(F.try_divide(F.col("weight") * period, total)), F.lit(0))
+    return weights.select("source", F.greatest(F.lit(1), share).cast("bigint").alias("parts"))
 
 
 def mix(docs: DataFrame, weights: DataFrame | None = None, block: int = BLOCK, period: int = PERIOD) -> DataFrame:

@@ -163,14 +163,14 @@ def common_words(docs: DataFrame, definition: Broadcast, most: int = COMMON, sam
     return docs.sparkSession.sparkContext.broadcast(dict(zip(table["word"].to_pylist(), table["code"].to_pylist())))
 
 
-def encode(docs: DataFrame, path: str) -> DataFrame:
-    """One row per document: ``doc_id`` and ``ids``, an array of token ids.
+def encode(docs: DataFrame, path: str, *kept: str) -> DataFrame:
+    """One row per document: ``doc_id``, the columns ``kept`` and ``ids``, an array of token ids.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  A null or
+    ``docs`` has ``doc_id`` and ``text``; columns that aren't kept are ignored.  A null or
     empty text has no ids.  Rows that share an id, or have none, each keep
     their own row.
     """
-    docs = in_small_batches(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = in_small_batches(docs).select("doc_id", *kept, F.coalesce("text", F.lit("")).alias("text"))
     definition = share_definition(docs, path)
     common = common_words(docs, definition)
 
@@ -204,9 +204,9 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     rare = rare.repartition("word").sortWithinPartitions("word").mapInArrow(_encode(definition), "doc_id bigint, word string, code binary")
     entry = F.concat(F.col("word").cast("binary"), F.lit(_MARK), "code")
     rare = rare.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(entry).alias("rare"))
-    packed = docs.select("doc_id", pack("text").alias("packed"))
+    packed = docs.select("doc_id", *kept, pack("text").alias("packed"))
     both = packed.join(rare, F.col("doc_id").eqNullSafe(F.col("key")), "left")
-    return both.select("doc_id", assemble("packed", "rare").alias("ids"))
+    return both.select("doc_id", *kept, assemble("packed", "rare").alias("ids"))
 
 
 def decoded(ids: Column | str, definition: Broadcast) -> Column:

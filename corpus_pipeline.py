@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdcflow.llm import bpe, jaccard, mixing, quality, secrets
@@ -43,10 +43,23 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return mixing.mix(docs).orderBy("place", "turn").select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Rows read from files that Spark wrote, with their ``position`` in the order of writing, from zero.
+
+    Spark reads files back in another order, but their names begin with the
+    number of the part that they hold.
+    """
+    docs = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    part = F.regexp_extract("file", r"^part-(\d+)", 1).try_cast("bigint")
+    before = Window.orderBy(part, "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = docs.groupBy("file").count().select("file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    return docs.join(F.broadcast(files), "file").withColumn("position", F.col("before") + F.col("row")).drop("file", "row", "before")
+
+
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of each document."""
+    """The token ids of each document; sorting by ``position`` gives the order of the mix."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return bpe.encode(docs, path).withColumn("n_tokens", F.size("ids"))
+    return bpe.encode(numbered(docs), path, "position").withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [

@@ -31,7 +31,7 @@ WEAK = {
 }
 #: The roles that complete a weak part of each role.
 COMPLETED_BY = {"name": ("secret",), "secret": ("name",), "place": ("secret", "name")}
-#: Texts without any of these hold no reported span.
+#: Texts without any of these hold no reported span, unless an opaque token completes an endpoint.
 HINT = r"(?i:passw|secret|token|api_?key|client_?|account_?|user_?|access_?key_?(?=id|name))|AKIA|[0-9a-f]{24}"
 
 REACH = 200
@@ -48,7 +48,8 @@ def _found(text: Column, kind: str) -> Column:
 def _spans(docs: DataFrame) -> DataFrame:
     """All matches long enough: the document's key, kind, role, start and end."""
     kinds = BASE | WEAK
-    hits = docs.where(F.col("text").rlike(HINT)).distinct()
+    text = F.col("text")
+    hits = docs.where(text.rlike(HINT) | (text.contains("://") & text.rlike(WEAK["opaque"][0]))).distinct()
     rows = hits.select(*_KEY, F.explode(F.array(*(_found(F.col("text"), kind) for kind in kinds))).alias("k"))
     rows = rows.select(*_KEY, "k.kind", F.posexplode("k.found").alias("pos", "m"))
     size = F.length("m.match")

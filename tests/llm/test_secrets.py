@@ -45,6 +45,13 @@ def test_weak_parts_need_a_part_that_completes_them(spark):
     assert kinds == [["account", "opaque"], [], [], ["access", "endpoint"], []]
 
 
+def test_an_unrelated_word_changes_no_span(spark):
+    text = f"{OPAQUE} for https://db.example.org/x"
+    found = spans(documents(spark, [text, f"{text} user", f"{text} client", OPAQUE, "https://db.example.org/x"]))
+    assert [kind for _, kind, _ in found[1]] == ["endpoint"]
+    assert found[1] == found[2] == found[3] and found[4] == found[5] == []
+
+
 def test_redaction_keeps_all_other_text(spark):
     docs = documents(spark, [f"é password={HEX} end", "clean", None, f"{KEY}{KEY}"]).withColumnRenamed("lang", "spans")
     rows = secrets.redact(docs).orderBy("doc_id")

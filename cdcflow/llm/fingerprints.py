@@ -136,7 +136,8 @@ def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
     ``prints`` has ``doc_id`` and ``fingerprint``.  Each band takes sampled
     digits from the two longest doublings that all near copies share; documents
     with an equal band are compared with the first of them, and joined if their
-    likeness is ``least`` or more.  Returns ``doc_id`` and ``copy_of``, the
+    likeness is ``least`` or more; those of a band that are still in different
+    groups are then compared with each other.  Returns ``doc_id`` and ``copy_of``, the
     smallest id of the group, for documents in groups of two or more.  Rows
     without an id or with an empty fingerprint take no part.
     """
@@ -152,8 +153,17 @@ def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
             bands.append(F.when(start >= 0, F.xxhash64(F.lit(k), levels - back, *digits)))
     members = stored(firsts.select("id", F.explode(F.array_compact(F.array(*bands))).alias("band")), "bands")
     hubs = members.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = members.join(hubs, "band").where("id <> hub").select("hub", "id").distinct()
-    both = pairs.join(firsts, "id").join(firsts.toDF("other", "hub"), "hub")
-    links = both.where(likeness("fingerprint", "other") >= least).select(F.col("id").alias("a"), F.col("hub").alias("b"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(firsts, "id").join(firsts.toDF("other", "hub"), "hub")
+        return stored(both.where(likeness("fingerprint", "other") >= least).select(F.col("id").alias("a"), F.col("hub").alias("b")), "links")
+
+    tried = stored(members.join(hubs, "band").where("id <> hub").select("hub", "id").distinct(), "pairs")
+    links = linked(tried)
+    groups = members.join(components(links), "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+    split = groups.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = stored(groups.join(split.select("band"), "band", "left_semi"), "open-bands")
+    pairs = apart.join(apart.toDF("band", "hub", "other"), "band").where("hub < id and component <> other").select("hub", "id").distinct()
+    links = links.union(linked(pairs.join(tried, ["hub", "id"], "left_anti")))
     equal = known.join(firsts.toDF("fingerprint", "first"), "fingerprint").where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     return components(links.union(equal)).toDF("doc_id", "copy_of")

@@ -32,3 +32,10 @@ def test_near_copies_meet_in_a_group(spark):
     assert sum(found.get(k + 11) == k + 1 for k in range(10)) >= 8
     assert found[21] == 1 and all(copy in (k, k - 10, 1) for k, copy in found.items())
     assert fingerprints.near_copies(made.limit(0)).count() == 0
+
+
+def test_near_copies_meet_though_the_first_of_their_bands_is_another_text(spark):
+    # Made-up fingerprints: the first two share a doubling each with the others, and so all of its bands.
+    prints = ["4" * 32 + "2" * 32 + "5" * 32, "6" * 32 + "7" * 32 + "3" * 32, "1" * 32 + "2" * 32 + "3" * 32, "0" + "1" * 31 + "2" * 32 + "3" * 32]
+    made = spark.createDataFrame(list(enumerate(prints, 1)), "doc_id bigint, fingerprint string")
+    assert sorted(map(tuple, fingerprints.near_copies(made).collect())) == [(3, 3), (4, 3)]

@@ -1,71 +1,88 @@
 """Interleave documents of several sources so that every stretch holds the target mix.
 
-Each source's documents are cut into blocks.  A source that is due k of every
-L places gets a window for each of its blocks: block j may not start before
-place j * L / k and must be placed by (j + 1) * L / k.  Placing at each step
-the open block whose window ends first keeps every source within one block of
-its target at every point, for as long as no source has run out.  The pattern
-repeats after L places, so only one period is ever worked out, and each
-document finds its place by its number within its source.
-
-Everything is built from Spark's own functions.
+The places of the mix are parted in two again and again, until each source has
+its own: of n places that a group of sources has, its first part gets n times
+its share, rounded.  So the place of any piece of a source follows from its
+number and the exact weights alone, however long the mix is.  The two lightest
+groups are parted last, so the groups above a source grow at least like
+Fibonacci numbers, and the roundings on its way add up to less than two
+pieces.  A piece is half a block: every source stays within one block of its
+target at every point, for as long as no source has run out.
+
+Everything that touches documents is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdcflow.llm.store import stored
 
-#: Documents in a block, places in a period, documents numbered by one task at a time.
+#: Documents in a block, places of which a source without a weight gets one, documents numbered by one task at a time.
 BLOCK, PERIOD, BUCKET = 16, 1000, 4096
+#: The sum of all weights as whole numbers.
+WHOLE = 10**10
+
+_ROUTE = "array<struct<own: bigint, both: bigint, first: boolean>>"
+
+
+def routes(weights: list[int]) -> list[list[tuple[int, int, bool]]]:
+    """The groups above each source, from the smallest: the part's own weight, that of both parts, and whether it is the first."""
+    found = [[] for _ in weights]
+    groups = [(weight, k, [k]) for k, weight in enumerate(weights)]
+    heapq.heapify(groups)
+    for number in range(len(weights), 2 * len(weights) - 1):
+        parts = heapq.heappop(groups), heapq.heappop(groups)
+        both = parts[0][0] + parts[1][0]
+        for part in parts:
+            for k in part[2]:
+                found[k].append((part[0], both, part is parts[0]))
+        heapq.heappush(groups, (both, number, parts[0][2] + parts[1][2]))
+    return found
+
+
+def place_of(nth: Column, route: Column | str) -> Column:
+    """The place in the mix of a source's piece, both counted from zero."""
+
+    def up(n: Column, step: Column) -> Column:
+        middle = (n.cast("decimal(19,0)") * 2 + 1).cast("decimal(20,0)") * step["both"].cast("decimal(11,0)")
+        twice = (step["own"] * 2).cast("decimal(12,0)")
+        return F.when(step["first"], F.call_function("div", middle + twice - 1, twice) - 1).otherwise(F.call_function("div", middle, twice))
+
+    return F.aggregate(route, nth.cast("bigint"), up)
 
 
 def turns(parts: DataFrame) -> DataFrame:
-    """The places of each source's blocks within one period.
+    """The places of each source's pieces within one period, for weights that are whole numbers.
 
     ``parts`` has one row per source: ``source`` and ``parts``, its number of
     places, at least one.  The result adds ``places``, an array of as many
-    places counted from zero, and ``period``, the sum of all parts.  The work
-    grows with the sources times the period, not with the documents.
+    places counted from zero, and ``period``, the sum of all parts.
     """
-    all_parts = parts.agg(F.sort_array(F.collect_list(F.struct("parts", "source"))).alias("all"), F.sum("parts").alias("period"))
-    rank = F.sequence(F.lit(1), F.size("all"))
-    due = F.col("all.parts")
-
-    def step(done: Column, place: Column) -> Column:
-        def window(k: Column) -> Column:
-            placed, share = F.element_at(done["placed"], k), F.element_at(due, k)
-            opened = (placed < share) & (F.floor(placed * F.col("period") / share) <= place)
-            return F.when(opened, F.struct(F.ceil((placed + 1) * F.col("period") / share).alias("end"), k.alias("k")))
-
-        pick = F.array_min(F.filter(F.transform(rank, window), lambda w: w.isNotNull()))["k"]
-        placed = F.transform(done["placed"], lambda n, at: n + (at + 1 == pick).cast("bigint"))
-        return F.struct(placed.alias("placed"), F.concat(done["order"], F.array(pick)).alias("order"))
-
-    start = F.struct(F.transform(due, lambda _: F.lit(0).cast("bigint")).alias("placed"), F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0).cast("bigint"), F.col("period") - 1), start, step, lambda done: done["order"])
-    placed = all_parts.where("period > 0").select("all", "period", order.alias("order"))
-    placed = placed.select("period", F.col("all.source").alias("sources"), F.posexplode("order").alias("place", "k"))
-    placed = placed.groupBy(F.element_at("sources", F.col("k")).alias("source"), "period").agg(F.sort_array(F.collect_list("place")).alias("places"))
-    return placed.select("source", F.size("places").alias("parts"), "places", "period")
+    rows = parts.select("source", "parts").collect()
+    found = routes([row["parts"] for row in rows])
+    made = parts.sparkSession.createDataFrame([(*row, route) for row, route in zip(rows, found)], f"source {parts.schema['source'].dataType.simpleString()}, parts bigint, route {_ROUTE}")
+    places = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1), lambda n: place_of(n, F.col("route")))
+    return made.select("source", "parts", places.alias("places"), F.lit(sum(row["parts"] for row in rows)).alias("period"))
 
 
-def as_parts(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """Turn weights into whole places in a period; every source gets one at least."""
-    total = F.sum("weight").over(Window.partitionBy(F.lit(0)))
-    share = F.coalesce(F.round(F.try_divide(F.col("weight") * period, total)), F.lit(0))
-    return weights.select("source", F.greatest(F.lit(1), share).cast("bigint").alias("parts"))
+def whole_weights(weights: list[float | None], period: int = PERIOD) -> list[int]:
+    """Weights as whole numbers; a source without a weight gets one place in a period."""
+    known = [max(0.0, float(weight or 0)) for weight in weights]
+    total = sum(known)
+    return [max(1, round(WHOLE * (weight / total if weight else 1 / period))) for weight in known]
 
 
 def mix(docs: DataFrame, weights: DataFrame | None = None, block: int = BLOCK, period: int = PERIOD) -> DataFrame:
-    """The documents with their ``place`` in the mix and their ``turn`` within a block.
+    """The documents with their ``place`` in the mix and their ``turn`` within a piece of half a block.
 
     Sorting by both gives the mix.  ``weights`` has ``source`` and ``weight``;
     without it, or for a source that it lacks, the weight is the square root
-    of the source's number of documents, or the smallest possible.  No document
-    is left out or repeated: a source that runs out leaves its places empty.
+    of the source's number of documents, or one place in ``period``.  A block
+    has two documents or more.  No document is left out or repeated: a source that runs out leaves its places empty.
     Documents of a source follow in an order drawn from a hash of their id and
     text.  A null source counts as a source of its own.  Columns named
     ``place`` or ``turn`` are replaced.
@@ -78,8 +95,10 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, block: int = BLOCK, p
     else:
         given = weights.select(F.col("source").alias("name"), "weight")
         weighed = sizes.join(given, F.col("source").eqNullSafe(F.col("name")), "left").select("source", F.greatest("weight", F.lit(0)).alias("weight"))
-    plan = turns(as_parts(weighed, period)).select(F.col("source").alias("name"), "parts", "places", "period")
-    plan = stored(plan.join(sizes, F.col("name").eqNullSafe(F.col("source"))).drop("source"), "turns")
+    listed = weighed.collect()
+    found = routes(whole_weights([row["weight"] for row in listed], period))
+    ways = docs.sparkSession.createDataFrame([(row["source"], route) for row, route in zip(listed, found)], f"name {docs.schema['source'].dataType.simpleString()}, route {_ROUTE}")
+    plan = stored(ways.join(sizes, F.col("name").eqNullSafe(F.col("source"))).drop("source"), "routes")
 
     bucket = F.floor((F.col("lot") / 2.0**64 + 0.5) * F.ceil(F.col("size") / BUCKET))
     rows = docs.select(F.struct("*").alias("doc"), "source", lot.alias("lot"))
@@ -94,6 +113,5 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, block: int = BLOCK, p
     rows = rows.join(counted, F.col("source").eqNullSafe(F.col("name")) & (F.col("bucket") == F.col("part"))).drop("name")
     rows = rows.join(plan, F.col("source").eqNullSafe(F.col("name")))
     at = F.col("before") + F.col("number")
-    nth = F.floor(at / block)
-    place = F.floor(nth / F.col("parts")) * F.col("period") + F.element_at("places", (nth % F.col("parts") + 1).cast("int"))
-    return rows.select("doc.*", place.alias("place"), (at % block).cast("int").alias("turn"))
+    piece = max(1, block // 2)
+    return rows.select("doc.*", place_of(F.floor(at / piece), "route").alias("place"), (at % piece).cast("int").alias("turn"))

@@ -29,6 +29,17 @@ def test_every_stretch_is_within_a_block_of_the_target(spark):
         assert all(abs(seen[s] - share * n) < 4 for s, share in (("a", 0.5), ("b", 0.3), ("c", 0.2)))
 
 
+def test_weights_that_divide_no_period_stay_on_target(spark):
+    shares, sizes = {"a": 0.55, "b": 0.24, "c": 0.2, "d": 0.01}, {"a": 2250, "b": 1000, "c": 850, "d": 60}
+    rows = [(k, "x", source) for k, source in enumerate(s for s in sizes for _ in range(sizes[s]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    weights = spark.createDataFrame(list(shares.items()), "source string, weight double")
+    found, seen = order(mixing.mix(docs, weights, block=4, period=10)), Counter()
+    for n, source in enumerate(found[:4000], 1):
+        seen[source] += 1
+        assert all(abs(seen[s] - share * n) < 4 for s, share in shares.items())
+
+
 def test_no_document_is_lost_or_repeated(spark):
     rows = [(k % 40, None if k % 5 else "t", [None, "", "a", "b"][k % 4], k) for k in range(200)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, place int")

@@ -23,6 +23,15 @@ def test_made_up_junk_scores_low(spark):
     assert scores.where((F.col("score") > 0.5) != (F.col("doc_id") <= 80)).count() <= 2
 
 
+def test_every_unlabelled_document_takes_part(spark, monkeypatch):
+    docs = spark.range(7000).selectExpr("id as doc_id", "concat('text ', id) as text", "'en' as lang", "'s' as source", "8 as n_chars")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(20)], "doc_id bigint, quality int")
+    seen = []
+    monkeypatch.setattr(classifier, "teach", lambda views, known, total: seen.extend([len(known), *total(lambda rows: np.array([float(len(rows[0]))]))]))
+    classifier.train(docs, labels)
+    assert seen == [20, 6980]
+
+
 def test_nulls_and_missing_labels(spark):
     docs = documents(spark, ODD).withColumns({"source": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("bigint")})
     none = spark.createDataFrame([], "doc_id bigint, quality int")

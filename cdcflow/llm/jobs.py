@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcflow.llm import bpe, classifier, jaccard, mixing, quality, secrets, token_file, urls
+from cdcflow.llm import bpe, classifier, jaccard, mixing, personal, quality, search, secrets, token_file, urls
+from cdcflow.llm.store import in_small_batches
 from cdcflow.session import work_path
 from cdcflow.sources.tables import read_table
 
@@ -77,3 +78,16 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     index = token_file.write_tokens(read_table(spark, folder, "documents"), path, work_path(spark, "tokens"), end=2)
     return token_file.read_tokens(index).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the plain kinds' spans, and all spans."""
+    found = in_small_batches(read_table(spark, folder, "documents")).select("doc_id", personal.spans("text").alias("spans"))
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"].isin(*personal.PLAIN))
+    return found.select("doc_id", *map(number, personal.PLAIN), F.sha2(secrets.listed(base), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))

@@ -11,6 +11,10 @@ Both are parsed once with ``from_json`` and a pruned schema.  Every leaf is
 read as text and cast afterwards, so a number written as a string (or the
 other way round) never turns a valid document into a corrupt one.  The
 embedded ``schema`` subtree is skipped by the parser unless a job asks for it.
+
+``from_json`` stops at the end of the first value and ignores what follows.  A
+document is therefore parsed as the first element of an array that an empty
+object closes: whatever follows the document spoils the array or its length.
 """
 
 from __future__ import annotations
@@ -19,9 +23,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
 _S = T.StringType()
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def text_struct(*names: str) -> T.StructType:
@@ -30,9 +33,6 @@ def text_struct(*names: str) -> T.StructType:
 
 KEY_SCHEMA = T.StructType([T.StructField("payload", text_struct("id"))])
 
-# A record key parsed on its own (as it arrives on a topic).
-KEY_RECORD_SCHEMA = T.StructType([T.StructField("payload", text_struct("id")), T.StructField("_corrupt_record", T.StringType())])
-
 METADATA_SCHEMA = T.StructType(
     [
         T.StructField("CreateTime", _S),
@@ -40,7 +40,6 @@ METADATA_SCHEMA = T.StructType(
         T.StructField("partition", _S),
         T.StructField("offset", _S),
         T.StructField("key", KEY_SCHEMA),
-        T.StructField(CORRUPT, _S),
     ]
 )
 
@@ -61,7 +60,6 @@ CONTENT_SCHEMA = T.StructType(
                 ]
             ),
         ),
-        T.StructField(CORRUPT, _S),
     ]
 )
 
@@ -78,7 +76,6 @@ CONTENT_SCHEMA_NO_IMAGES = T.StructType(
                 ]
             ),
         ),
-        T.StructField(CORRUPT, _S),
     ]
 )
 
@@ -111,19 +108,31 @@ SCHEMA_SCHEMA = T.StructType(
                 ]
             ),
         ),
-        T.StructField(CORRUPT, _S),
     ]
 )
 
 
-def parse_json(text: Column, schema: T.StructType) -> Column:
-    """``from_json`` in permissive mode; malformed text fills ``_corrupt_record``."""
-    return F.from_json(text, schema, _JSON_OPTIONS)
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """An object whose text was cut from a parsed document; null for any other value."""
+    return F.from_json(text, schema)
+
+
+def parse_document(text: Column, schema: T.StructType) -> Column:
+    """A struct of ``doc``, the parsed object, and ``json``, whether the whole text is one JSON value.
+
+    ``doc`` is null for text that isn't JSON and for values that aren't objects.
+    """
+    closed = F.concat(F.lit("["), text, F.lit(",{}]"))
+    is_value = F.size(F.from_json(closed, T.ArrayType(_S), _STRICT)) == 2
 
+    def checked(found: Column) -> Column:
+        whole = F.coalesce(F.size(found) == 2, F.lit(False))
+        # Only text that holds no object is parsed again.
+        json = F.when(whole, F.lit(True)).otherwise(F.coalesce(is_value, F.lit(False)))
+        return F.struct(F.when(whole, F.get(found, F.lit(0))).alias("doc"), json.alias("json"))
 
-def parses(parsed: Column) -> Column:
-    """True when the parsed struct came from a well-formed JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    # The lambda names the parsed array, so that it is computed once.
+    return F.transform(F.array(F.from_json(closed, T.ArrayType(schema), _STRICT)), checked)[0]
 
 
 def as_long(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 All of these are aggregations that combine map-side before the shuffle; a hot
 key or a hot group costs one partial row per task.  Order-dependent reports
-(late arrivals) use the range-partitioned scans of ``sequence``.
+(late arrivals, clock regressions) use the sliced windows of ``sequence``.
 """
 
 from __future__ import annotations
@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from cdcflow.functions import times
 from cdcflow.functions.dialects import Dialect
-from cdcflow.functions.envelope import METADATA_SCHEMA, SCHEMA_SCHEMA, parse_json, parses
+from cdcflow.functions.envelope import METADATA_SCHEMA, SCHEMA_SCHEMA, parse_document
 from cdcflow.operators import sequence
 from cdcflow.operators.quantiles import exact_rank_value
 from cdcflow.operators.flatten import distinct_events
 
+BINLOG_SLICE = 1 << 26
+
 
 def count_by(df: DataFrame, group: Sequence[str], name: str) -> DataFrame:
     return df.groupBy(*group).agg(F.count(F.lit(1)).alias(name))
@@ -168,13 +170,13 @@ def key_payload_mismatch(events: DataFrame) -> DataFrame:
 def late_arrivals(events: DataFrame, dialect: Dialect) -> DataFrame:
     """Events landed after a strictly newer event of the same key (newest-event rule).
 
-    For every event, the smallest landing time among strictly newer events of
-    its key is computed with a range-partitioned scan; the event is late when
-    that time is smaller than its own.
+    An event is late when the smallest landing time among the strictly newer
+    events of its key is smaller than its own.
     """
     cols = ["table_name", "id", *dialect.order, "create_time_ms", "ts_ms_cdc"]
     ev = distinct_events(events).select(*dict.fromkeys(cols))
-    scanned = sequence.min_of_newer(ev, ["id"], list(dialect.order), "create_time_ms", "_newer_min", materialize=False)
+    hours = sequence.slices("ts_ms_cdc", sequence.HOUR_MS)
+    scanned = sequence.over_newer(ev, ["id"], dialect.order, hours, "create_time_ms", "_newer_min")
     late = scanned.filter(F.col("_newer_min") < F.col("create_time_ms"))
     # A global aggregate yields one row even when nothing is late.
     return late.agg(
@@ -187,18 +189,16 @@ def late_arrivals(events: DataFrame, dialect: Dialect) -> DataFrame:
 def clock_regressions(events: DataFrame) -> DataFrame:
     """Users events whose capture time is below that of the previous event in binlog order.
 
-    Binlog order is global (not per key), so the previous event comes from a
-    range-partitioned scan over all events rather than a single-task window.
+    Binlog order is global (not per key).  It is cut into stretches of
+    ``BINLOG_SLICE`` bytes of each file, and one row per stretch links them.
     """
     ev = distinct_events(events).filter((F.col("op") != "r") & F.col("ts_ms_cdc").isNotNull())
     ev = ev.select("partition", "offset", "binlog_file", "binlog_pos", "ts_ms_cdc")
-    scanned = sequence.neighbors(
-        ev, [], ["binlog_file", "binlog_pos", "partition", "offset"], ["ts_ms_cdc"], want_next=False, materialize=False
-    )
+    order = ["binlog_file", "binlog_pos", "partition", "offset"]
+    stretch = F.struct("binlog_file", sequence.slices("binlog_pos", BINLOG_SLICE).alias("part"))
+    scanned = sequence.beside(ev, [], order, stretch, "ts_ms_cdc", "prev_ts_ms_cdc", before=True)
     out = scanned.filter(F.col("ts_ms_cdc") < F.col("prev_ts_ms_cdc"))
-    return out.select(
-        "partition", "offset", "binlog_file", "binlog_pos", "ts_ms_cdc", F.col("prev_ts_ms_cdc").alias("prev_ts_ms_cdc")
-    )
+    return out.select("partition", "offset", "binlog_file", "binlog_pos", "ts_ms_cdc", "prev_ts_ms_cdc")
 
 
 def embedded_schema_fields(landing: DataFrame, table_name: str) -> DataFrame:
@@ -212,16 +212,15 @@ def embedded_schema_fields(landing: DataFrame, table_name: str) -> DataFrame:
         F.inline(
             F.array(
                 F.struct(
-                    parse_json(F.col("record_metadata"), METADATA_SCHEMA).alias("_m"),
-                    parse_json(F.col("record_content"), SCHEMA_SCHEMA).alias("_s"),
+                    parse_document(F.col("record_metadata"), METADATA_SCHEMA).alias("_m"),
+                    parse_document(F.col("record_content"), SCHEMA_SCHEMA).alias("_s"),
                 )
             )
         )
     )
-    ok = parses(F.col("_s"))
-    after = F.filter(F.col("_s.schema.fields"), lambda f: f["field"] == "after")
-    fields = parsed.filter(ok).select(
-        F.when(parses(F.col("_m")), F.col("_m.topic")).alias("topic"),
+    after = F.filter(F.col("_s.doc.schema.fields"), lambda f: f["field"] == "after")
+    fields = parsed.select(
+        F.col("_m.doc.topic").alias("topic"),
         F.explode(F.flatten(F.transform(after, lambda f: f["fields"]))).alias("_f"),
     )
     return count_by(

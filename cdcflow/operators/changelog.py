@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from cdcflow.functions import times
 from cdcflow.operators import sequence
 
+LOG_SLICE = 100_000
+
 
 def snapshot_to_changes(table: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One 'r' event per row with the row as its after image; there is no before image."""
@@ -97,16 +99,15 @@ def expire_log(records: DataFrame, cutoff: Column, max_bytes: int) -> DataFrame:
     """Keep records at or after ``cutoff`` whose partition holds at most ``max_bytes``
     of values from that record to the newest (the record itself included).
 
-    The retained-bytes sum runs over each (topic, partition) from the newest
-    offset backwards with a range-partitioned scan, so one large partition of
-    the log is not gathered into one task.
+    The retained bytes are summed from the newest offset backwards within
+    slices of ``LOG_SLICE`` offsets, and over the slices' totals, so one large
+    partition of the log is not gathered into one task.
     """
     sized = records.select(
         "topic", "partition", "offset", "timestamp", F.coalesce(F.octet_length("value"), F.lit(0)).alias("_bytes")
     )
-    summed = sequence.running_within_key(
-        sized, ["topic", "partition"], ["offset desc"], "_bytes", "_retained", how="sum", inclusive=True
-    )
+    offsets = sequence.slices("offset", LOG_SLICE)
+    summed = sequence.over_newer(sized, ["topic", "partition"], ["offset"], offsets, "_bytes", "_retained", "sum", own=True)
     keep = (F.col("timestamp") >= cutoff) & (F.col("_retained") <= F.lit(max_bytes))
     return summed.filter(keep).select("topic", "partition", "offset")
 

@@ -5,7 +5,7 @@ every column the jobs read.  Unused columns are pruned by Catalyst (and the
 JSON parser then skips the unused subtrees), so a job that only needs keys and
 offsets never decodes row images.
 
-A landing row is *valid* when both columns parse as JSON objects, the record
+A landing row is *valid* when both columns are JSON and nothing else, the record
 key ``key.payload.id`` is present and the envelope ``payload.op`` is present.
 Invalid rows carry a ``reason``: ``bad_json``, else ``null_key``, else
 ``null_op``.
@@ -24,8 +24,8 @@ from cdcflow.functions.envelope import (
     text_struct,
     as_int,
     as_long,
-    parse_json,
-    parses,
+    parse_document,
+    parse_object,
 )
 
 RAW = ("record_metadata", "record_content")
@@ -38,7 +38,7 @@ def _image_schema(dialect: Dialect):
 def image_columns(after_json: Column, dialect: Dialect) -> list[tuple[str, Column]]:
     """``(name, column)`` pairs of the typed row image (``after_id`` and the data columns),
     decoded from the image's JSON text."""
-    a = parse_json(after_json, _image_schema(dialect))
+    a = parse_object(after_json, _image_schema(dialect))
     return [("after_id" if f.name == "id" else f.name, f.decode(a[f.name]).cast(f.type)) for f in dialect.image]
 
 
@@ -50,14 +50,16 @@ def _image_parts(payload: Column, dialect: Dialect, images: bool) -> list[Column
             F.lit(None).cast(_image_schema(dialect)).alias("_a"),
         ]
     return [
-        as_long(parse_json(payload["before"], text_struct("id"))["id"]).alias("before_id"),
+        as_long(parse_object(payload["before"], text_struct("id"))["id"]).alias("before_id"),
         payload["after"].alias("after_json"),
-        parse_json(payload["after"], _image_schema(dialect)).alias("_a"),
+        parse_object(payload["after"], _image_schema(dialect)).alias("_a"),
     ]
 
 
 def _parsed_or_null(column: str, schema, wanted: bool) -> Column:
-    return parse_json(F.col(column), schema) if wanted else F.lit(None).cast(schema)
+    if wanted:
+        return parse_document(F.col(column), schema)
+    return F.struct(F.lit(None).cast(schema).alias("doc"), F.lit(False).alias("json"))
 
 
 def reason_column(meta_ok: Column, content_ok: Column, key_id: Column, op: Column) -> Column:
@@ -106,11 +108,11 @@ def flatten(
             )
         ),
     )
-    m, c = F.col("_m"), F.col("_c")
+    m, c = F.col("_m.doc"), F.col("_c.doc")
     p = c["payload"]
     src = p["source"]
-    meta_ok = parses(m)
-    content_ok = parses(c)
+    meta_ok = F.col("_m.json")
+    content_ok = F.col("_c.json")
     key_id = as_long(m["key"]["payload"]["id"])
     op = p["op"]
     with_image = parsed.select(

@@ -1,8 +1,8 @@
 """The landing table read as history: row versions, point-in-time states, net changes.
 
 Versions get validity intervals from the next event of their key.  The next
-event is found with the range-partitioned ``neighbors`` scan, so a key with a
-very long history is spread over many tasks instead of one window partition.
+event is found by windows over a key and an hour of capture time, so a key with
+a very long history is spread over many tasks instead of one window partition.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ def row_history(events: DataFrame, dialect: Dialect) -> DataFrame:
     """
     cols = list(dict.fromkeys(["id", "op", *dialect.order, *dialect.data_columns]))
     ev = distinct_events(events).select(*cols)
-    scanned = sequence.neighbors(ev, ["id"], list(dialect.order), ["ts_ms_cdc"], want_prev=False, materialize=False)
+    hours = sequence.slices("ts_ms_cdc", sequence.HOUR_MS)
+    scanned = sequence.beside(ev, ["id"], dialect.order, hours, "ts_ms_cdc", "next_ts_ms_cdc")
     versions = scanned.filter(F.col("op") != DELETE)
     return versions.select(
         "id",
@@ -82,7 +83,8 @@ def live_rows_by_day(events: DataFrame, dialect: Dialect, first_day: date, last_
     """
     cols = list(dict.fromkeys(["id", "op", *dialect.order]))
     ev = events.filter(F.col("ts_ms_cdc").isNotNull()).select(*cols)
-    scanned = sequence.neighbors(ev, ["id"], list(dialect.order), ["ts_ms_cdc"], want_prev=False)
+    hours = sequence.slices("ts_ms_cdc", sequence.HOUR_MS)
+    scanned = sequence.beside(ev, ["id"], dialect.order, hours, "ts_ms_cdc", "next_ts_ms_cdc")
     versions = scanned.filter(F.col("op") != DELETE)
     plus = versions.select(F.floor(F.col("ts_ms_cdc") / DAY_MS).alias("day_no"), F.lit(1).alias("delta"))
     minus = versions.filter(F.col("next_ts_ms_cdc").isNotNull()).select(

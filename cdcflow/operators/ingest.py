@@ -13,7 +13,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcflow.functions.envelope import KEY_RECORD_SCHEMA, METADATA_SCHEMA, as_int, as_long, parse_json, parses
+from cdcflow.functions.envelope import KEY_SCHEMA, METADATA_SCHEMA, as_int, as_long, parse_document
 
 ROUTE_PREFIX = "CDC_"  # naming rule for topics without an explicit route
 
@@ -94,8 +94,7 @@ def to_landing_rows(records: DataFrame, routes: DataFrame) -> DataFrame:
     live = records.filter(F.col("value").isNotNull())
     routed = live.join(listed, "topic")
     key_text = F.col("key").cast("string")
-    parsed_key = parse_json(key_text, KEY_RECORD_SCHEMA)
-    key_ok = key_text.isNotNull() & parses(parsed_key)
+    parsed_key = parse_document(key_text, KEY_SCHEMA)
     create_ms = F.unix_millis(F.col("timestamp"))
     return routed.select(
         "table_name",
@@ -103,9 +102,9 @@ def to_landing_rows(records: DataFrame, routes: DataFrame) -> DataFrame:
         "partition",
         "offset",
         F.col("timestamp").alias("create_time"),
-        F.when(key_ok, as_long(parsed_key["payload"]["id"])).alias("key_id"),
+        as_long(parsed_key["doc"]["payload"]["id"]).alias("key_id"),
         record_metadata_json(
-            create_ms, F.col("topic"), F.col("partition"), F.col("offset"), F.when(key_ok, key_text)
+            create_ms, F.col("topic"), F.col("partition"), F.col("offset"), F.when(parsed_key["json"], key_text)
         ).alias("record_metadata"),
         F.col("value").cast("string").alias("record_content"),
     )
@@ -115,7 +114,7 @@ def landed_positions(landings: Sequence[DataFrame]) -> DataFrame:
     """``(topic, partition, offset)`` of every landing row whose metadata parses."""
     frames = []
     for landing in landings:
-        m = parse_json(F.col("record_metadata"), METADATA_SCHEMA)
+        m = parse_document(F.col("record_metadata"), METADATA_SCHEMA)["doc"]
         frames.append(
             landing.select(m.alias("_m")).select(
                 F.col("_m.topic").alias("topic"),

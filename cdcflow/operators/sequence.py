@@ -2,31 +2,28 @@
 
 A window partitioned by key sends every row of a key to one task; when one key
 holds a large share of the rows that task is a straggler that must buffer the
-whole group.  The operators here use a *range-partitioned sort* instead: Spark
-samples the sort keys and cuts the data into balanced ranges, so a hot key is
-split across many tasks.  Each task scans its sorted range with vectorized
-pandas code, and what crosses a range boundary is repaired from a table with
-at most two rows per partition, whose size is bounded by the partition count
-rather than by the data.
-
-* ``with_position`` - 1-based position of every row in a global order.
-* ``neighbors``     - previous / next row values within a key in a given order
-  (``lag`` / ``lead`` without a per-key window).
+whole group.  Two ways around it are used here:
+
+* ``with_position`` sorts by ranges, which splits a hot key across tasks, and
+  numbers the rows of each range from the size of those before it.
+* ``beside`` and ``over_newer`` cut the order of each key into slices, for
+  example hours.  Spark's own windows run within a key and slice, and what has
+  to cross from one slice to another comes from a summary with one row per key
+  and slice.
 """
 
 from __future__ import annotations
 
-from typing import Iterator, Sequence
+from typing import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cdcflow.session import checkpoint_root
+from cdcflow.sources.sinks import stored
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the record index in the low 33 bits
+HOUR_MS = 3_600_000
 
 
 def _sort_expr(spec) -> Column:
@@ -102,276 +99,54 @@ def with_position(
     return out.withColumn(name, pos.cast("bigint")).drop("_mid", "_part", "_start", "_first")
 
 
-def neighbors(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    prefix_prev: str = "prev_",
-    prefix_next: str = "next_",
-    want_prev: bool = True,
-    want_next: bool = True,
-    partitions: int | None = None,
-    materialize: bool = True,
-) -> DataFrame:
-    """Add previous- and next-row values of ``columns`` within each key.
+def slices(column: str, width: int) -> Column:
+    """Slices of equal width along an integer column; rows without a value form the lowest slice."""
+    return F.coalesce(F.floor(F.col(column) / width), F.lit(-(1 << 62)))
 
-    ``order`` lists ascending sort columns (nulls first); rows that tie
-    completely are ordered arbitrarily, as with ``lag``/``lead``.  A key may span
-    several partitions: the first and last row of every partition are repaired
-    from the neighbouring partitions' edge rows.
-    """
-    keys, order, columns = list(keys), list(order), list(columns)
-    sort_cols = [F.col(c).asc_nulls_first() for c in keys + order]
-    source = _materialized(df) if materialize else df
-    ranged = _range(source, sort_cols, partitions).sortWithinPartitions(*sort_cols)
-
-    schema = ranged.schema
-    new_fields = []
-    if want_prev:
-        new_fields += [T.StructField(prefix_prev + c, schema[c].dataType, True) for c in columns]
-    if want_next:
-        new_fields += [T.StructField(prefix_next + c, schema[c].dataType, True) for c in columns]
-    out_schema = T.StructType(
-        list(schema.fields)
-        + new_fields
-        + [
-            T.StructField("_part", T.IntegerType(), False),
-            T.StructField("_edge", T.IntegerType(), False),  # bit 1: first row, bit 2: last row
-        ]
-    )
-    names = [f.name for f in schema.fields]
 
-    out_names = [f.name for f in out_schema.fields]
-    prev_cols = [prefix_prev + c for c in columns] if want_prev else []
-    next_cols = [prefix_next + c for c in columns] if want_next else []
+def _ascending(order: Sequence[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in order]
 
-    def same_as(pdf: pd.DataFrame, step: int) -> pd.Series:
-        same = pd.Series(True, index=pdf.index)
-        for k in keys:
-            col, other = pdf[k], pdf[k].shift(step)
-            same &= (col == other) | (col.isna() & other.isna())
-        return same
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Streams the sorted partition batch by batch; the last row of each
-        # batch is held back until the next batch supplies its successor.
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        held = None
-        first = True
-        for batch in batches:
-            if not len(batch):
-                continue
-            frame = batch if held is None else pd.concat([held, batch[names]], ignore_index=True)
-            if held is None:
-                frame = frame.reset_index(drop=True)
-            same_prev, same_next = same_as(frame, 1), same_as(frame, -1)
-            for c in columns:
-                if want_prev:
-                    fresh = frame[c].shift(1).where(same_prev, None)
-                    if held is not None:
-                        fresh.iloc[0] = held_prev[prefix_prev + c].iloc[0]
-                    frame[prefix_prev + c] = fresh
-                if want_next:
-                    frame[prefix_next + c] = frame[c].shift(-1).where(same_next, None)
-            frame["_part"] = part
-            edge = pd.Series(0, index=frame.index, dtype="int32")
-            if first:
-                edge.iloc[0] = 1
-                first = False
-            elif held is not None:
-                edge.iloc[0] = held_edge
-            frame["_edge"] = edge
-            done, last = frame.iloc[:-1], frame.iloc[-1:]
-            if len(done):
-                yield done[out_names]
-            held = last[names].reset_index(drop=True)
-            held_prev = last[prev_cols].reset_index(drop=True)
-            held_edge = int(last["_edge"].iloc[0])
-        if held is not None:
-            tail = pd.concat([held, held_prev], axis=1)
-            for c in next_cols:
-                tail[c] = None
-            tail["_part"] = part
-            tail["_edge"] = pd.Series([held_edge | 2], dtype="int32")
-            yield tail[out_names]
-
-    checkpoint_root(df.sparkSession)
-    scanned = ranged.mapInPandas(scan, out_schema).checkpoint(eager=True)
-    inner = scanned.filter(F.col("_edge") == 0)
-    edges = scanned.filter(F.col("_edge") != 0)
-    # Edge rows across all partitions: at most two per partition.
-    w = Window.orderBy("_part", F.col("_edge").asc())
-    seq = edges.select("*", F.row_number().over(w).alias("_seq"))
-    fixed = seq
-    key_same_prev = F.lit(True)
-    key_same_next = F.lit(True)
-    wp = Window.orderBy("_seq")
-    for k in keys:
-        key_same_prev = key_same_prev & F.lag(k).over(wp).eqNullSafe(F.col(k))
-        key_same_next = key_same_next & F.lead(k).over(wp).eqNullSafe(F.col(k))
-    cross_prev = (F.col("_edge").bitwiseAND(1) == 1) & (F.lag("_part").over(wp) < F.col("_part")) & key_same_prev
-    cross_next = (F.col("_edge").bitwiseAND(2) == 2) & (F.lead("_part").over(wp) > F.col("_part")) & key_same_next
-    repl = []
-    for c in columns:
-        if want_prev:
-            repl.append(F.when(cross_prev, F.lag(c).over(wp)).otherwise(F.col(prefix_prev + c)).alias(prefix_prev + c))
-        if want_next:
-            repl.append(F.when(cross_next, F.lead(c).over(wp)).otherwise(F.col(prefix_next + c)).alias(prefix_next + c))
-    keep = [c for c in names]
-    fixed = seq.select(*keep, *repl, "_part", "_edge")
-    return inner.unionByName(fixed).drop("_part", "_edge")
-
-
-def running_within_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence,
-    value: str,
-    name: str,
-    how: str = "min",
-    inclusive: bool = False,
-    partitions: int | None = None,
-    materialize: bool = True,
+def beside(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], cut: Column, column: str, name: str, before: bool = False
 ) -> DataFrame:
-    """Running ``min`` or ``sum`` of ``value`` over the rows before each row within its key.
-
-    ``order`` holds ``"col"`` / ``"col desc"`` specs.  Rows that tie on the whole
-    sort key form one group: the result covers all rows of earlier groups, plus
-    the row's own group when ``inclusive``.  Nulls are ignored; a row with no
-    earlier values gets null for ``min`` and 0 for ``sum``.
+    """Add the value of ``column`` in the next row of the key (``before``: in the previous one).
 
-    Each partition of the range-sorted data is scanned with pandas one Arrow
-    batch at a time (only the trailing tie group of a batch is held back); every
-    partition also reports its last key's aggregate, and the rows of a key that
-    began in earlier partitions receive the combined aggregate of those
-    partitions (a table of at most two rows per partition, broadcast back).
+    Rows are ordered by ``order``, ascending, nulls first.  ``cut`` gives each row
+    its slice; it must not be null nor fall along that order.  Keys hold no
+    nulls.  Rows that tie completely are in any order, as with ``lead``.
     """
-    if how not in ("min", "sum"):
-        raise ValueError(how)
     keys = list(keys)
-    sort_exprs = [F.col(k).asc_nulls_first() for k in keys] + [_sort_expr(o) for o in order]
-    order_names = [str(o).partition(" ")[0] for o in order]
-    source = _materialized(df) if materialize else df
-    ranged = _range(source, sort_exprs, partitions).sortWithinPartitions(*sort_exprs)
-    schema = ranged.schema
-    names = [f.name for f in schema.fields]
-    out_schema = T.StructType(
-        list(schema.fields)
-        + [
-            T.StructField(name, T.DoubleType() if how == "min" else T.DoubleType(), True),
-            T.StructField("_part", T.IntegerType(), False),
-            T.StructField("_kind", T.IntegerType(), False),  # 0 data row, 1 first key, 2 last key summary
-            T.StructField("_seg", T.DoubleType(), True),
-        ]
-    )
-    out_names = [f.name for f in out_schema.fields]
-
-    def changed(pdf: pd.DataFrame, cols: list[str]) -> pd.Series:
-        ch = pd.Series(False, index=pdf.index)
-        for c in cols:
-            col, prev = pdf[c], pdf[c].shift(1)
-            ch |= ~((col == prev) | (col.isna() & prev.isna()))
-        ch.iloc[0] = True
-        return ch
-
-    def same_key(a: tuple, b: tuple) -> bool:
-        return all((x == y) or (pd.isna(x) and pd.isna(y)) for x, y in zip(a, b))
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Streams the sorted partition batch by batch.  The rows of the last
-        # tie group of each batch are held back (its group may continue), and
-        # the aggregate of the current key's earlier groups is carried along.
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        held = None
-        acc_key, acc_before, last_cum = None, np.nan, np.nan
-        first_row = None
-        for batch in batches:
-            if not len(batch):
-                continue
-            frame = batch[names] if held is None else pd.concat([held[names], batch[names]], ignore_index=True)
-            frame = frame.reset_index(drop=True)
-            if first_row is None:
-                first_row = frame.iloc[[0]][names].reset_index(drop=True)
-            kid = changed(frame, keys).cumsum() if keys else pd.Series(1, index=frame.index)
-            tid = changed(frame, keys + order_names).cumsum()
-            vals = pd.to_numeric(frame[value], errors="coerce").astype("float64")
-            grp = vals.groupby(tid)
-            gk = kid.groupby(tid).first()
-            if how == "min":
-                g = grp.min()
-                cum = g.groupby(gk).cummin().groupby(gk).ffill()
-                excl = cum.groupby(gk).shift(1)
-            else:
-                g = grp.sum(min_count=1).fillna(0.0)
-                cum = g.groupby(gk).cumsum()
-                excl = cum - g
-            first_key = tuple(frame.loc[0, k] for k in keys)
-            if acc_key is not None and same_key(first_key, acc_key):
-                cont = gk == 1
-                if how == "min":
-                    cum[cont] = np.fmin(cum[cont], acc_before)
-                    excl[cont] = np.fmin(excl[cont], acc_before)
-                else:
-                    cum[cont] = cum[cont] + acc_before
-                    excl[cont] = excl[cont] + acc_before
-            frame[name] = (cum if inclusive else excl).reindex(tid.values).to_numpy()
-            last = tid == tid.iloc[-1]
-            done = frame[~last]
-            if len(done):
-                out = done.copy()
-                out["_part"], out["_kind"], out["_seg"] = part, 0, np.nan
-                yield out[out_names]
-            held = frame[last].reset_index(drop=True)
-            acc_key = tuple(held.loc[0, k] for k in keys)
-            acc_before = excl.iloc[-1] if how == "min" else float(excl.iloc[-1])
-            last_cum = cum.iloc[-1]
-        if held is None:
-            return
-        out = held.copy()
-        out["_part"], out["_kind"], out["_seg"] = part, 0, np.nan
-        yield out[out_names]
-        edges = pd.concat([first_row, held.iloc[[-1]][names].reset_index(drop=True)], ignore_index=True)
-        edges[name] = np.nan
-        edges["_part"] = part
-        edges["_kind"] = pd.Series([1, 2], dtype="int32")
-        edges["_seg"] = pd.Series([np.nan, last_cum], dtype="float64")
-        yield edges[out_names]
-
-    checkpoint_root(df.sparkSession)
-    scanned = ranged.mapInPandas(scan, out_schema).checkpoint(eager=True)
-    data = scanned.filter(F.col("_kind") == 0)
-    edges = scanned.filter(F.col("_kind") != 0).select(*keys, "_part", "_kind", "_seg")
-    # Per key, combine the last-key aggregates of all earlier partitions; the
-    # 'first key' row of partition p sorts before p's own summary row.
-    w = Window.partitionBy(*keys).orderBy("_part", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    agg = F.min if how == "min" else F.sum
-    carry = (
-        edges.withColumn("_carry", agg(F.when(F.col("_kind") == 2, F.col("_seg"))).over(w))
-        .filter(F.col("_kind") == 1)
-        .select(*keys, "_part", "_carry")
-    )
-    joined = data.join(F.broadcast(carry), [*keys, "_part"], "left")
-    if how == "min":
-        combined = F.least(F.col(name), F.col("_carry"))
-    else:
-        combined = F.coalesce(F.col(name), F.lit(0.0)) + F.coalesce(F.col("_carry"), F.lit(0.0))
-    out = joined.withColumn(name, combined)
-    return out.select(*names, name)
-
-
-def min_of_newer(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, materialize: bool = True
+    rows = stored(df.withColumn("_slice", cut), "slices")
+    value, place = F.struct(column), F.struct(*order)
+    step, edge = (F.lag, F.max_by(value, place)) if before else (F.lead, F.min_by(value, place))
+    summary = rows.groupBy(*keys, "_slice").agg(edge.alias("_edge"))
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    summary = summary.select(*keys, "_slice", step("_edge").over(across).alias("_across"))
+    within = Window.partitionBy(*keys, "_slice").orderBy(*_ascending(order))
+    rows = rows.withColumn("_within", step(value).over(within)).join(summary, [*keys, "_slice"])
+    return rows.select(*df.columns, F.coalesce("_within", "_across")[column].alias(name))
+
+
+def over_newer(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], cut: Column, column: str, name: str, how: str = "min", own: bool = False
 ) -> DataFrame:
-    """Smallest ``value`` among the strictly newer rows of each key.
+    """Add the least value or the sum of ``column`` over the newer rows of each key.
 
-    ``order`` lists the newest-event columns (greater is newer, nulls oldest).
-    Result is null where no newer row has a value.
+    Newer rows are strictly greater in ``order`` (nulls lowest); with ``own``, the
+    row itself and its ties count too.  ``cut`` and keys are as in ``beside``.
+    Nulls are ignored; without any value the result is null.
     """
-    specs = [f"{c} desc" for c in order]
-    out = running_within_key(df, keys, specs, value, name, how="min", inclusive=False, materialize=materialize)
-    return out.withColumn(name, F.col(name).cast("bigint"))
+    keys, total = list(keys), {"min": F.min, "sum": F.sum}[how]
+    rows = stored(df.withColumn("_slice", cut), "slices")
+    summary = rows.groupBy(*keys, "_slice").agg(total(column).alias("_total"))
+    across = Window.partitionBy(*keys).orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, "_slice", total("_total").over(across).alias("_across"))
+    group = Window.partitionBy(*keys, "_slice")
+    # Ties share a rank, so a range up to the rank before leaves all of them out.
+    rows = rows.withColumn("_rank", F.rank().over(group.orderBy(*(F.col(c).desc_nulls_last() for c in order))))
+    within = total(column).over(group.orderBy("_rank").rangeBetween(Window.unboundedPreceding, 0 if own else -1))
+    rows = rows.withColumn("_within", within).join(summary, [*keys, "_slice"])
+    both = F.least("_within", "_across") if how == "min" else F.coalesce(F.col("_within") + F.col("_across"), "_within", "_across")
+    return rows.select(*df.columns, both.alias(name))

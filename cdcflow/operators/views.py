@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.functions.dialects import Dialect, MYSQL_USERS
-from cdcflow.functions.envelope import parse_json, text_struct
+from cdcflow.functions.envelope import parse_object, text_struct
 from cdcflow.operators.replica import live_rows
 from cdcflow.operators.schemas import decode_declared
 from cdcflow.operators.sequence import with_position
@@ -56,7 +56,7 @@ def evolving_view(
     declared = declared() if declared and any(n not in known for n in found) else None
     names = [n for n in dialect.image_names if n in found and n != "id"]
     names += sorted(n for n in found if n not in known)
-    parsed = live_rows(replica).select("id", parse_json(F.col("payload"), text_struct(*names)).alias("_p"))
+    parsed = live_rows(replica).select("id", parse_object(F.col("payload"), text_struct(*names)).alias("_p"))
     cols = []
     for n in names:
         raw = F.col("_p")[n]

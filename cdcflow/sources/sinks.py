@@ -13,6 +13,8 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cdcflow.session import work_path
+
 COMPLETE = "_SUCCESS"
 
 
@@ -24,6 +26,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write rows that several steps read to the shared work folder, and read them back.
+
+    They are computed once, and a lost executor costs only the tasks that ran on it.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, work_path(df.sparkSession, name)))
+
+
 def filesystem(spark: SparkSession, path: str):
     """The file system that Spark itself uses for a path, and the path on it."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cdcflow.functions.envelope import CONTENT_SCHEMA, METADATA_SCHEMA, as_long, parse_json, parses
+from cdcflow.functions.envelope import CONTENT_SCHEMA, METADATA_SCHEMA, as_long, parse_document
 from cdcflow.sources import sinks
 
 KEYS = ["table_name", "window_start"]
@@ -29,16 +29,15 @@ def volume_rows(landing: DataFrame, table_name: str) -> DataFrame:
         F.inline(
             F.array(
                 F.struct(
-                    parse_json(F.col("record_metadata"), METADATA_SCHEMA).alias("_m"),
-                    parse_json(F.col("record_content"), CONTENT_SCHEMA).alias("_c"),
+                    parse_document(F.col("record_metadata"), METADATA_SCHEMA).alias("_m"),
+                    parse_document(F.col("record_content"), CONTENT_SCHEMA).alias("_c"),
                 )
             )
         )
     )
-    ok = parses(F.col("_m"))
-    create_ms = as_long(F.col("_m.CreateTime"))
-    ts = F.when(parses(F.col("_c")), as_long(F.col("_c.payload.ts_ms")))
-    return parsed.filter(ok).select(
+    create_ms = as_long(F.col("_m.doc.CreateTime"))
+    ts = as_long(F.col("_c.doc.payload.ts_ms"))
+    return parsed.filter("_m.json").select(
         F.lit(table_name).alias("table_name"),
         F.timestamp_millis(create_ms).alias("create_time"),
         (create_ms - ts).alias("delay_ms"),

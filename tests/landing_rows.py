@@ -8,9 +8,10 @@ import json
 TOPIC = "mysqldb.inventory.users"
 
 
-def users_row(key, op, ts, offset, file="mysql-bin.000001", pos=100, create_ms=None, name="x", partition=0, before_id=None):
+def users_row(key, op, ts, offset, file="mysql-bin.000001", pos=100, create_ms=None, name="x", partition=0, before_id=None,
+              created_on="2026-01-01T00:00:00Z"):
     after = None if op == "d" else {"id": key, "name": name, "email": f"{name}@example.com", "password": "p",
-                                     "created_on": "2026-01-01T00:00:00Z"}
+                                     "created_on": created_on}
     before = {"id": before_id if before_id is not None else key, "name": name} if op in ("u", "d") else None
     meta = {"CreateTime": create_ms if create_ms is not None else (ts or 0) + 1000,
             "key": {"schema": {"type": "struct"}, "payload": {"id": key}} if key is not None else None,

@@ -11,10 +11,12 @@ def test_inline_values_appends_named_products_after_the_largest_key(spark, sf000
     dump = tables.latest_dump(tables.read_table(spark, sf0001, tables.SOURCE_PRODUCT)).toPandas()
     top = int(dump["id"].max())
     new = out[out["id"] > top].sort_values("id")
-    assert len(out) == len(dump) + len(mutations.DEMO_PRODUCT_NAMES)
-    assert new["id"].tolist() == list(range(top + 1, top + 1 + len(mutations.DEMO_PRODUCT_NAMES)))
-    assert new["name"].tolist() == mutations.DEMO_PRODUCT_NAMES
-    assert new["description"].tolist() == ["Description for " + n for n in mutations.DEMO_PRODUCT_NAMES]
+    assert len(out) == len(dump) + len(new)
+    assert list(zip(new["id"], new["name"], new["description"])) == [
+        (top + 1, "shelf bracket, 20 cm", "steel, white, two screws"),
+        (top + 2, "desk lamp", "warm light, folds flat"),
+        (top + 3, "linen notebook", "160 dotted pages"),
+    ]
     assert set(out[out["id"] <= top]["id"]) == set(dump["id"])
 
 

@@ -1,126 +1,80 @@
-"""Range-partitioned scans against plain pandas on small built rows, with a hot key."""
+"""Windows over slices of a key's rows against plain pandas on small built rows, with a hot key."""
 
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from cdcflow.operators import sequence
 
 
-def _rows(seed=7, n=400):
+def _rows(seed=7, n=400, ties=False):
     rng = np.random.default_rng(seed)
     keys = np.where(rng.random(n) < 0.6, 1, rng.integers(2, 30, n))  # key 1 holds most rows
     ts = rng.integers(0, 50, n).astype("float")
+    ts = ts // 10 * 10 if ties else ts
     ts[rng.random(n) < 0.05] = np.nan  # some rows without a time
-    return pd.DataFrame({"k": keys, "ts": ts, "seq": np.arange(n), "v": rng.integers(0, 1000, n)})
+    v = rng.integers(0, 1000, n).astype("float")
+    v[rng.random(n) < 0.1] = np.nan
+    return pd.DataFrame({"k": keys, "ts": ts, "seq": np.arange(n), "v": v})
 
 
 def _to_spark(spark, pdf):
-    return spark.createDataFrame(pdf.astype({"ts": "float64"})).selectExpr(
-        "k", "CAST(ts AS BIGINT) AS ts", "seq", "v"
+    return spark.createDataFrame(pdf.replace({np.nan: None}), "k bigint, ts double, seq bigint, v double").selectExpr(
+        "k", "CAST(ts AS BIGINT) AS ts", "seq", "CAST(v AS BIGINT) AS v"
     )
 
 
-def test_neighbors_match_lag_and_lead(spark):
-    pdf = _rows()
-    df = _to_spark(spark, pdf)
-    out = sequence.neighbors(df, ["k"], ["ts", "seq"], ["v"], partitions=7).toPandas()
-    exp = pdf.sort_values(["k", "ts", "seq"], na_position="first")
-    exp["prev_v"] = exp.groupby("k")["v"].shift(1)
-    exp["next_v"] = exp.groupby("k")["v"].shift(-1)
-    got = out.set_index("seq").sort_index()
-    exp = exp.set_index("seq").sort_index()
-    assert len(got) == len(exp)
-    assert got["prev_v"].fillna(-1).astype(int).tolist() == exp["prev_v"].fillna(-1).astype(int).tolist()
-    assert got["next_v"].fillna(-1).astype(int).tolist() == exp["next_v"].fillna(-1).astype(int).tolist()
+def _values(df, name):
+    rows = {r.seq: r[name] for r in df.collect()}
+    return [rows[k] for k in sorted(rows)]
 
 
-def test_neighbors_global_order(spark):
-    pdf = _rows(seed=3)
-    df = _to_spark(spark, pdf)
-    out = sequence.neighbors(df, [], ["seq"], ["v"], want_next=False, partitions=5).toPandas()
-    got = out.set_index("seq").sort_index()["prev_v"].fillna(-1).astype(int).tolist()
-    assert got == [-1] + pdf["v"].tolist()[:-1]
+def _wanted(series):
+    return [None if pd.isna(v) else int(v) for v in series]
 
 
-def test_running_min_of_newer_rows(spark):
-    pdf = _rows(seed=11)
-    df = _to_spark(spark, pdf)
-    out = sequence.running_within_key(df, ["k"], ["ts desc", "seq desc"], "v", "m", partitions=6).toPandas()
-    got = out.set_index("seq")["m"]
-    for _, r in pdf.iterrows():
-        newer = pdf[(pdf.k == r.k) & _after(pdf, r)]
-        want = newer["v"].min() if len(newer) else None
-        g = got.loc[r.seq]
-        assert (pd.isna(g) and want is None) or g == want
+@pytest.mark.parametrize("width", [1, 7, 1000])
+def test_beside_gives_what_lag_and_lead_give(spark, width):
+    pdf = _rows()
+    df, cut = _to_spark(spark, pdf), sequence.slices("ts", width)
+    exp = pdf.sort_values(["k", "ts", "seq"], na_position="first")
+    for step, before in ((1, True), (-1, False)):
+        got = _values(sequence.beside(df, ["k"], ["ts", "seq"], cut, "v", "w", before), "w")
+        assert got == _wanted(exp.groupby("k")["v"].shift(step).sort_index())
 
 
-def _after(pdf, r):
-    # Newer in (ts desc nulls last, seq desc) order means: greater ts, or equal ts and greater seq.
-    ts, other = r.ts, pdf.ts
-    if pd.isna(ts):
-        return other.notna() | (other.isna() & (pdf.seq > r.seq))
-    return (other > ts) | ((other == ts) & (pdf.seq > r.seq))
+def test_beside_in_one_order_of_all_rows(spark):
+    pdf = _rows(seed=3)
+    out = sequence.beside(_to_spark(spark, pdf), [], ["seq"], sequence.slices("seq", 13), "v", "w", before=True)
+    assert _values(out, "w") == [None, *_wanted(pdf["v"])[:-1]]
 
 
-def test_running_sum_inclusive(spark):
-    pdf = _rows(seed=5)
-    df = _to_spark(spark, pdf)
-    out = sequence.running_within_key(df, ["k"], ["seq desc"], "v", "s", how="sum", inclusive=True, partitions=4)
-    got = out.toPandas().set_index("seq")["s"]
-    for _, r in pdf.iterrows():
-        assert got.loc[r.seq] == pdf[(pdf.k == r.k) & (pdf.seq >= r.seq)]["v"].sum()
+@pytest.mark.parametrize("width", [1, 20, 1000])
+@pytest.mark.parametrize("own", [False, True])
+def test_totals_over_newer_rows_leave_ties_together(spark, width, own):
+    pdf = _rows(seed=11, ties=True)
+    df, cut = _to_spark(spark, pdf), sequence.slices("ts", width)
+    time = pdf["ts"].fillna(-1)
+    newer = [pdf[(pdf.k == r.k) & ((time > t) | (own & (time == t)))]["v"] for r, t in zip(pdf.itertuples(), time)]
+    assert _values(sequence.over_newer(df, ["k"], ["ts"], cut, "v", "m", "min", own), "m") == _wanted(v.min() for v in newer)
+    assert _values(sequence.over_newer(df, ["k"], ["ts"], cut, "v", "s", "sum", own), "s") == _wanted(v.sum(min_count=1) for v in newer)
 
 
 def test_with_position_global_and_grouped(spark):
     pdf = _rows(seed=9)
     df = _to_spark(spark, pdf)
-    pos = sequence.with_position(df, ["v desc", "seq"], "p", partitions=5).toPandas()
-    exp = pdf.sort_values(["v", "seq"], ascending=[False, True]).reset_index(drop=True)
+    pos = sequence.with_position(df, ["ts desc", "seq"], "p", partitions=5).toPandas()
+    exp = pdf.sort_values(["ts", "seq"], ascending=[False, True], na_position="last")
     assert pos.sort_values("p")["seq"].tolist() == exp["seq"].tolist()
     grouped = sequence.with_position(df, ["seq"], "p", partitions=5, group=["k"]).toPandas()
     for _, g in grouped.groupby("k"):
         assert g.sort_values("seq")["p"].tolist() == list(range(1, len(g) + 1))
 
 
-def test_running_scan_across_many_small_batches(spark):
-    # Small Arrow batches force tie groups and keys to straddle batch boundaries.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
-        pdf = _rows(seed=21, n=300)
-        pdf["ts"] = (pdf["ts"] // 10) * 10  # many ties
-        df = _to_spark(spark, pdf)
-        out = sequence.running_within_key(df, ["k"], ["ts desc"], "v", "m", partitions=3).toPandas()
-        got = out.groupby("seq")["m"].first()
-        for _, r in pdf.iterrows():
-            ts, other = r.ts, pdf.ts
-            newer = other.notna() if pd.isna(ts) else (other > ts)
-            cand = pdf[(pdf.k == r.k) & newer]["v"]
-            want = cand.min() if len(cand) else None
-            g = got.loc[r.seq]
-            assert (pd.isna(g) and want is None) or g == want
-        summed = sequence.running_within_key(df, ["k"], ["seq"], "v", "s", how="sum", inclusive=True, partitions=3)
-        s = summed.toPandas().set_index("seq")["s"]
-        for _, r in pdf.iterrows():
-            assert s.loc[r.seq] == pdf[(pdf.k == r.k) & (pdf.seq <= r.seq)]["v"].sum()
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-
-
-def test_neighbors_across_many_small_batches(spark):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
-    try:
-        test_neighbors_match_lag_and_lead(spark)
-        test_neighbors_global_order(spark)
-        test_with_position_global_and_grouped(spark)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-
-
-def test_range_partitioning_splits_a_hot_key(spark):
-    from pyspark.sql import functions as F
-
-    pdf = _rows(seed=2, n=2000)  # key 1 holds about 60% of the rows
-    df = _to_spark(spark, pdf)
+def test_ranges_and_slices_split_a_hot_key(spark):
+    df = _to_spark(spark, _rows(seed=2, n=2000))  # key 1 holds about 60% of the rows
     ranged = sequence._range(df, [F.col("k"), F.col("ts"), F.col("seq")], 8)
-    parts = ranged.filter(F.col("k") == 1).select(F.spark_partition_id().alias("p")).distinct().count()
-    assert parts > 1
+    sliced = df.withColumn("cut", sequence.slices("ts", 5)).repartition(8, "k", "cut")
+    for dealt in (ranged, sliced):
+        assert dealt.filter("k = 1").select(F.spark_partition_id()).distinct().count() > 1

@@ -5,8 +5,9 @@ together, and each distinct word needs to be encoded only once:
 
 * the words that are common in a bounded sample of documents are encoded
   first and sent to every executor (``COMMON`` words at most);
-* all other words are brought together by word, encoded once each, and joined
-  back to the documents in which they stand.
+* all other words of a document are numbered in the order in which it first
+  holds them, brought together by word, and encoded once each; their ids then
+  return to the document and take the places that the numbers name.
 
 The sample decides only which way a word takes, never its ids.  Decoding looks
 up the piece of each id in the tokenizer's vocabulary, a table of fixed size.
@@ -14,23 +15,19 @@ up the piece of each id in the tokenizer's vocabulary, a table of fixed size.
 
 from __future__ import annotations
 
-import json
-import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tiktoken
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cdcflow.llm.store import in_small_batches
+from cdcflow.llm.tokens import encode_words, id_type, put_together, share_definition, vocabulary
 
 COMMON, SAMPLED = 600_000, 20_000
 
@@ -38,17 +35,13 @@ _SPACES = r"[\t-\r\x1c-\x1f\x{85}\p{Z}]"
 #: White space that follows white space or ends a text.
 _UNEVEN, _BEFORE_WORD = f"{_SPACES}{_SPACES}|{_SPACES}\\z", re.compile(r"(?= \S)")
 
-#: How a byte-level BPE parts a text before it merges bytes.
-_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_PLAIN = re.compile(r"[ \n]?[A-Za-z0-9À-ÖØ-öø-ÿ!-/:;=?@_]+")
-
 
 def split_words(texts: pa.Array) -> pa.ListArray:
     """Cut texts into words that a byte-level BPE encodes one by one.
 
     A piece stands for itself and the space before it, unless it begins with a
     line feed, or with a unit separator, as the first piece of a text does,
-    which has no space before it.  ``spelled`` gives the characters of a piece.
+    which has no space before it.  ``spelled`` gives the characters of pieces.
     """
     marked = pc.binary_join_element_wise("\x1f", pc.replace_substring(texts, "\n", " \n"), "")
     pieces = pc.split_pattern(marked, " ")
@@ -62,87 +55,19 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return pa.concat_arrays([pieces, others]).take(pa.array(place))
 
 
-def spelled(piece: str) -> str:
-    return piece if piece[0] == "\n" else piece[1:] if piece[0] == "\x1f" else " " + piece
-
-#: Parts a word from its ids; no UTF-8 text has this byte.
-_MARK = b"\xff"
-
-
-@lru_cache(2)
-def tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer that a definition describes, without truncation and padding."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    made = Tokenizer.from_str(definition)
-    made.no_truncation()
-    made.no_padding()
-    return made
-
-
-@lru_cache(2)
-def id_type(definition: str) -> np.dtype:
-    """The smallest integers that hold all ids of a tokenizer."""
-    return np.dtype("<u2" if max(tokenizer(definition).get_vocab().values(), default=0) < 1 << 16 else "<u4")
-
-
-def put_together(pieces: pa.ListArray, codes: pa.Array, kind: np.dtype) -> pa.ListArray:
-    """The ids of each text: those of its words, one after the other."""
-    whole = codes.cast(pa.large_binary())
-    _, ends, data = whole.buffers()
-    starts = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
-    ends = np.frombuffer(ends, np.int64)[starts + whole.offset] // kind.itemsize if len(whole) else np.zeros(len(starts), np.int64)
-    ids = np.frombuffer(data or b"", np.uint8)[: int(ends[-1]) * kind.itemsize].view(kind).astype(np.int32)
-    return pa.ListArray.from_arrays(ends.astype(np.int32), ids)
-
-
-def share_definition(docs: DataFrame, path: str) -> Broadcast:
-    """Send the definition in a tokenizer's file, which only the driver needs to see, to the executors."""
-    with open(path, encoding="utf-8") as file:
-        return docs.sparkSession.sparkContext.broadcast(file.read())
-
-
-def encoded_words(definition: str, words: list[str]) -> list[bytes]:
-    """The ids of each word as little-endian integers."""
-    found = tokenizer(definition).encode_batch(words, add_special_tokens=False)
-    return [np.array(x.ids, id_type(definition)).tobytes() for x in found]
-
-
-@lru_cache(2)
-def _by_rank(definition: str) -> tiktoken.Encoding | None:
-    """The same tokenizer in a library that is several times as fast on single words.
-
-    It merges by id, so it serves only tokenizers whose merges are in the order
-    of their ids.
-    """
-    model = json.loads(definition)["model"]
-    merged = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
-    if merged != sorted(merged):
-        return None
-    pieces = vocabulary(definition).to_pylist()
-    ranks = {pieces[i]: i for i in model["vocab"].values()}
-    return tiktoken.Encoding("byte-level", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
-def _encoded_pieces(definition: str, pieces: list[str]) -> list[bytes]:
-    """The ids of pieces; the faster library takes those of plain Latin letters, digits and marks."""
-    words, fast, kind = [spelled(piece) for piece in pieces], _by_rank(definition), id_type(definition)
-    slow = [word for word in words if not (fast and _PLAIN.fullmatch(word))]
-    known = dict(zip(slow, encoded_words(definition, slow)))
-    return [known[word] if word in known else np.array(fast.encode_ordinary(word), kind).tobytes() for word in words]
+def spelled(pieces: pa.Array) -> pa.Array:
+    first = pc.if_else(pc.starts_with(pieces, "\x1f"), pc.utf8_slice_codeunits(pieces, 1), pc.binary_join_element_wise(" ", pieces, ""))
+    return pc.if_else(pc.starts_with(pieces, "\n"), pieces, first)
 
 
 def _encode(definition: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Add ``code`` to rows that are sorted by ``word``, encoding each distinct word once."""
+    """Replace ``word`` by ``code``, its ids; rows sorted by word have each encoded once."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last: dict[str, bytes] = {}
         for batch in batches:
             words = batch.column("word").dictionary_encode()
-            pieces = words.dictionary.to_pylist()
-            new = [piece for piece in pieces if piece not in last]
-            last = {piece: last[piece] for piece in pieces if piece in last} | dict(zip(new, _encoded_pieces(definition.value, new)))
-            codes = pa.array([last[piece] for piece in pieces], pa.binary()).take(words.indices)
-            yield batch.append_column("code", codes)
+            codes = encode_words(definition.value, spelled(words.dictionary)).take(words.indices)
+            yield batch.drop_columns("word").append_column("code", codes.cast(pa.binary()))
 
     return encode
 
@@ -155,12 +80,35 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def common_words(docs: DataFrame, definition: Broadcast, most: int = COMMON, sampled: int = SAMPLED) -> Broadcast:
-    """The ids of the words that are most frequent in about ``sampled`` documents."""
+    """The words that are most frequent in about ``sampled`` documents, and their ids."""
     share = min(1.0, sampled / max(1, docs.count()))
     words = docs.sample(share, seed=7).select("text").mapInArrow(_counted, "word string, times bigint")
     words = words.groupBy("word").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "word").limit(most).select("word")
-    table = words.repartition("word").mapInArrow(_encode(definition), "word string, code binary").toArrow()
-    return docs.sparkSession.sparkContext.broadcast(dict(zip(table["word"].to_pylist(), table["code"].to_pylist())))
+    found = words.toArrow()["word"].combine_chunks()
+    return docs.sparkSession.sparkContext.broadcast((found, encode_words(definition.value, spelled(found))))
+
+
+def _places(texts: pa.Array, common: pa.Array) -> tuple[pa.ListArray, np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """The pieces of some texts and where the ids of each stand, in a list of common words and then of rare ones.
+
+    The rare words of each text are listed in the order in which it first holds
+    them.  Also returns these words, their texts and their numbers within the text.
+    """
+    pieces = split_words(texts)
+    words = pieces.flatten().dictionary_encode()
+    kinds = words.indices.to_numpy()
+    known = pc.fill_null(pc.index_in(words.dictionary, value_set=common), -1).to_numpy()
+    place = known[kinds].astype(np.int64)
+    rare = np.flatnonzero(place < 0)
+    text = np.repeat(np.arange(len(texts)), pieces.value_lengths())[rare]
+    pairs, first, back = np.unique(text * max(1, len(known)) + kinds[rare], return_index=True, return_inverse=True)
+    order = np.argsort(first)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    place[rare] = len(common) + rank[back]
+    owner, kind = np.divmod(pairs[order], max(1, len(known)))
+    number = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    return pieces, place, words.dictionary.take(pa.array(kind)), owner, number
 
 
 def encode(docs: DataFrame, path: str, *kept: str) -> DataFrame:
@@ -170,20 +118,15 @@ def encode(docs: DataFrame, path: str, *kept: str) -> DataFrame:
     empty text has no ids.  Rows that share an id, or have none, each keep
     their own row.
     """
-    docs = in_small_batches(docs).select("doc_id", *kept, F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    docs = in_small_batches(docs).select("doc_id", *kept, text.alias("text"), F.xxhash64("doc_id", text).alias("text_key"))
     definition = share_definition(docs, path)
     common = common_words(docs, definition)
 
-    @F.arrow_udf("array<string>")
-    def rare_words(texts: pa.Array) -> pa.Array:
-        pieces = split_words(texts)
-        words = pieces.flatten().dictionary_encode()
-        rare = np.array([piece not in common.value for piece in words.dictionary.to_pylist()], bool)
-        text = np.repeat(np.arange(len(texts)), pieces.value_lengths())
-        kinds = words.indices.to_numpy()
-        found = np.unique(text[rare[kinds]] * len(rare) + kinds[rare[kinds]]) if len(rare) else np.zeros(0, np.int64)
-        text, kinds = np.divmod(found, max(1, len(rare)))
-        return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32), words.dictionary.take(pa.array(kinds)))
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, _, words, owner, number = _places(batch.column("text"), common.value[0])
+            yield pa.RecordBatch.from_arrays([batch.column("text_key").take(pa.array(owner)), pa.array(number.astype(np.int32)), words], ["key", "number", "word"])
 
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
@@ -191,22 +134,24 @@ def encode(docs: DataFrame, path: str, *kept: str) -> DataFrame:
         return pa.array([packer.compress(text.encode()) for text in texts.to_pylist()], pa.binary())
 
     @F.arrow_udf("array<int>")
-    def assemble(packed: pa.Array, entries: pa.Array) -> pa.Array:
+    def assemble(packed: pa.Array, rare: pa.Array) -> pa.Array:
         unpack = zstandard.ZstdDecompressor()
-        parts = (entry.partition(_MARK) for entry in entries.flatten().to_pylist())
-        rare = {word.decode(): code for word, _, code in parts}
-        pieces = split_words(pa.array([unpack.decompress(text).decode() for text in packed.to_pylist()], pa.string()))
-        words = pieces.flatten().dictionary_encode()
-        found = [common.value.get(piece) or rare.get(piece, b"") for piece in words.dictionary.to_pylist()]
-        return put_together(pieces, pa.array(found, pa.large_binary()).take(words.indices), id_type(definition.value))
-
-    rare = docs.select("doc_id", F.explode(rare_words("text")).alias("word"))
-    rare = rare.repartition("word").sortWithinPartitions("word").mapInArrow(_encode(definition), "doc_id bigint, word string, code binary")
-    entry = F.concat(F.col("word").cast("binary"), F.lit(_MARK), "code")
-    rare = rare.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(entry).alias("rare"))
-    packed = docs.select("doc_id", *kept, pack("text").alias("packed"))
-    both = packed.join(rare, F.col("doc_id").eqNullSafe(F.col("key")), "left")
-    return both.select("doc_id", *kept, assemble("packed", "rare").alias("ids"))
+        texts = pa.array([unpack.decompress(text).decode() for text in packed.to_pylist()], pa.string())
+        pieces, place, _, owner, number = _places(texts, common.value[0])
+        # The ids came in any order; each goes to the number it has in its text.
+        starts = np.searchsorted(owner, np.arange(len(texts)))
+        entries = rare.flatten()
+        target = starts[np.repeat(np.arange(len(texts)), pc.fill_null(rare.value_lengths(), 0))] + entries.field("number").to_numpy()
+        order = np.zeros(len(owner), np.int64)
+        order[target] = np.arange(len(target))
+        codes = pa.concat_arrays([common.value[1], entries.field("code").cast(pa.large_binary()).take(pa.array(order))])
+        return put_together(pieces, codes.take(pa.array(place)), id_type(definition.value))
+
+    rare = docs.select("text_key", "text").mapInArrow(rare_words, "key bigint, number int, word string")
+    rare = rare.repartition("word").sortWithinPartitions("word").mapInArrow(_encode(definition), "key bigint, number int, code binary")
+    rare = rare.groupBy("key").agg(F.collect_set(F.struct("number", "code")).alias("rare"))
+    packed = docs.select("doc_id", *kept, "text_key", pack("text").alias("packed"))
+    return packed.join(rare, packed["text_key"] == rare["key"], "left").select("doc_id", *kept, assemble("packed", "rare").alias("ids"))
 
 
 def decoded(ids: Column | str, definition: Broadcast) -> Column:
@@ -224,19 +169,3 @@ def decoded(ids: Column | str, definition: Broadcast) -> Column:
             return pa.array([text.decode("utf-8", "replace") for text in whole.to_pylist()], pa.string())
 
     return decode(ids)
-
-
-@lru_cache(2)
-def vocabulary(definition: str) -> pa.Array:
-    """The bytes of each token id of a byte-level tokenizer.
-
-    Its vocabulary spells bytes as characters: printable Latin-1 characters
-    stand for themselves, all other bytes in turn for those from 256 on.
-    """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [byte for byte in range(256) if byte not in plain]
-    byte_of = {chr(byte): byte for byte in plain} | {chr(256 + k): byte for k, byte in enumerate(others)}
-    made = tokenizer(definition)
-    spelling = (made.id_to_token(i) or "" for i in range(max(made.get_vocab().values(), default=-1) + 1))
-    pieces = [bytes(byte_of[c] for c in piece) if all(c in byte_of for c in piece) else piece.encode() for piece in spelling]
-    return pa.array(pieces, pa.large_binary())

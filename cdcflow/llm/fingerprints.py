@@ -29,7 +29,7 @@ from cdcflow.llm.words import mix
 #: Digits for each doubling of the number of steps; the first doubling has the steps below FIRST.
 SAMPLES, FIRST = 32, 32
 #: Characters that a task walks together, which bounds memory.
-TOGETHER = 1 << 24
+TOGETHER = 1 << 21
 BANDS, WIDTH = 12, 8
 _CODES = 64
 
@@ -96,13 +96,16 @@ def fingerprint(text: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def walked(column: pa.Array) -> pa.Array:
-        texts, found, at = pc.fill_null(column, "").to_pylist(), [], 0
+        column = pc.fill_null(column, "")
+        # Texts of like length are walked together, so that few steps serve a single text.
+        order = pc.sort_indices(pc.utf8_length(column))
+        texts, found, at = column.take(order).to_pylist(), [], 0
         sizes = np.cumsum([0, *map(len, texts)])
         while at < len(texts):
             to = max(at + 1, int(np.searchsorted(sizes, sizes[at] + TOGETHER, side="right")) - 1)
             found += _walk(texts[at:to])
             at = to
-        return pa.array(found, pa.string())
+        return pa.array(found, pa.string()).take(pa.array(np.argsort(order.to_numpy())))
 
     return walked(text)
 

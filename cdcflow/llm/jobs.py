@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcflow.llm import bpe, classifier, jaccard, mixing, personal, quality, search, secrets, token_file, urls
+from cdcflow.llm import bpe, classifier, jaccard, mixing, personal, quality, search, secrets, token_file, tokens, urls
 from cdcflow.llm.store import in_small_batches
 from cdcflow.session import work_path
 from cdcflow.sources.tables import read_table
@@ -55,7 +55,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     ids = bpe.encode(read_table(spark, folder, "documents"), path)
-    text = bpe.decoded("ids", bpe.share_definition(ids, path))
+    text = bpe.decoded("ids", tokens.share_definition(ids, path))
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2(text, 256).alias("decoded_sha256"))
 

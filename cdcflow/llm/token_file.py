@@ -25,43 +25,36 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdcflow.llm.bpe import encoded_words, id_type, put_together, share_definition, tokenizer
 from cdcflow.llm.store import in_small_batches
+from cdcflow.llm.tokens import encode_words, id_type, put_together, share_definition, tokenizer
 
 #: Ids in a sequence; sequences in a record batch.
 LENGTH, BATCH = 2048, 256
-#: Words whose ids a worker keeps at most; beyond that it starts anew.
-KEPT_WORDS = 1_500_000
 
 #: A comma or full stop between a letter and a space is a word of its own.
-_STOP = r"([A-Za-z])([,.] )"
+_STOP = r"([A-Za-zÀ-ÖØ-öø-ÿ])([,.] )"
 #: Stands for the end id; no text holds this word, since texts are cut at spaces.
 _END = "\n"
-_kept: dict[str, dict[str, bytes]] = {}
 
 
 def token_ids(text: Column | str, definition: Broadcast, end: int) -> Column:
     """The ids of a text and an end id, for a tokenizer that drops white space.
 
-    Such a tokenizer encodes each word by itself, so a worker encodes a word
-    when it first meets it and keeps the ids.  The result is an array of
-    32-bit integers.  A null text counts as empty.
+    Such a tokenizer encodes each word by itself, so each distinct word of a
+    batch of texts is encoded once.  The result is an array of 32-bit integers.
+    A null text counts as empty.
     """
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        known = _kept.setdefault(definition.value[:64], {})
-        if len(known) > KEPT_WORDS:
-            known.clear()
         parted = pc.replace_substring_regex(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), _STOP, r"\1 \2")
         pieces = pc.split_pattern(pc.binary_join_element_wise(parted, _END, " "), " ")
         words = pieces.flatten().dictionary_encode()
-        kinds = words.dictionary.to_pylist()
-        new = [word for word in kinds if word not in known]
-        known.update(zip(new, encoded_words(definition.value, new)))
-        known[_END] = np.array([end], id_type(definition.value)).tobytes()
-        codes = list(map(known.__getitem__, kinds))
-        return put_together(pieces, pa.array(codes, pa.large_binary()).take(words.indices), id_type(definition.value))
+        kind = id_type(definition.value)
+        codes = pa.concat_arrays([encode_words(definition.value, words.dictionary), pa.array([np.array([end], kind).tobytes()], pa.large_binary())])
+        ends = pc.equal(words.dictionary, _END).to_numpy(zero_copy_only=False)
+        place = np.where(ends, len(ends), np.arange(len(ends)))[words.indices.to_numpy()]
+        return put_together(pieces, codes.take(pa.array(place)), kind)
 
     return encode(text)
 

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from cdcflow.llm import bpe
+from cdcflow.llm import bpe, tokens
 from tests.llm.rows import ODD, documents, prose
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -21,15 +21,15 @@ def plain():
 
 def test_pieces_spell_the_text():
     texts = [text or "" for text in TEXTS]
-    for text, pieces in zip(texts, bpe.split_words(pa.array(texts)).to_pylist()):
-        assert "".join(map(bpe.spelled, pieces)) == text
+    for text, pieces in zip(texts, bpe.split_words(pa.array(texts))):
+        assert "".join(bpe.spelled(pieces.values).to_pylist()) == text
 
 
 @pytest.mark.parametrize("common", [bpe.COMMON, 5])
 def test_ids_and_texts_equal_the_tokenizers(spark, plain, monkeypatch, common):
     monkeypatch.setattr(bpe.common_words, "__defaults__", (common, bpe.SAMPLED))
     ids = bpe.encode(documents(spark, TEXTS), PATH)
-    rows = ids.select("*", bpe.decoded("ids", bpe.share_definition(ids, PATH)).alias("text")).orderBy("doc_id").collect()
+    rows = ids.select("*", bpe.decoded("ids", tokens.share_definition(ids, PATH)).alias("text")).orderBy("doc_id").collect()
     for row, text in zip(rows, TEXTS, strict=True):
         expected = plain.encode(text or "", add_special_tokens=False).ids
         assert row["ids"] == expected
@@ -40,7 +40,7 @@ def test_repeated_and_missing_ids_keep_their_rows(spark, monkeypatch):
     monkeypatch.setattr(bpe.common_words, "__defaults__", (1, bpe.SAMPLED))
     docs = spark.createDataFrame([(None, "one two"), (None, "three four"), (1, "five six"), (1, "five six"), (1, None)], "doc_id bigint, text string")
     ids = bpe.encode(docs, PATH)
-    texts = ids.select(bpe.decoded("ids", bpe.share_definition(ids, PATH)).alias("text")).collect()
+    texts = ids.select(bpe.decoded("ids", tokens.share_definition(ids, PATH)).alias("text")).collect()
     assert sorted(row["text"] for row in texts) == ["", "five six", "five six", "one two", "three four"]
     assert bpe.encode(docs.limit(0), PATH).count() == 0
 
@@ -48,5 +48,5 @@ def test_repeated_and_missing_ids_keep_their_rows(spark, monkeypatch):
 def test_bytes_that_are_not_text_are_marked(spark, plain):
     ids = plain.encode("\U0001f600", add_special_tokens=False).ids[:1]
     df = spark.createDataFrame([(ids,), ([],), (None,)], "ids array<int>")
-    rows = df.select(bpe.decoded("ids", bpe.share_definition(df, PATH)).alias("text")).collect()
+    rows = df.select(bpe.decoded("ids", tokens.share_definition(df, PATH)).alias("text")).collect()
     assert [row["text"] for row in rows] == [plain.decode(ids), "", ""]

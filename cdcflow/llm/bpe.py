@@ -6,8 +6,11 @@ together, and each distinct word needs to be encoded only once:
 * the words that are common in a bounded sample of documents are encoded
   first and sent to every executor (``COMMON`` words at most);
 * all other words of a document are numbered in the order in which it first
-  holds them, brought together by word, and encoded once each; their ids then
-  return to the document and take the places that the numbers name.
+  holds them, brought together by word, and encoded once each.
+
+Texts themselves are not moved: each becomes the positions of its words in the
+list of common words, with the numbers of its other words in between.  Ids then
+take the places that these name.
 
 The sample decides only which way a word takes, never its ids.  Decoding looks
 up the piece of each id in the tokenizer's vocabulary, a table of fixed size.
@@ -61,13 +64,19 @@ def spelled(pieces: pa.Array) -> pa.Array:
 
 
 def _encode(definition: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Replace ``word`` by ``code``, its ids; rows sorted by word have each encoded once."""
+    """Replace ``number`` and ``word`` by ``entry``, four bytes of the number and then the word's ids.
+
+    Rows are sorted by word, so that each is encoded once.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch.column("word").dictionary_encode()
-            codes = encode_words(definition.value, spelled(words.dictionary)).take(words.indices)
-            yield batch.drop_columns("word").append_column("code", codes.cast(pa.binary()))
+            codes = encode_words(definition.value, spelled(words.dictionary)).take(words.indices).cast(pa.binary())
+            ends = pa.py_buffer(np.arange(0, 4 * len(codes) + 4, 4, np.int32))
+            numbers = pa.Array.from_buffers(pa.binary(), len(codes), [None, ends, pa.py_buffer(batch.column("number").to_numpy().astype("<i4"))])
+            entries = pc.binary_join_element_wise(numbers, codes, pa.scalar(b""))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), entries], ["key", "entry"])
 
     return encode
 
@@ -88,11 +97,12 @@ def common_words(docs: DataFrame, definition: Broadcast, most: int = COMMON, sam
     return docs.sparkSession.sparkContext.broadcast((found, encode_words(definition.value, spelled(found))))
 
 
-def _places(texts: pa.Array, common: pa.Array) -> tuple[pa.ListArray, np.ndarray, pa.Array, np.ndarray, np.ndarray]:
-    """The pieces of some texts and where the ids of each stand, in a list of common words and then of rare ones.
+def _places(texts: pa.Array, common: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """Where each word of some texts stands in a list of common words; for rare ones, behind it by their number.
 
-    The rare words of each text are listed in the order in which it first holds
-    them.  Also returns these words, their texts and their numbers within the text.
+    Returns these places and how many each text has; then, for the rare words of
+    each text in the order in which it first holds them, the word, its text and
+    its number.
     """
     pieces = split_words(texts)
     words = pieces.flatten().dictionary_encode()
@@ -105,10 +115,33 @@ def _places(texts: pa.Array, common: pa.Array) -> tuple[pa.ListArray, np.ndarray
     order = np.argsort(first)
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
-    place[rare] = len(common) + rank[back]
     owner, kind = np.divmod(pairs[order], max(1, len(known)))
     number = np.arange(len(owner)) - np.searchsorted(owner, owner)
-    return pieces, place, words.dictionary.take(pa.array(kind)), owner, number
+    place[rare] = len(common) + number[rank[back]]
+    return place, pieces.value_lengths().to_numpy(), words.dictionary.take(pa.array(kind)), owner, number
+
+
+def _packed(place: np.ndarray, packer: zstandard.ZstdCompressor) -> bytes:
+    """Places byte by byte, the lowest of all first, since the higher ones hardly vary."""
+    return packer.compress(place.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpacked(packed: bytes, unpacker: zstandard.ZstdDecompressor) -> np.ndarray:
+    planes = np.frombuffer(unpacker.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+
+
+def _parted(entries: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The numbers in the first four bytes of entries, and the ids that follow them."""
+    if not len(entries):
+        return np.zeros(0, np.int32), pa.array([], pa.large_binary())
+    ends = np.frombuffer(entries.buffers()[1], np.int32)[entries.offset : entries.offset + len(entries) + 1].astype(np.int64)
+    data, ends = np.frombuffer(entries.buffers()[2], np.uint8)[ends[0] : ends[-1]], ends - ends[0]
+    head = ends[:-1, None] + np.arange(4)
+    rest = np.ones(len(data), bool)
+    rest[head] = False
+    ends -= 4 * np.arange(len(ends))
+    return data[head].view("<i4").ravel(), pa.Array.from_buffers(pa.large_binary(), len(entries), [None, pa.py_buffer(ends), pa.py_buffer(data[rest])])
 
 
 def encode(docs: DataFrame, path: str, *kept: str) -> DataFrame:
@@ -131,25 +164,27 @@ def encode(docs: DataFrame, path: str, *kept: str) -> DataFrame:
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
         packer = zstandard.ZstdCompressor(level=3)
-        return pa.array([packer.compress(text.encode()) for text in texts.to_pylist()], pa.binary())
+        place, sizes, *_ = _places(texts, common.value[0])
+        return pa.array([_packed(part, packer) for part in np.split(place, np.cumsum(sizes)[:-1])], pa.binary())
 
     @F.arrow_udf("array<int>")
     def assemble(packed: pa.Array, rare: pa.Array) -> pa.Array:
-        unpack = zstandard.ZstdDecompressor()
-        texts = pa.array([unpack.decompress(text).decode() for text in packed.to_pylist()], pa.string())
-        pieces, place, _, owner, number = _places(texts, common.value[0])
-        # The ids came in any order; each goes to the number it has in its text.
-        starts = np.searchsorted(owner, np.arange(len(texts)))
-        entries = rare.flatten()
-        target = starts[np.repeat(np.arange(len(texts)), pc.fill_null(rare.value_lengths(), 0))] + entries.field("number").to_numpy()
-        order = np.zeros(len(owner), np.int64)
-        order[target] = np.arange(len(target))
-        codes = pa.concat_arrays([common.value[1], entries.field("code").cast(pa.large_binary()).take(pa.array(order))])
-        return put_together(pieces, codes.take(pa.array(place)), id_type(definition.value))
+        unpacker = zstandard.ZstdDecompressor()
+        texts = [_unpacked(text, unpacker) for text in packed.to_pylist()]
+        place, sizes = np.concatenate(texts), np.array([len(text) for text in texts])
+        counts, entries = pc.fill_null(rare.value_lengths(), 0).to_numpy(), rare.flatten()
+        starts = np.cumsum(counts) - counts  # the first entry of each text
+        number, codes = _parted(entries)
+        # Entries come in any order; each goes to the place of its number.
+        order = np.zeros(len(entries), np.int64)
+        order[np.repeat(starts, counts) + number] = np.arange(len(entries))
+        codes = pa.concat_arrays([common.value[1], codes.take(pa.array(order))])
+        place += np.where(place >= len(common.value[0]), np.repeat(starts, sizes), 0)
+        return put_together(np.concatenate([[0], np.cumsum(sizes)]), codes.take(pa.array(place)), id_type(definition.value))
 
     rare = docs.select("text_key", "text").mapInArrow(rare_words, "key bigint, number int, word string")
-    rare = rare.repartition("word").sortWithinPartitions("word").mapInArrow(_encode(definition), "key bigint, number int, code binary")
-    rare = rare.groupBy("key").agg(F.collect_set(F.struct("number", "code")).alias("rare"))
+    rare = rare.repartition("word").sortWithinPartitions("word").mapInArrow(_encode(definition), "key bigint, entry binary")
+    rare = rare.groupBy("key").agg(F.collect_set("entry").alias("rare"))
     packed = docs.select("doc_id", *kept, "text_key", pack("text").alias("packed"))
     return packed.join(rare, packed["text_key"] == rare["key"], "left").select("doc_id", *kept, assemble("packed", "rare").alias("ids"))
 

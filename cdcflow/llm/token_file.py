@@ -54,7 +54,7 @@ def token_ids(text: Column | str, definition: Broadcast, end: int) -> Column:
         codes = pa.concat_arrays([encode_words(definition.value, words.dictionary), pa.array([np.array([end], kind).tobytes()], pa.large_binary())])
         ends = pc.equal(words.dictionary, _END).to_numpy(zero_copy_only=False)
         place = np.where(ends, len(ends), np.arange(len(ends)))[words.indices.to_numpy()]
-        return put_together(pieces, codes.take(pa.array(place)), kind)
+        return put_together(pieces.offsets.to_numpy() - pieces.offsets[0].as_py(), codes.take(pa.array(place)), kind)
 
     return encode(text)
 

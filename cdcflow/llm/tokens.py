@@ -124,10 +124,12 @@ def encode_words(definition: str, words: pa.Array) -> pa.Array:
     return found.take(pa.array(place))
 
 
-def put_together(words: pa.ListArray, codes: pa.Array, kind: np.dtype) -> pa.ListArray:
-    """The ids of each text: those of its words, one after the other."""
+def put_together(starts: np.ndarray, codes: pa.Array, kind: np.dtype) -> pa.ListArray:
+    """The ids of each text: those of its words, one after the other.
+
+    ``starts`` numbers the first word of each text, and one more at the end.
+    """
     _, ends, data = codes.buffers()
-    starts = words.offsets.to_numpy() - words.offsets[0].as_py()
     ends = np.frombuffer(ends, np.int64)[starts + codes.offset] // kind.itemsize if len(codes) else np.zeros(len(starts), np.int64)
     ids = np.frombuffer(data or b"", np.uint8)[: int(ends[-1]) * kind.itemsize].view(kind).astype(np.int32)
     return pa.ListArray.from_arrays(ends.astype(np.int32), ids)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from cdcflow.llm.store import in_small_batches
 from cdcflow.llm.tokens import encode_words, id_type, put_together, share_definition, vocabulary
 
-COMMON, SAMPLED = 600_000, 20_000
+COMMON, SAMPLED = 1_000_000, 50_000
 
 _SPACES = r"[\t-\r\x1c-\x1f\x{85}\p{Z}]"
 #: White space that follows white space or ends a text.

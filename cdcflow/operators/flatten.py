@@ -81,7 +81,7 @@ def flatten(
     """All landing rows with typed event columns and a ``reason`` (null when valid).
 
     Columns: ``table_name, topic, partition, offset, create_time_ms, key_id, op,
-    ts_ms_cdc, ts_ms_sourcedb, <positions>, before_id, after_id, after_json,
+    ts_ms_cdc, ts_ms_sourcedb, source, <positions>, before_id, after_id, after_json,
     <image columns but id>, meta_ok, content_ok, row_hash, reason`` and, with
     ``keep_raw``, the two JSON text columns.  A job that reads only one of the
     documents can skip parsing the other (``metadata=False`` or
@@ -128,6 +128,7 @@ def flatten(
         op.alias("op"),
         as_long(p["ts_ms"]).alias("ts_ms_cdc"),
         as_long(src["ts_ms"]).alias("ts_ms_sourcedb"),
+        src.alias("source"),
         *[fn(src).cast(t).alias(name) for name, fn, t in dialect.positions],
         *_image_parts(p, dialect, images),
         meta_ok.alias("meta_ok"),
@@ -151,6 +152,7 @@ def flatten(
         "op",
         "ts_ms_cdc",
         "ts_ms_sourcedb",
+        "source",
         *dialect.position_names,
         "before_id",
         *image,

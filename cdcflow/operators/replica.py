@@ -54,6 +54,7 @@ def stored_columns(dialect: Dialect) -> list[str]:
     """Everything a stored replica row carries (public columns plus merge state)."""
     return [
         *replica_columns(dialect),
+        "source",
         "after_id",
         "payload",
         "offset",
@@ -70,6 +71,7 @@ _COMMENTS = {
     "ts_ms_sourcedb": "source commit time, epoch ms",
     "ts_ms_cdc": "capture time, epoch ms",
     "ts_ms_replica": "time the row was applied, epoch ms",
+    "source": "server, transaction and log position of the event that wrote the row",
     "payload": "after image as JSON text",
     "offset": "landing offset of the event that wrote the row",
     "arrival_minute": "UTC minute (epoch minutes) in which that event was landed",
@@ -100,6 +102,7 @@ def to_replica_rows(
         F.col("op").alias("cdc_operation"),
         F.col("ts_ms_sourcedb"),
         F.col("ts_ms_cdc"),
+        F.col("source"),
         F.when(F.col("op") != DELETE, decoded["after_id"]).alias("after_id"),
         F.when(F.col("op") != DELETE, F.col("after_json")).alias("payload"),
         F.col("offset"),
@@ -122,6 +125,7 @@ def event_columns(dialect: Dialect) -> list[str]:
         "op",
         "ts_ms_cdc",
         "ts_ms_sourcedb",
+        "source",
         *dialect.position_names,
         "offset",
         "partition",

@@ -54,13 +54,17 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/{COMPLETE}")
 
 
-def complete_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    """Names of the completely written folders under a path that begin with a prefix."""
+def folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names under a path that begin with a prefix; none if the path is missing."""
     if not exists(spark, path):
         return []
     fs, jpath = filesystem(spark, path)
-    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
-    return sorted(name for name in names if name.startswith(prefix) and is_complete(spark, f"{path.rstrip('/')}/{name}"))
+    return sorted(name for status in fs.listStatus(jpath) if (name := status.getPath().getName()).startswith(prefix))
+
+
+def complete_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the completely written folders under a path that begin with a prefix."""
+    return [name for name in folders(spark, path, prefix) if is_complete(spark, f"{path.rstrip('/')}/{name}")]
 
 
 def ensure_dir(spark: SparkSession, path: str) -> None:

@@ -3,9 +3,12 @@
 Each micro-batch drops tombstones, routes records to their landing tables,
 skips records already landed (in the existing landing tables or an earlier
 batch) and appends the rest under ``<out>/land_seq=<n>/table_name=<t>``.
-A replayed batch finds its mark and writes nothing; an idle batch writes
-nothing.  ``land_seq`` lets downstream streams apply later landings
-after earlier ones.
+An idle batch writes nothing.  ``land_seq`` lets downstream streams apply later
+landings after earlier ones.
+
+What is done is kept as spans of offsets under ``<out>/_offsets``: once for the
+landing tables, then with each batch.  A batch reads these, never the rows that
+were landed before it.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cdcflow.operators import ingest
+from cdcflow.operators import ingest, offsets
 from cdcflow.sources import sinks
 
 LANDED_SCHEMA = T.StructType(
@@ -43,6 +46,14 @@ def landed_so_far(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).option("basePath", out).parquet(*complete)
 
 
+def done_offsets(spark: SparkSession, out: str, landings: Sequence[DataFrame]) -> DataFrame:
+    """Spans of the offsets in the landing tables, found when a folder is first used, and of all batches since."""
+    folder = f"{out.rstrip('/')}/_offsets"
+    if not sinks.is_complete(spark, f"{folder}/set=tables"):
+        offsets.spans(ingest.landed_positions(landings)).write.mode("overwrite").parquet(f"{folder}/set=tables")
+    return spark.read.parquet(*(f"{folder}/{name}" for name in sinks.complete_folders(spark, folder, "set=")))
+
+
 def land_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -54,19 +65,26 @@ def land_batch(
 ) -> bool:
     """Land one micro-batch of topic records; returns False when nothing was written.
 
-    A repeated batch finds its mark and does nothing; if the mark was lost, its
-    records are found among those landed.  So are those of a stream with a new
-    checkpoint that reads the topics again.
+    A batch first notes the number of its landing, then lands, then adds its
+    offsets to those that are done.  A repeated batch goes on from what it finds:
+    it does nothing, or only adds its offsets, or writes its landing again.  A
+    stream with a new checkpoint finds the offsets of the one before it.
     """
-    done = [int(name.split("=")[1]) for name in sinks.complete_folders(spark, out, "land_seq=")]
-    mark = f"{out.rstrip('/')}/_batches/{stream}-{batch_id}"
-    if sinks.exists(spark, mark):
+    out, name = out.rstrip("/"), f"{stream}-{batch_id}"
+    if sinks.is_complete(spark, f"{out}/_offsets/set={name}"):
         return False
-    new = ingest.land_new_records(batch, routes, [*landings, landed_so_far(spark, out).select("record_metadata")])
-    written = not new.isEmpty()
-    if written:
-        new.write.mode("overwrite").partitionBy("table_name").parquet(f"{out.rstrip('/')}/land_seq={max(done, default=0) + 1}")
-    sinks.ensure_dir(spark, mark)
+    noted = [int(note.split("=")[1]) for note in sinks.folders(spark, f"{out}/_batches", f"{name}=")]
+    number = noted[0] if noted else 1 + max((int(n.split("=")[1]) for n in sinks.folders(spark, out, "land_seq=")), default=0)
+    written = False
+    if not (noted and sinks.is_complete(spark, f"{out}/land_seq={number}")):
+        unseen = offsets.outside(batch, done_offsets(spark, out, landings))
+        new = ingest.to_landing_rows(unseen, routes).persist()
+        written = new.count() > 0
+        if written:
+            sinks.ensure_dir(spark, f"{out}/_batches/{name}={number}")
+            new.write.mode("overwrite").partitionBy("table_name").parquet(f"{out}/land_seq={number}")
+        new.unpersist()
+    offsets.spans(batch).write.mode("overwrite").parquet(f"{out}/_offsets/set={name}")
     return written
 
 

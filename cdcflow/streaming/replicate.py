@@ -1,8 +1,8 @@
 """Continuous replication: landing rows read as a stream, one merge per micro-batch.
 
-The replica is the only state.  It is stored as numbered versions
-(``<target>/v=<n>-<stream>-<batch>``); a micro-batch reads the newest complete
-version and writes the next.  A replayed batch finds its version complete and
+The replica is the only state.  It is stored in buckets of keys, with numbered
+versions (``<target>/v=<n>-<stream>-<batch>``) that name the folder of each; a
+micro-batch reads and rewrites only the buckets of its keys.  A replayed batch finds its version complete and
 does nothing, while a stream with a new checkpoint goes on from the replica as
 it stands; a failed batch leaves the previous version intact, and the
 stream's checkpoint advances only after the version is written.  A batch with
@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cdcflow.functions.dialects import Dialect
 from cdcflow.operators import flatten, replica
-from cdcflow.sources import sinks
+from cdcflow.sources import buckets, sinks
 
 ARRIVAL_ORDER = ("land_seq", "arrival_minute")
 
@@ -46,7 +46,7 @@ def stream_events(landing_stream: DataFrame, dialect: Dialect) -> DataFrame:
 
 def live_replica(spark: SparkSession, target: str, dialect: Dialect) -> DataFrame:
     """The replica's live rows (markers hidden); none before the first version."""
-    state = sinks.read_latest(spark, target)
+    state = buckets.read(spark, target)
     if state is None:
         empty = spark.createDataFrame([], "record_metadata string, record_content string")
         state = replica.newest_state(stream_events(empty, dialect), dialect, arrival_order(dialect))
@@ -78,12 +78,12 @@ def merge_batch(
         rows_in = events.count()
         if rows_in == 0:
             return False
-        state = sinks.read_latest(spark, target)
+        state = buckets.read(spark, target, ["id"], touched_by=events)
         if state is None:
             new = replica.newest_state(events, dialect, order)
         else:
             new = replica.merge_guarded(state, events, dialect, order)
-        sinks.write_next(new, target, batch)
+        buckets.write(new, target, batch, ["id"])
         if runs:
             record_run(spark, runs, dialect, batch_id, batch, started, rows_in)
         return True

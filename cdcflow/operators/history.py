@@ -100,6 +100,24 @@ def live_rows_by_day(events: DataFrame, dialect: Dialect, first_day: date, last_
     return out.select(F.date_add(F.lit("1970-01-01").cast("date"), F.col("day_no").cast("int")).alias("day"), F.col("live").cast("bigint"))
 
 
+def daily_states(events: DataFrame, dialect: Dialect, first_day: date, last_day: date) -> DataFrame:
+    """The live rows at the last millisecond of every UTC day in the range, with ``day``.
+
+    Each version is repeated for the days from its capture to the day before its
+    successor's, so no day's state is computed anew.
+    """
+    cols = list(dict.fromkeys(["id", "op", *dialect.order, *dialect.data_columns]))
+    ev = events.filter(F.col("ts_ms_cdc").isNotNull()).select(*cols)
+    hours = sequence.slices("ts_ms_cdc", sequence.HOUR_MS)
+    versions = sequence.beside(ev, ["id"], dialect.order, hours, "ts_ms_cdc", "next_ts_ms_cdc").filter(F.col("op") != DELETE)
+    day_of = lambda c: F.floor(F.col(c) / DAY_MS)
+    first = F.greatest(day_of("ts_ms_cdc"), F.lit(_epoch_day(first_day)))
+    last = F.least(F.coalesce(day_of("next_ts_ms_cdc") - 1, F.lit(_epoch_day(last_day))), F.lit(_epoch_day(last_day)))
+    days = versions.filter(first <= last).withColumn("day_no", F.explode(F.sequence(first, last)))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.col("day_no").cast("int"))
+    return days.select(day.alias("day"), "id", *dialect.data_columns, "ts_ms_cdc")
+
+
 def recreated_keys(events: DataFrame, dialect: Dialect) -> DataFrame:
     """Keys with a 'c' event after some 'd' event, and how many such 'c' events.
 

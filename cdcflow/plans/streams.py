@@ -21,9 +21,10 @@ from cdcflow.operators.flatten import valid_events
 from cdcflow.operators.runs import run_records
 from cdcflow.session import work_path
 from cdcflow.sources import sinks, streams, tables
-from cdcflow.streaming import ingest, replicate, volume
+from cdcflow.streaming import ingest, replicate, topics, volume
 
 ONCE = {"availableNow": True}
+SUBSCRIBED = ["mysqldb.inventory.users", "mysqldb.inventory.sessions", "postgresdb.inventory.product"]
 LANDED_COLUMNS = [
     "table_name",
     "topic",
@@ -153,3 +154,10 @@ def stream_run_history(spark: SparkSession, root: str) -> DataFrame:
         _run(replicate.replicate_stream(source, d, target, f"{base}/checkpoint_{d.name}", ONCE, runs=folder))
         runs.append(spark.read.parquet(folder))
     return run_records(reduce(lambda a, b: a.unionByName(b), runs))
+
+
+def replicate_subscribed_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Current row of every key of three topics, followed as a stream from their earliest records."""
+    base = work_path(spark, "topics")
+    _run(topics.replicate_topics(streams.topic_record_stream(spark, root), SUBSCRIBED, f"{base}/rows", f"{base}/checkpoint", ONCE))
+    return topics.topic_rows(spark, SUBSCRIBED, f"{base}/rows")

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from cdcflow.llm.store import in_small_batches
 from cdcflow.llm.tokens import encode_words, id_type, put_together, share_definition, vocabulary
 
-COMMON, SAMPLED = 1_000_000, 50_000
+COMMON, SAMPLED = 1_000_000, 20_000
 
 _SPACES = r"[\t-\r\x1c-\x1f\x{85}\p{Z}]"
 #: White space that follows white space or ends a text.
@@ -122,13 +122,22 @@ def _places(texts: pa.Array, common: pa.Array) -> tuple[np.ndarray, np.ndarray,
 
 
 def _packed(place: np.ndarray, packer: zstandard.ZstdCompressor) -> bytes:
-    """Places byte by byte, the lowest of all first, since the higher ones hardly vary."""
-    return packer.compress(place.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+    """Places in seven bits a byte, the lowest first, as many bytes as each needs; common words have low places."""
+    parts = place[:, None] >> np.arange(0, 35, 7)
+    more = parts[:, 1:] > 0
+    bytes_ = (parts & 127).astype(np.uint8)
+    bytes_[:, :-1] |= more.astype(np.uint8) << 7
+    used = np.ones(bytes_.shape, bool)
+    used[:, 1:] = more
+    return packer.compress(bytes_[used].tobytes())
 
 
 def _unpacked(packed: bytes, unpacker: zstandard.ZstdDecompressor) -> np.ndarray:
-    planes = np.frombuffer(unpacker.decompress(packed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+    data = np.frombuffer(unpacker.decompress(packed), np.uint8)
+    ends = data < 128
+    starts = np.flatnonzero(np.concatenate([[True], ends[:-1]])) if len(data) else np.zeros(0, np.int64)
+    step = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+    return np.add.reduceat((data & 127).astype(np.int64) << 7 * step, starts) if len(data) else starts
 
 
 def _parted(entries: pa.Array) -> tuple[np.ndarray, pa.Array]:

@@ -1,7 +1,9 @@
 import os
 
+import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 from cdcflow.llm import bpe, tokens
@@ -25,6 +27,12 @@ def test_pieces_spell_the_text():
         assert "".join(bpe.spelled(pieces.values).to_pylist()) == text
 
 
+def test_packed_places_come_back():
+    for place in ([], [0], [127, 128, 0, 16383, 16384, 2**21, 2**28, 2**31], list(range(300))):
+        packed = bpe._packed(np.array(place, np.int64), zstandard.ZstdCompressor())
+        assert bpe._unpacked(packed, zstandard.ZstdDecompressor()).tolist() == place
+
+
 @pytest.mark.parametrize("common", [bpe.COMMON, 5])
 def test_ids_and_texts_equal_the_tokenizers(spark, plain, monkeypatch, common):
     monkeypatch.setattr(bpe.common_words, "__defaults__", (common, bpe.SAMPLED))

@@ -24,6 +24,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -184,13 +186,29 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (entry, ids, seeks, hub)], ["entry", "id", "seeks", "hub"])
 
 
+def packed(text):
+    """The text compressed, since it travels with every pair that it is in."""
+
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        packer = zstandard.ZstdCompressor(level=3)
+        return pa.array([packer.compress(text.encode()) for text in pc.fill_null(texts, "").to_pylist()], pa.binary())
+
+    return pack(text)
+
+
+def _texts(column: pa.Array) -> pa.Array:
+    unpacker = zstandard.ZstdDecompressor()
+    return pa.array([unpacker.decompress(text).decode() for text in column.to_pylist()], pa.string())
+
+
 def overlap(left, right):
-    """Whether two texts have shingle sets that overlap by four fifths or more."""
+    """Whether two packed texts have shingle sets that overlap by four fifths or more."""
 
     @F.arrow_udf("boolean")
     def enough(a: pa.Array, b: pa.Array) -> pa.Array:
         found = []
-        for x, y in zip(shingle_sets(a), shingle_sets(b)):
+        for x, y in zip(shingle_sets(_texts(a)), shingle_sets(_texts(b))):
             both = np.sort(np.concatenate([x, y]))
             common = int((both[1:] == both[:-1]).sum())
             found.append(common > 0 and 100 * common >= 80 * (len(both) - common))
@@ -216,7 +234,7 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of ids whose texts overlap enough."""
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ids")
-    texts = stored(_only(docs, ids), "texts")
+    texts = stored(_only(docs, ids).select("id", packed("text").alias("text")), "texts")
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
     return both.where(overlap("left", "right")).select("a", "b")
 

@@ -105,7 +105,11 @@ def with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame, sign: str = "[secret]") -> DataFrame:
-    """The documents with every reported span replaced by a sign; spans that overlap become one."""
+    """The documents with every reported span replaced by a sign; spans that overlap become one.
+
+    All columns and rows are kept, whatever their names, repeated rows and rows
+    without an id too.  A null text becomes empty.
+    """
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("at"))
 
     def cut(done: Column, span: Column) -> Column:
@@ -115,7 +119,10 @@ def redact(docs: DataFrame, sign: str = "[secret]") -> DataFrame:
 
     whole = lambda done: F.concat(done["text"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.length("text")))
     clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, cut, whole)).otherwise(F.col("text"))
-    return with_spans(marked(docs), find_secrets(docs)).withColumn("text", clean).select(*docs.columns)
+    # The other columns go along as one, so that none can clash with those made here.
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    rows = with_spans(marked(rows), find_secrets(rows)).withColumn("text", clean)
+    return rows.select(*("text" if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))
 
 
 def listed(spans: Column) -> Column:

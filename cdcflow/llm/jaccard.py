@@ -197,9 +197,12 @@ def packed(text):
     return pack(text)
 
 
-def _texts(column: pa.Array) -> pa.Array:
+def _sets(column: pa.Array) -> Iterator[np.ndarray]:
+    """The shingle sets of packed texts, of which a few at a time are unpacked."""
     unpacker = zstandard.ZstdDecompressor()
-    return pa.array([unpacker.decompress(text).decode() for text in column.to_pylist()], pa.string())
+    for at in range(0, len(column), 64):
+        texts = [unpacker.decompress(text).decode() for text in column.slice(at, 64).to_pylist()]
+        yield from shingle_sets(pa.array(texts, pa.string()))
 
 
 def overlap(left, right):
@@ -208,7 +211,7 @@ def overlap(left, right):
     @F.arrow_udf("boolean")
     def enough(a: pa.Array, b: pa.Array) -> pa.Array:
         found = []
-        for x, y in zip(shingle_sets(_texts(a)), shingle_sets(_texts(b))):
+        for x, y in zip(_sets(a), _sets(b)):
             both = np.sort(np.concatenate([x, y]))
             common = int((both[1:] == both[:-1]).sum())
             found.append(common > 0 and 100 * common >= 80 * (len(both) - common))

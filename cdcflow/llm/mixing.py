@@ -77,17 +77,23 @@ def whole_weights(weights: list[float | None], period: int = PERIOD) -> list[int
 
 
 def mix(docs: DataFrame, weights: DataFrame | None = None, block: int = BLOCK, period: int = PERIOD) -> DataFrame:
-    """The documents with their ``place`` in the mix and their ``turn`` within a piece of half a block.
+    """The documents with their ``place`` in the mix and their ``turn``, as ``placed`` finds them.
+
+    Columns with one of these names are replaced.
+    """
+    return placed(docs.drop("place", "turn"), weights, block, period).select("doc.*", "place", "turn")
+
+
+def placed(docs: DataFrame, weights: DataFrame | None = None, block: int = BLOCK, period: int = PERIOD) -> DataFrame:
+    """Each document as a struct ``doc``, its ``place`` in the mix and its ``turn`` within a piece of half a block.
 
     Sorting by both gives the mix.  ``weights`` has ``source`` and ``weight``;
     without it, or for a source that it lacks, the weight is the square root
     of the source's number of documents, or one place in ``period``.  A block
     has two documents or more.  No document is left out or repeated: a source that runs out leaves its places empty.
     Documents of a source follow in an order drawn from a hash of their id and
-    text.  A null source counts as a source of its own.  Columns named
-    ``place`` or ``turn`` are replaced.
+    text.  A null source counts as a source of its own.
     """
-    docs = docs.drop("place", "turn")
     lot = F.xxhash64("doc_id", "text")
     sizes = stored(docs.groupBy("source").agg(F.count("*").alias("size")), "source-sizes")
     if weights is None:
@@ -114,4 +120,4 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, block: int = BLOCK, p
     rows = rows.join(plan, F.col("source").eqNullSafe(F.col("name")))
     at = F.col("before") + F.col("number")
     piece = max(1, block // 2)
-    return rows.select("doc.*", place_of(F.floor(at / piece), "route").alias("place"), (at % piece).cast("int").alias("turn"))
+    return rows.select("doc", place_of(F.floor(at / piece), "route").alias("place"), (at % piece).cast("int").alias("turn"))

@@ -17,49 +17,67 @@ from cdcflow.llm.store import stored
 from cdcflow.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each row of files that Spark wrote as a struct ``row``, with its ``position`` in the order of writing, from zero.
+
+    Spark reads files back in another order, but their names begin with the
+    number of the part that they hold.  The position tells rows apart that
+    share an id, have none, or are equal.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("index"))
+    part = F.regexp_extract("file", r"^part-(\d+)", 1).try_cast("bigint")
+    before = Window.orderBy(part, "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("file").count().select("file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    files = stored(files, "file-starts")
+    return rows.join(F.broadcast(files), "file").select("row", (F.col("before") + F.col("index")).alias("position"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject.
+
+    Each row is judged by its text alone, so equal texts share their fate.  A
+    null or empty text has too few words and goes.
+    """
     model = quality.train(docs, read_table(spark, folder, "labels"))
     return docs.where(quality.statistics("text", model)["kept"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group that shares four fifths of its shingles.
+    """Keep the first row of each group of texts that share four fifths of their shingles.
 
-    Documents without a word, or without an id, are in no group and stay.
+    Rows are told apart by their position, so one with a repeated id, or none,
+    goes only if its own text is a copy.  Texts without a word are in no group
+    and stay.
     """
-    groups = jaccard.link_documents(docs)
-    copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    groups = jaccard.link_documents(rows.select(F.col("position").alias("doc_id"), "row.text"))
+    copies = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("position")), "copies")
+    return rows.join(copies, "position", "left_anti").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace credentials by a sign."""
+    """Replace credentials by a sign.  All rows stay; a null text becomes empty."""
     return secrets.redact(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the documents into an order in which every stretch holds the target mix of sources."""
-    return mixing.mix(docs).orderBy("place", "turn").select(docs.columns)
-
+    """Put the documents into an order in which every stretch holds the target mix of sources.
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """Rows read from files that Spark wrote, with their ``position`` in the order of writing, from zero.
-
-    Spark reads files back in another order, but their names begin with the
-    number of the part that they hold.
+    All rows stay.  Those without a source count as a source of their own, and
+    equal rows follow each other in any order.
     """
-    docs = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
-    part = F.regexp_extract("file", r"^part-(\d+)", 1).try_cast("bigint")
-    before = Window.orderBy(part, "file").rowsBetween(Window.unboundedPreceding, -1)
-    files = docs.groupBy("file").count().select("file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    return docs.join(F.broadcast(files), "file").withColumn("position", F.col("before") + F.col("row")).drop("file", "row", "before")
+    return mixing.placed(docs).orderBy("place", "turn").select("doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of each document; sorting by ``position`` gives the order of the mix."""
+    """The token ids of each document; sorting by ``position`` gives the order of the mix.
+
+    Every row has its own ids, repeated ones and those without an id too.  A
+    null or empty text has none.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return bpe.encode(numbered(docs), path, "position").withColumn("n_tokens", F.size("ids"))
+    rows = numbered(docs).select("row.doc_id", "row.text", "position")
+    return bpe.encode(rows, path, "position").withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [

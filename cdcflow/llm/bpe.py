@@ -29,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcflow.llm.store import in_small_batches
+from cdcflow.llm.store import in_small_batches, release_memory
 from cdcflow.llm.tokens import encode_words, id_type, put_together, share_definition, vocabulary
 
 COMMON, SAMPLED = 1_000_000, 20_000
@@ -73,6 +73,7 @@ def _encode(definition: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Itera
         for batch in batches:
             words = batch.column("word").dictionary_encode()
             codes = encode_words(definition.value, spelled(words.dictionary)).take(words.indices).cast(pa.binary())
+            release_memory()
             ends = pa.py_buffer(np.arange(0, 4 * len(codes) + 4, 4, np.int32))
             numbers = pa.Array.from_buffers(pa.binary(), len(codes), [None, ends, pa.py_buffer(batch.column("number").to_numpy().astype("<i4"))])
             entries = pc.binary_join_element_wise(numbers, codes, pa.scalar(b""))
@@ -85,6 +86,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word occurs in a batch of texts."""
     for batch in batches:
         found = pc.value_counts(split_words(batch.column("text")).flatten())
+        release_memory()
         yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "times"])
 
 
@@ -163,17 +165,19 @@ def encode(docs: DataFrame, path: str, *kept: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     docs = in_small_batches(docs).select("doc_id", *kept, text.alias("text"), F.xxhash64("doc_id", text).alias("text_key"))
     definition = share_definition(docs, path)
-    common = common_words(docs, definition)
+    common, kind = common_words(docs, definition), id_type(definition.value)
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, _, words, owner, number = _places(batch.column("text"), common.value[0])
+            release_memory()
             yield pa.RecordBatch.from_arrays([batch.column("text_key").take(pa.array(owner)), pa.array(number.astype(np.int32)), words], ["key", "number", "word"])
 
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
         packer = zstandard.ZstdCompressor(level=3)
-        place, sizes, *_ = _places(texts, common.value[0])
+        place, sizes = _places(texts, common.value[0])[:2]
+        release_memory()
         return pa.array([_packed(part, packer) for part in np.split(place, np.cumsum(sizes)[:-1])], pa.binary())
 
     @F.arrow_udf("array<int>")
@@ -189,7 +193,9 @@ def encode(docs: DataFrame, path: str, *kept: str) -> DataFrame:
         order[np.repeat(starts, counts) + number] = np.arange(len(entries))
         codes = pa.concat_arrays([common.value[1], codes.take(pa.array(order))])
         place += np.where(place >= len(common.value[0]), np.repeat(starts, sizes), 0)
-        return put_together(np.concatenate([[0], np.cumsum(sizes)]), codes.take(pa.array(place)), id_type(definition.value))
+        codes = codes.take(pa.array(place))
+        release_memory()
+        return put_together(np.concatenate([[0], np.cumsum(sizes)]), codes, kind)
 
     rare = docs.select("text_key", "text").mapInArrow(rare_words, "key bigint, number int, word string")
     rare = rare.repartition("word").sortWithinPartitions("word").mapInArrow(_encode(definition), "key bigint, entry binary")

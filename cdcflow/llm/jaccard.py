@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.llm.components import components
-from cdcflow.llm.store import in_small_batches, stored
+from cdcflow.llm.store import in_small_batches, release_memory, stored
 from cdcflow.llm.words import mix, shingle_sets
 
 #: Largest set size of each band; a set's partners lie in its own and the two bands beside it.
@@ -148,6 +148,7 @@ def _index(common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            release_memory()
             ids, at, some, held = batch.column(0).to_numpy(), 0, [], 0
             for found in shingle_sets(batch.column(1)):
                 some.append(found)
@@ -215,6 +216,7 @@ def overlap(left, right):
             both = np.sort(np.concatenate([x, y]))
             common = int((both[1:] == both[:-1]).sum())
             found.append(common > 0 and 100 * common >= 80 * (len(both) - common))
+        release_memory()
         return pa.array(found, pa.bool_())
 
     return enough(left, right)

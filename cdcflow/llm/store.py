@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cdcflow.session import work_path
@@ -22,3 +23,8 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     """Let the session hand Python workers at most 8 MB of texts at a time, which bounds their memory."""
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
     return docs
+
+
+def release_memory() -> None:
+    """Hand the memory that Arrow keeps after a large batch back to the system, so that waiting Python workers stay small."""
+    pa.default_memory_pool().release_unused()

@@ -65,6 +65,7 @@ def set_marks(text):
             sketches.append(np.packbits(odd.astype(np.uint8)))
         columns = [pa.array(np.ascontiguousarray(x)) for x in np.array(rows, np.int64).reshape(-1, 3).T]
         sketch = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(sketches).view(np.int64)), SKETCH // 64).cast(pa.list_(pa.int64()))
+        release_memory()
         return pa.StructArray.from_arrays([*columns, sketch], ["n", "mark", "check", "sketch"])
 
     return marks(text)
@@ -187,17 +188,46 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (entry, ids, seeks, hub)], ["entry", "id", "seeks", "hub"])
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """A sketch with at least a bit for each shingle, so that it tells long sets apart as well as short ones."""
+    size = max(SKETCH, 1 << len(shingles).bit_length())
+    odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def far_apart(a: bytes, b: bytes, together: int) -> bool:
+    """Whether outlines show that two sets with so many shingles together overlap too little.
+
+    The longer outline is folded to the size of the shorter one.
+    """
+    x, y = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    return 9 * int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum()) > together
+
+
 def packed(text):
-    """The text compressed, since it travels with every pair that it is in."""
+    """A struct with the size and outline of a text's shingle set, and the text compressed, since it travels with its pairs."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("n bigint, outline binary, text binary")
     def pack(texts: pa.Array) -> pa.Array:
         packer = zstandard.ZstdCompressor(level=3)
-        return pa.array([packer.compress(text.encode()) for text in pc.fill_null(texts, "").to_pylist()], pa.binary())
+        sets = [(len(found), outline(found)) for found in shingle_sets(texts)]
+        whole = [packer.compress(text.encode()) for text in pc.fill_null(texts, "").to_pylist()]
+        columns = pa.array([n for n, _ in sets], pa.int64()), pa.array([x for _, x in sets], pa.binary()), pa.array(whole, pa.binary())
+        return pa.StructArray.from_arrays(columns, ["n", "outline", "text"])
 
     return pack(text)
 
 
+def near(left, right, together):
+    """Whether the outlines of two sets leave it open that they overlap enough."""
+
+    @F.arrow_udf("boolean")
+    def close(a: pa.Array, b: pa.Array, sizes: pa.Array) -> pa.Array:
+        return pa.array([not far_apart(*row) for row in zip(a.to_pylist(), b.to_pylist(), sizes.to_pylist())], pa.bool_())
+
+    return close(left, right, together)
+
+
 def _sets(column: pa.Array) -> Iterator[np.ndarray]:
     """The shingle sets of packed texts, of which a few at a time are unpacked."""
     unpacker = zstandard.ZstdDecompressor()
@@ -237,10 +267,17 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of ids whose texts overlap enough."""
+    """The pairs (a, b) of ids whose texts overlap enough.
+
+    Outlines are compared first, so that texts travel only for pairs that these leave in doubt.
+    """
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ids")
-    texts = stored(_only(docs, ids).select("id", packed("text").alias("text")), "texts")
-    both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+    texts = stored(_only(docs, ids).select("id", packed("text").alias("p")).select("id", "p.*"), "texts")
+    outlines = texts.select("id", "n", "outline")
+    both = pairs.join(outlines.toDF("a", "n", "left"), "a").join(outlines.toDF("b", "other_n", "right"), "b")
+    in_doubt = stored(both.where(near("left", "right", F.col("n") + F.col("other_n"))).select("a", "b").distinct(), "near-pairs")
+    whole = texts.select("id", "text")
+    both = in_doubt.join(whole.toDF("a", "left"), "a").join(whole.toDF("b", "right"), "b")
     return both.where(overlap("left", "right")).select("a", "b")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdcflow.llm import trees
-from cdcflow.llm.store import in_small_batches
+from cdcflow.llm.store import in_small_batches, release_memory
 from cdcflow.llm.words import WINDOW, Run, runs, windows, words
 
 #: What is counted in each text; the first five are the published statistics.
@@ -124,6 +124,7 @@ def statistics(text: Column | str, model: trees.Trees | None = None) -> Column:
     @F.arrow_udf(fields)
     def judge(column: pa.Array) -> pa.Array:
         counts = np.concatenate([np.zeros((0, len(COUNTS)), np.int64), *map(count, runs(column))])
+        release_memory()
         failed = (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MAX_REPEAT_PERCENT * counts[:, 0])
         score = model.score(features(counts)) if model else np.zeros(len(counts))
         columns = [*counts.T, failed, score, ~failed & (score >= 0)]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+import os
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -25,6 +28,12 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+#: Gives freed memory of the C library back to the system; None where there is no such call.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+
+
 def release_memory() -> None:
-    """Hand the memory that Arrow keeps after a large batch back to the system, so that waiting Python workers stay small."""
+    """Hand the memory that Arrow and numpy keep after a large batch back to the system, so that waiting Python workers stay small."""
     pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)

@@ -1,5 +1,6 @@
 import re
 
+import numpy as np
 import pytest
 
 from cdcflow.llm import jaccard
@@ -58,3 +59,15 @@ def test_missing_and_repeated_ids(spark):
     docs = spark.createDataFrame([(None, text, 1), (4, text, 2), (4, text, 3), (2, text, 4)], "doc_id bigint, text string, n int")
     rows = sorted(map(tuple, jaccard.link_documents(docs).collect()), key=str)
     assert rows == [(2, 56, 2), (4, 56, 2), (4, 56, 2), (None, 56, None)]
+
+
+@pytest.mark.parametrize("size", [5, 600, 3_000, 40_000])
+def test_outlines_tell_long_sets_apart_and_keep_links(size):
+    values = np.random.default_rng(size).integers(0, 1 << 63, 3 * size).astype(np.uint64)
+    own, other = values[:size], values[size : 2 * size]
+    assert jaccard.far_apart(jaccard.outline(own), jaccard.outline(other), 2 * size)
+    changed = size // 9  # so many shingles replaced leave an overlap of four fifths
+    linked = np.concatenate([own[changed:], other[:changed]])
+    assert not jaccard.far_apart(jaccard.outline(own), jaccard.outline(linked), 2 * size)
+    longer = np.concatenate([own, other[: size // 4]])
+    assert not jaccard.far_apart(jaccard.outline(longer), jaccard.outline(own), len(longer) + size)

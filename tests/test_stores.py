@@ -51,6 +51,18 @@ def test_values_are_typed_by_their_own_event(spark, tmp_path):
     assert held.count() == 3 and held.exceptAll(changes.select(held.columns)).isEmpty()
 
 
+def test_a_day_with_many_changes_is_written_by_several_tasks(spark, tmp_path):
+    changes = spark.range(0, 100_000, 1, 8).selectExpr("'t' AS table_name", "DATE'1970-01-01' AS day", "0 AS partition", "id AS offset", "sha2(string(id), 256) AS after_name")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "1m")
+    try:
+        typed.store_changes(changes, f"{tmp_path}/store")
+    finally:
+        spark.conf.unset(size)
+    held = typed.read_changes(spark, f"{tmp_path}/store", changes)
+    assert len(held.inputFiles()) > 1 and held.count() == 100_000
+
+
 def test_change_counts_equal_the_landing_rows(spark, sf0001):
     count = lambda events: sorted(map(tuple, events.groupBy("table_name", "op").count().collect()))
     landed = [row for d in stores.DIALECTS for row in count(stores.distinct_events(stores.valid_events(spark, sf0001, d)))]

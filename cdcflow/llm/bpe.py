@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -63,8 +64,49 @@ def spelled(pieces: pa.Array) -> pa.Array:
     return pc.if_else(pc.starts_with(pieces, "\n"), pieces, first)
 
 
+@dataclass(frozen=True)
+class CommonWords:
+    """Common words, the most frequent first, and their ids.
+
+    They are compressed while they travel, since every executor keeps a copy on its disk.
+    """
+
+    words: pa.Array
+    ids: pa.Array
+
+    def __reduce__(self) -> tuple[Callable[[bytes], CommonWords], tuple[bytes]]:
+        batch, sink = pa.record_batch([self.words, self.ids], ["words", "ids"]), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(batch)
+        return _read_common, (sink.getvalue().to_pybytes(),)
+
+
+def _read_common(data: bytes) -> CommonWords:
+    with pa.ipc.open_stream(data) as stream:
+        return CommonWords(*stream.read_next_batch().columns)
+
+
+def _to_bytes(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers in seven bits a byte, the lowest first, and how many bytes each needs."""
+    parts = numbers[:, None] >> np.arange(0, 35, 7)
+    more = parts[:, 1:] > 0
+    bytes_ = (parts & 127).astype(np.uint8)
+    bytes_[:, :-1] |= more.astype(np.uint8) << 7
+    used = np.ones(bytes_.shape, bool)
+    used[:, 1:] = more
+    return bytes_[used], used.sum(axis=1)
+
+
+def _from_bytes(data: np.ndarray) -> np.ndarray:
+    if not len(data):
+        return np.zeros(0, np.int64)
+    starts = np.flatnonzero(np.concatenate([[True], data[:-1] < 128]))
+    step = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+    return np.add.reduceat((data & 127).astype(np.int64) << 7 * step, starts)
+
+
 def _encode(definition: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Replace ``number`` and ``word`` by ``entry``, four bytes of the number and then the word's ids.
+    """Replace ``number`` and ``word`` by ``entry``, the bytes of the number and then the word's ids.
 
     Rows are sorted by word, so that each is encoded once.
     """
@@ -74,8 +116,9 @@ def _encode(definition: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Itera
             words = batch.column("word").dictionary_encode()
             codes = encode_words(definition.value, spelled(words.dictionary)).take(words.indices).cast(pa.binary())
             release_memory()
-            ends = pa.py_buffer(np.arange(0, 4 * len(codes) + 4, 4, np.int32))
-            numbers = pa.Array.from_buffers(pa.binary(), len(codes), [None, ends, pa.py_buffer(batch.column("number").to_numpy().astype("<i4"))])
+            data, sizes = _to_bytes(batch.column("number").to_numpy().astype(np.int64))
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            numbers = pa.Array.from_buffers(pa.binary(), len(codes), [None, pa.py_buffer(ends), pa.py_buffer(data)])
             entries = pc.binary_join_element_wise(numbers, codes, pa.scalar(b""))
             yield pa.RecordBatch.from_arrays([batch.column("key"), entries], ["key", "entry"])
 
@@ -96,7 +139,7 @@ def common_words(docs: DataFrame, definition: Broadcast, most: int = COMMON, sam
     words = docs.sample(share, seed=7).select("text").mapInArrow(_counted, "word string, times bigint")
     words = words.groupBy("word").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "word").limit(most).select("word")
     found = words.toArrow()["word"].combine_chunks()
-    return docs.sparkSession.sparkContext.broadcast((found, encode_words(definition.value, spelled(found))))
+    return docs.sparkSession.sparkContext.broadcast(CommonWords(found, encode_words(definition.value, spelled(found))))
 
 
 def _places(texts: pa.Array, common: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray, np.ndarray]:
@@ -124,35 +167,28 @@ def _places(texts: pa.Array, common: pa.Array) -> tuple[np.ndarray, np.ndarray,
 
 
 def _packed(place: np.ndarray, packer: zstandard.ZstdCompressor) -> bytes:
-    """Places in seven bits a byte, the lowest first, as many bytes as each needs; common words have low places."""
-    parts = place[:, None] >> np.arange(0, 35, 7)
-    more = parts[:, 1:] > 0
-    bytes_ = (parts & 127).astype(np.uint8)
-    bytes_[:, :-1] |= more.astype(np.uint8) << 7
-    used = np.ones(bytes_.shape, bool)
-    used[:, 1:] = more
-    return packer.compress(bytes_[used].tobytes())
+    """Compressed places; common words have low ones, which need fewer bytes."""
+    return packer.compress(_to_bytes(place)[0].tobytes())
 
 
 def _unpacked(packed: bytes, unpacker: zstandard.ZstdDecompressor) -> np.ndarray:
-    data = np.frombuffer(unpacker.decompress(packed), np.uint8)
-    ends = data < 128
-    starts = np.flatnonzero(np.concatenate([[True], ends[:-1]])) if len(data) else np.zeros(0, np.int64)
-    step = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
-    return np.add.reduceat((data & 127).astype(np.int64) << 7 * step, starts) if len(data) else starts
+    return _from_bytes(np.frombuffer(unpacker.decompress(packed), np.uint8))
 
 
 def _parted(entries: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The numbers in the first four bytes of entries, and the ids that follow them."""
+    """The numbers at the start of entries, and the ids that follow them."""
     if not len(entries):
-        return np.zeros(0, np.int32), pa.array([], pa.large_binary())
+        return np.zeros(0, np.int64), pa.array([], pa.large_binary())
     ends = np.frombuffer(entries.buffers()[1], np.int32)[entries.offset : entries.offset + len(entries) + 1].astype(np.int64)
     data, ends = np.frombuffer(entries.buffers()[2], np.uint8)[ends[0] : ends[-1]], ends - ends[0]
-    head = ends[:-1, None] + np.arange(4)
-    rest = np.ones(len(data), bool)
-    rest[head] = False
-    ends -= 4 * np.arange(len(ends))
-    return data[head].view("<i4").ravel(), pa.Array.from_buffers(pa.large_binary(), len(entries), [None, pa.py_buffer(ends), pa.py_buffer(data[rest])])
+    last = np.flatnonzero(data < 128)  # a number ends with the first such byte of its entry
+    after = last[np.searchsorted(last, ends[:-1])] + 1
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[ends[:-1]] = 1
+    edges[after] -= 1
+    head = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
+    ends[1:] -= np.cumsum(after - ends[:-1])
+    return _from_bytes(data[head]), pa.Array.from_buffers(pa.large_binary(), len(entries), [None, pa.py_buffer(ends), pa.py_buffer(data[~head])])
 
 
 def encode(docs: DataFrame, path: str, *kept: str) -> DataFrame:
@@ -169,14 +205,14 @@ def encode(docs: DataFrame, path: str, *kept: str) -> DataFrame:
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, _, words, owner, number = _places(batch.column("text"), common.value[0])
+            _, _, words, owner, number = _places(batch.column("text"), common.value.words)
             release_memory()
             yield pa.RecordBatch.from_arrays([batch.column("text_key").take(pa.array(owner)), pa.array(number.astype(np.int32)), words], ["key", "number", "word"])
 
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
         packer = zstandard.ZstdCompressor(level=3)
-        place, sizes = _places(texts, common.value[0])[:2]
+        place, sizes = _places(texts, common.value.words)[:2]
         release_memory()
         return pa.array([_packed(part, packer) for part in np.split(place, np.cumsum(sizes)[:-1])], pa.binary())
 
@@ -191,8 +227,8 @@ def encode(docs: DataFrame, path: str, *kept: str) -> DataFrame:
         # Entries come in any order; each goes to the place of its number.
         order = np.zeros(len(entries), np.int64)
         order[np.repeat(starts, counts) + number] = np.arange(len(entries))
-        codes = pa.concat_arrays([common.value[1], codes.take(pa.array(order))])
-        place += np.where(place >= len(common.value[0]), np.repeat(starts, sizes), 0)
+        codes = pa.concat_arrays([common.value.ids, codes.take(pa.array(order))])
+        place += np.where(place >= len(common.value.words), np.repeat(starts, sizes), 0)
         codes = codes.take(pa.array(place))
         release_memory()
         return put_together(np.concatenate([[0], np.cumsum(sizes)]), codes, kind)

@@ -1,4 +1,5 @@
 import os
+import pickle
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,30 @@ def test_packed_places_come_back():
         assert bpe._unpacked(packed, zstandard.ZstdDecompressor()).tolist() == place
 
 
+def test_common_words_travel_compressed():
+    words = pa.array([f" word{k}" for k in range(20_000)])
+    common = bpe.CommonWords(words, words.cast(pa.large_binary()))
+    sent = pickle.dumps(common)
+    assert len(sent) < (common.words.nbytes + common.ids.nbytes) / 2
+    back = pickle.loads(sent)
+    assert back.words.equals(common.words) and back.ids.equals(common.ids)
+
+
+def test_numbers_of_rare_words_take_few_bytes(spark, plain):
+    numbers = [0, 127, 128, 20_000, 2**31 - 1]
+    words = ["\x1f", "one", "two", "\nthree", "\x1ffour"]
+    batch = pa.record_batch([pa.array(range(5)), pa.array(numbers, pa.int32()), pa.array(words)], ["key", "number", "word"])
+    with open(PATH, encoding="utf-8") as file:
+        definition = spark.sparkContext.broadcast(file.read())
+    (found,) = bpe._encode(definition)(iter([batch]))
+    ids = [plain.encode(word, add_special_tokens=False).ids for word in ["", " one", " two", "\nthree", "four"]]
+    assert [len(entry) for entry in found["entry"].to_pylist()] == [size + 2 * len(some) for size, some in zip([1, 1, 2, 3, 5], ids)]
+    for start in (0, 2):
+        number, codes = bpe._parted(found["entry"].slice(start))
+        assert number.tolist() == numbers[start:]
+        assert [np.frombuffer(code, "<u2").tolist() for code in codes.to_pylist()] == ids[start:]
+
+
 @pytest.mark.parametrize("common", [bpe.COMMON, 5])
 def test_ids_and_texts_equal_the_tokenizers(spark, plain, monkeypatch, common):
     monkeypatch.setattr(bpe.common_words, "__defaults__", (common, bpe.SAMPLED))

@@ -133,13 +133,32 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "times"])
 
 
+def _with_ids(definition: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add the ids of each word."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = encode_words(definition.value, spelled(batch.column("word"))).cast(pa.binary())
+            release_memory()
+            yield pa.RecordBatch.from_arrays([batch.column("word"), ids], ["word", "ids"])
+
+    return add
+
+
 def common_words(docs: DataFrame, definition: Broadcast, most: int = COMMON, sampled: int = SAMPLED) -> Broadcast:
-    """The words that are most frequent in about ``sampled`` documents, and their ids."""
+    """The words that are most frequent in about ``sampled`` documents, and their ids.
+
+    An executor encodes them, so that the driver never holds a tokenizer.
+    """
     share = min(1.0, sampled / max(1, docs.count()))
     words = docs.sample(share, seed=7).select("text").mapInArrow(_counted, "word string, times bigint")
     words = words.groupBy("word").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "word").limit(most).select("word")
-    found = words.toArrow()["word"].combine_chunks()
-    return docs.sparkSession.sparkContext.broadcast(CommonWords(found, encode_words(definition.value, spelled(found))))
+    found = words.mapInArrow(_with_ids(definition), "word string, ids binary").toArrow()
+    common = CommonWords(found["word"].combine_chunks(), found["ids"].combine_chunks().cast(pa.large_binary()))
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+    del found, common
+    release_memory()
+    return shared
 
 
 def _places(texts: pa.Array, common: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray, np.ndarray]:
@@ -201,7 +220,7 @@ def encode(docs: DataFrame, path: str, *kept: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     docs = in_small_batches(docs).select("doc_id", *kept, text.alias("text"), F.xxhash64("doc_id", text).alias("text_key"))
     definition = share_definition(docs, path)
-    common, kind = common_words(docs, definition), id_type(definition.value)
+    common = common_words(docs, definition)
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,7 +250,7 @@ def encode(docs: DataFrame, path: str, *kept: str) -> DataFrame:
         place += np.where(place >= len(common.value.words), np.repeat(starts, sizes), 0)
         codes = codes.take(pa.array(place))
         release_memory()
-        return put_together(np.concatenate([[0], np.cumsum(sizes)]), codes, kind)
+        return put_together(np.concatenate([[0], np.cumsum(sizes)]), codes, id_type(definition.value))
 
     rare = docs.select("text_key", "text").mapInArrow(rare_words, "key bigint, number int, word string")
     rare = rare.repartition("word").sortWithinPartitions("word").mapInArrow(_encode(definition), "key bigint, entry binary")

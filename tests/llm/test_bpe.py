@@ -83,3 +83,12 @@ def test_bytes_that_are_not_text_are_marked(spark, plain):
     df = spark.createDataFrame([(ids,), ([],), (None,)], "ids array<int>")
     rows = df.select(bpe.decoded("ids", tokens.share_definition(df, PATH)).alias("text")).collect()
     assert [row["text"] for row in rows] == [plain.decode(ids), "", ""]
+
+
+def test_only_executors_load_the_tokenizer(spark):
+    """It would take more of the driver's memory than all else that its Python holds."""
+    loaders = tokens.tokenizer, tokens.id_type, tokens.vocabulary, tokens.by_rank
+    for loader in loaders:
+        loader.cache_clear()
+    assert bpe.encode(documents(spark, TEXTS), PATH).count() == len(TEXTS)
+    assert [loader.cache_info().misses for loader in loaders] == [0] * 4
